@@ -12,8 +12,6 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Y, N = F.lit("Y"), F.lit("N")
-
 # Address pattern: local part, @, domain, a dot, then two or more letters
 # (the final class also admits a literal pipe). \z forbids a trailing newline.
 EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z|]{2,}\z"
@@ -65,7 +63,7 @@ INELIGIBLE_STATUSES = ["CANCELLED", "FAILED"]
 
 def flag(cond: Column) -> Column:
     """'Y' when ``cond`` is true, 'N' when false or NULL."""
-    return F.when(cond, Y).otherwise(N)
+    return F.when(cond, F.lit("Y")).otherwise(F.lit("N"))
 
 
 def blank_to_null(c: Column) -> Column:

@@ -49,3 +49,26 @@ def number_rows_in_order(df: DataFrame, order: list[str], key: str, start: int =
     return (ranked.join(F.broadcast(offsets), "_bucket")
             .withColumn(key, (F.lit(int(start)) + F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_bucket", "_local", "_offset"))
+
+
+def value_ranks(df: DataFrame, value_col: str, out_col: str, worse_is_greater: bool, buckets: int | None = None) -> DataFrame:
+    """Add ``out_col`` = 1 + the number of rows whose ``value_col`` is strictly worse.
+
+    Rows are first reduced to a histogram of distinct values; the histogram is
+    range-partitioned in worse-first order, prefix counts are taken within
+    each range and shifted by the totals of the ranges before it.
+    """
+    checkpoint_dir(df.sparkSession)
+    n = _partitions(df, buckets)
+    hist = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    worse_first = F.col(value_col).desc() if worse_is_greater else F.col(value_col).asc()
+    ranged = hist.repartitionByRange(n, worse_first).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
+    within = F.sum("_cnt").over(Window.partitionBy("_bucket").orderBy(worse_first).rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.withColumn("_within", F.coalesce(within, F.lit(0)))
+    totals = ranged.groupBy("_bucket").agg(F.sum("_cnt").alias("_tot"))
+    offsets = totals.select("_bucket", F.coalesce(
+        F.sum("_tot").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    # one row per range: bounded by the partition count, safe to broadcast
+    ranks = local.join(F.broadcast(offsets), "_bucket").select(
+        value_col, (F.lit(1) + F.col("_offset") + F.col("_within")).cast("long").alias(out_col))
+    return df.join(ranks, value_col)

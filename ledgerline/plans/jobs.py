@@ -18,6 +18,8 @@ from ledgerline.operators import aggregates as A
 from ledgerline.operators import cleansing as C
 from ledgerline.operators import dimensions as W
 from ledgerline.operators import facts as FX
+from ledgerline.operators import matching as M
+from ledgerline.operators import orders as O
 from ledgerline.operators import oplog as L
 from ledgerline.operators import quality as Q
 from ledgerline.operators import staging as S
@@ -478,3 +480,76 @@ def open_error_backlog(spark: SparkSession, source_dir: str, as_of: datetime = D
 
 def latest_quality_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.latest_quality_status(_ex(spark, source_dir).quality_checks)
+
+
+# ---- order insights and customer matching -------------------------------------------------
+
+def current_order_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return O.current_order_view(ex.order_headers, ex.order_lines)
+
+
+def late_arriving_orders(spark: SparkSession, source_dir: str, window_days: int = 30) -> DataFrame:
+    return O.late_arriving_orders(_ex(spark, source_dir).order_headers, window_days)
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.order_status_transitions(_ex(spark, source_dir).order_headers)
+
+
+def monthly_sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return O.monthly_sales_by_category(ex.order_headers, ex.order_lines, ex.product_master)
+
+
+def top_products_by_month(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return O.top_products_by_month(ex.order_headers, ex.order_lines, k)
+
+
+def customer_rfm_segments(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return O.customer_rfm_segments(ex.order_headers, ex.order_lines, as_of)
+
+
+def daily_sales_anomalies(spark: SparkSession, source_dir: str, lookback: int = 28, z_limit: float = 3.0) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return O.daily_sales_anomalies(ex.order_headers, ex.order_lines, lookback, z_limit)
+
+
+def approx_distinct_customers_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.approx_distinct_customers_daily(_ex(spark, source_dir).order_headers)
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return O.approx_order_value_quantiles(ex.order_headers, ex.order_lines)
+
+
+def redelivered_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return O.redelivered_rows({n: ex.table(n) for n in ("crm_accounts", "erp_customers", "product_master", "order_headers", "order_lines")})
+
+
+def sku_price_drift(spark: SparkSession, source_dir: str, max_drift_percent: float = 50) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return O.sku_price_drift(ex.order_lines, ex.product_master, max_drift_percent)
+
+
+def payment_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return O.payment_mix_monthly(_ex(spark, source_dir).order_headers)
+
+
+def forecast_daily_revenue(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return O.forecast_daily_revenue(O.daily_revenue(ex.order_headers, ex.order_lines), horizon)
+
+
+def customer_match_crm_erp(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return M.customer_match_crm_erp(ex.crm_accounts, ex.erp_customers)
+
+
+def unified_customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return M.unified_customer_master(ex.crm_accounts, ex.erp_customers, ex.order_headers)
