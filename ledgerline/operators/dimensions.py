@@ -120,13 +120,17 @@ def type1_merge(
     insert_values: dict[str, Column],
     target_schema,
     as_of: datetime,
+    check_keys: bool = True,
 ) -> DataFrame:
     """Upsert ``source`` into the current rows of ``existing``.
 
     The result carries ``_change``: 'I' for inserted rows, 'U' for rows a
     real change updated, NULL otherwise; writers count it and drop it.
+    ``check_keys=False`` skips the duplicate-key check for a source that is
+    unique by construction.
     """
-    reject_duplicate_keys(source, business_key)
+    if check_keys:
+        reject_duplicate_keys(source, business_key)
     eff = F.lit(as_of.date())
     fields = target_schema.fieldNames()
     parts = []
@@ -163,12 +167,12 @@ PRODUCT_TRACKED = ["unit_cost", "unit_price", "is_discontinued"]
 PRODUCT_UPDATED = ["unit_cost", "unit_price", "is_discontinued", "margin_percent"]
 
 
-def merge_dim_customer(existing: DataFrame | None, source: DataFrame, as_of: datetime) -> DataFrame:
+def merge_dim_customer(existing: DataFrame | None, source: DataFrame, as_of: datetime, check_keys: bool = True) -> DataFrame:
     """Type 1 upsert of the customer dimension from ``dim_customer_source`` rows."""
     return type1_merge(
         existing, source, "customer_id", "customer_sk", CUSTOMER_TRACKED, CUSTOMER_UPDATED,
         {"active_flag": F.lit("Y"), "source_system": F.lit("STAGING")},
-        schemas.DIM_CUSTOMER, as_of,
+        schemas.DIM_CUSTOMER, as_of, check_keys,
     )
 
 
@@ -181,11 +185,11 @@ def dim_product_source(clean_products: DataFrame) -> DataFrame:
     )
 
 
-def merge_dim_product(existing: DataFrame | None, source: DataFrame, as_of: datetime) -> DataFrame:
+def merge_dim_product(existing: DataFrame | None, source: DataFrame, as_of: datetime, check_keys: bool = True) -> DataFrame:
     """Type 1 upsert of the product dimension from ``dim_product_source`` rows."""
     return type1_merge(
         existing, source, "product_id", "product_sk", PRODUCT_TRACKED, PRODUCT_UPDATED, {},
-        schemas.DIM_PRODUCT, as_of,
+        schemas.DIM_PRODUCT, as_of, check_keys,
     )
 
 

@@ -1,9 +1,8 @@
 """Surrogate keys without a single-task global sort.
 
-``number_rows`` gives distinct keys: rows are hash-partitioned on a unique
-ordering key and sorted within each partition, so every row's position, and
-with it ``monotonically_increasing_id``, is the same on every recomputation or
-task retry. One shuffle, no global step.
+``number_rows`` gives distinct keys from a hash bucket of a unique ordering
+key and the row's rank inside its bucket: one shuffle, no global step, and
+the same key on every recomputation or task retry.
 
 ``number_rows_in_order`` gives consecutive keys in a global order that do not
 depend on how the input was split: rows are range-partitioned, numbered within
@@ -26,11 +25,23 @@ def _partitions(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def number_rows(df: DataFrame, order: list[str | Column], key: str, start: int = 0, buckets: int | None = None) -> DataFrame:
-    """Add ``key``: distinct bigints greater than ``start``; ``order`` must identify a row uniquely."""
+def number_rows(df: DataFrame, order: list[str | Column], key: str, start: int = 0, buckets: int | None = None,
+                dedupe: bool = False) -> DataFrame:
+    """Add ``key``: distinct bigints greater than ``start``; ``order`` must identify a row uniquely.
+
+    A row's bucket is a hash of its ordering key and its rank is its position
+    within the bucket, so the key depends only on the data and the bucket
+    count, never on how Spark happens to split or coalesce the rows. With
+    ``dedupe``, rows equal in the ``order`` columns collapse to one first.
+    """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    spread = df.repartition(_partitions(df, buckets), *cols).sortWithinPartitions(*cols)
-    return spread.withColumn(key, (F.lit(int(start) + 1) + F.monotonically_increasing_id()).cast("long"))
+    n = _partitions(df, buckets)
+    rows = df.dropDuplicates([c for c in order if isinstance(c, str)]) if dedupe else df
+    bucket = F.pmod(F.xxhash64(*cols), F.lit(n))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*cols))
+    keyed = rows.withColumn("_bucket", bucket).withColumn("_rank", rank)
+    return keyed.withColumn(key, (F.lit(int(start) + 1) + F.col("_bucket") + F.lit(n) * (F.col("_rank") - 1)).cast("long")).drop(
+        "_bucket", "_rank")
 
 
 def number_rows_in_order(df: DataFrame, order: list[str], key: str, start: int = 0, buckets: int | None = None) -> DataFrame:

@@ -114,6 +114,7 @@ def staged_order_lines(headers: DataFrame, lines: DataFrame, ctx: RunContext) ->
         kept.select("order_id", "extracted_at", "order_number", "cust_id", "order_date", "order_status",
                     "payment_type", "discount_pct"),
         lines,
+        distinct=False,
     )
     return joined.select(
         "order_id", "sku", "quantity", "unit_price", "extracted_at",
@@ -136,7 +137,8 @@ def stage_orders_with_quarantine(headers: DataFrame, lines: DataFrame, ctx: RunC
         "order_id", "sku", "quantity", "unit_price", "extracted_at", "order_number",
         F.lit("AMOUNT_OVERFLOW").alias("reason"),
     )
-    numbered = number_rows(good, ["order_id", "sku", "quantity", "unit_price", "extracted_at"], "stg_order_id")
+    # exact repeats of a line collapse inside the numbering shuffle
+    numbered = number_rows(good, ["order_id", "sku", "quantity", "unit_price", "extracted_at"], "stg_order_id", dedupe=True)
     staged = numbered.select(
         "stg_order_id",
         F.col("order_number").alias("order_id"),

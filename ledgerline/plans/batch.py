@@ -83,11 +83,12 @@ class BatchFlow:
     @cached_property
     def dim_customer(self) -> DataFrame:
         src = W.dim_customer_source(self.clean_customers, self.lifetime)
-        return W.merge_dim_customer(None, src, self.ctx.as_of).drop("_change")
+        # clean customers hold one row per source id by construction
+        return W.merge_dim_customer(None, src, self.ctx.as_of, check_keys=False).drop("_change")
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return W.merge_dim_product(None, W.dim_product_source(self.clean_products), self.ctx.as_of).drop("_change")
+        return W.merge_dim_product(None, W.dim_product_source(self.clean_products), self.ctx.as_of, check_keys=False).drop("_change")
 
     @cached_property
     def candidates(self) -> DataFrame:

@@ -222,14 +222,14 @@ def run_reporting(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunL
     batch_customers = clean_customers.where(F.col("batch_id") == b)
     lifetime = W.customer_lifetime_metrics(batch_customers, batch_orders)
     dim_c = W.merge_dim_customer(wh.previous("dim_customer", b), W.dim_customer_source(batch_customers, lifetime), ctx.as_of)
-    m = wh.write_version("dim_customer", dim_c.drop("_change"), b, extra_metrics=_merge_metrics(dim_c))
+    m = wh.write_version("dim_customer", dim_c, b, extra_metrics=_merge_metrics(dim_c), drop=("_change",))
     log.step("SP_BUILD_DIM_CUSTOMER", "MERGE", "DIM_CUSTOMER", m["changed"], start)
     report.append(("DIM_CUSTOMER", m["current"]))
 
     start = _now()
     batch_products = clean_products.where(F.col("batch_id") == b)
     dim_p = W.merge_dim_product(wh.previous("dim_product", b), W.dim_product_source(batch_products), ctx.as_of)
-    m = wh.write_version("dim_product", dim_p.drop("_change"), b, extra_metrics=_merge_metrics(dim_p))
+    m = wh.write_version("dim_product", dim_p, b, extra_metrics=_merge_metrics(dim_p), drop=("_change",))
     log.step("SP_BUILD_DIM_PRODUCT", "MERGE", "DIM_PRODUCT", m["changed"], start)
     report.append(("DIM_PRODUCT", m["current"]))
 

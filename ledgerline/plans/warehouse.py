@@ -109,10 +109,12 @@ class Warehouse:
         run = self.latest_run(table, upto=upto)
         return self._empty(table) if run is None else self.version(table, run)
 
-    def write_version(self, table: str, df: DataFrame, run_id: int, partition_by: tuple = (), extra_metrics: dict | None = None) -> dict:
+    def write_version(self, table: str, df: DataFrame, run_id: int, partition_by: tuple = (), extra_metrics: dict | None = None,
+                      drop: tuple = ()) -> dict:
+        """Write ``df`` as this run's version; metrics are measured while writing, before ``drop`` columns go."""
         obs = Observation()
         metrics = [F.count(F.lit(1)).alias("rows")] + [c.alias(n) for n, c in (extra_metrics or {}).items()]
-        (df.withColumn("run_id", F.lit(run_id).cast("long")).observe(obs, *metrics)
+        (df.withColumn("run_id", F.lit(run_id).cast("long")).observe(obs, *metrics).drop(*drop)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id", *partition_by).parquet(self.path(table)))
         return dict(obs.get)

@@ -72,6 +72,9 @@ class Extracts:
         return self.table("quality_checks")
 
 
+LINE_COLUMNS = ["order_id", "sku", "quantity", "unit_price", "extracted_at"]
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """The row that sorts first by ``order`` within each key.
 
@@ -99,7 +102,7 @@ def current_headers(headers: DataFrame) -> DataFrame:
     return current_rows(headers, ["order_id"])
 
 
-def current_lines(current: DataFrame, lines: DataFrame) -> DataFrame:
+def current_lines(current: DataFrame, lines: DataFrame, distinct: bool = True) -> DataFrame:
     """The distinct line rows of each current header: same order, extracted at or after it.
 
     ``current`` holds ``order_id``, the header's ``extracted_at`` and any header
@@ -108,8 +111,5 @@ def current_lines(current: DataFrame, lines: DataFrame) -> DataFrame:
     reuses that partitioning, so exact repeats cost no further shuffle.
     """
     hdr = current.withColumnRenamed("extracted_at", "header_extracted_at")
-    return (
-        lines.join(hdr, "order_id")
-        .where(F.col("extracted_at") >= F.col("header_extracted_at"))
-        .distinct()
-    )
+    joined = lines.join(hdr, "order_id").where(F.col("extracted_at") >= F.col("header_extracted_at"))
+    return joined.dropDuplicates(LINE_COLUMNS) if distinct else joined

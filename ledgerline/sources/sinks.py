@@ -26,24 +26,40 @@ def write_by_year(spark: SparkSession, df: DataFrame, date_col: str, path: str,
     return back.groupBy(F.col(year_col).cast("int").alias(year_col)).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def batch_of_day(time_col: str = "extracted_at"):
+    """The batch id of a row landed on a day: that day as yyyyMMdd000000."""
+    return (F.date_format(F.col(time_col), "yyyyMMdd").cast("long") * 1000000).alias("batch_id")
+
+
+def load_batches(df: DataFrame, path: str, truncate_first: bool = True) -> dict:
+    """Load rows that carry ``batch_id`` into the batch table at ``path``.
+
+    Appending (``truncate_first=False``) replaces only the partitions of the
+    batches being loaded, so loading a batch again leaves the same table;
+    truncating replaces the whole table. Returns the rows written.
+    """
+    obs = Observation()
+    mode = "static" if truncate_first else "dynamic"
+    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy("batch_id").parquet(path))
+    return dict(obs.get)
+
+
 def load_daily_batches(spark: SparkSession, extracts: DataFrame, path: str, truncate_first: bool = True,
                        time_col: str = "extracted_at") -> DataFrame:
-    """Land extracts one batch per calendar day of ``time_col`` (batch_id = yyyyMMdd000000), in day order.
+    """Land extracts one batch per calendar day of ``time_col``, in day order, and return the final table.
 
-    Appending replaces only the batch being loaded, so loading a day again
-    leaves the same table; truncating empties the table before each batch.
-    The days are read from the data as a small distinct list (one row per
-    day), and each day's load is one partition-pruned write.
+    Appending batch by batch only ever replaces the batch being loaded, so
+    the days land in one write with the same result; with truncation only the
+    last day survives, so only that day is written.
     """
-    batch = (F.date_format(F.col(time_col), "yyyyMMdd").cast("long") * 1000000)
-    keyed = extracts.where(F.col(time_col).isNotNull()).withColumn("batch_id", batch)
-    days = [r[0] for r in keyed.select("batch_id").distinct().orderBy("batch_id").collect()]
-    for b in days:
-        mode = "static" if truncate_first else "dynamic"
-        (keyed.where(F.col("batch_id") == b).write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy("batch_id").parquet(path))
-    if not days:
-        return spark.createDataFrame([], keyed.schema)
+    keyed = extracts.where(F.col(time_col).isNotNull()).withColumn("batch_id", batch_of_day(time_col))
+    if truncate_first:
+        last = keyed.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return spark.createDataFrame([], keyed.schema)
+        keyed = keyed.where(F.col("batch_id") == last)
+    load_batches(keyed, path, truncate_first)
     return spark.read.parquet(path).select(*keyed.columns)
 
 
