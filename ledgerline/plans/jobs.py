@@ -553,3 +553,20 @@ def customer_match_crm_erp(spark: SparkSession, source_dir: str) -> DataFrame:
 def unified_customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
     ex = _ex(spark, source_dir)
     return M.unified_customer_master(ex.crm_accounts, ex.erp_customers, ex.order_headers)
+
+
+def dim_customer_scd2(spark: SparkSession, source_dir: str, first: datetime = datetime(2025, 12, 1),
+                      second: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Type 2 customer dimension after two batches: a tracked change closes the old version and opens a new one.
+
+    Each batch's source is its clean customers with their lifetime metrics (as
+    the in-place merge uses); email, phone, city and standard type are
+    tracked NULL-safely, and versions are valid over [effective_date, end_date).
+    """
+    configure(spark)
+    dim = None
+    for as_of in (first, second):
+        flow = BatchFlow(spark, source_dir, context(as_of), visible_until=as_of)
+        src = W.dim_customer_source(flow.clean_customers, flow.lifetime)
+        dim = W.merge_scd2(dim, src, "customer_id", W.CUSTOMER_TRACKED, as_of).checkpoint()
+    return dim

@@ -92,3 +92,20 @@ def test_missing_source_fails_its_phase(spark, sf0001, scratch):
 def test_cleansing_requires_a_staged_batch(spark, scratch):
     with pytest.raises(ValueError):
         runs.run_cleansing(spark, Warehouse(spark, scratch), context())
+
+
+def test_scd2_merge_against_two_snapshots(spark):
+    from datetime import date
+
+    from ledgerline.operators import dimensions as W
+
+    d1, d2 = datetime(2025, 12, 1), datetime(2026, 1, 1)
+    s1 = spark.createDataFrame([("A", "a@x", "1"), ("B", "b@x", None), ("C", "c@x", "3")], "customer_id string, email string, phone string")
+    s2 = spark.createDataFrame([("A", "a@x", "1"), ("B", "b@x", "2"), ("D", "d@x", "4")], "customer_id string, email string, phone string")
+    dim = W.merge_scd2(None, s1, "customer_id", ["email", "phone"], d1)
+    dim = W.merge_scd2(dim, s2, "customer_id", ["email", "phone"], d2)
+    got = sorted(((r["customer_id"], r["phone"], r["effective_date"], r["end_date"], r["is_current"]) for r in dim.collect()),
+                 key=lambda t: (t[0], t[2]))
+    open_end = date(9999, 12, 31)
+    assert got == [("A", "1", d1.date(), open_end, "Y"), ("B", None, d1.date(), d2.date(), "N"), ("B", "2", d2.date(), open_end, "Y"),
+                   ("C", "3", d1.date(), open_end, "Y"), ("D", "4", d2.date(), open_end, "Y")]
