@@ -85,19 +85,22 @@ def fact_rejects(candidates: DataFrame) -> DataFrame:
     )
 
 
-def replace_facts(existing: DataFrame | None, new_facts: DataFrame, loaded_orders: DataFrame) -> DataFrame:
+def replace_facts(existing: DataFrame | None, new_facts: DataFrame, loaded_orders: DataFrame, mark_new: bool = False) -> DataFrame:
     """The fact table after a batch: facts of every loaded order are replaced by the batch's facts.
 
     ``loaded_orders`` holds the ``order_id`` of every order the batch loaded,
     eligible or not, so an order that is no longer eligible loses its fact.
     Kept facts keep their sales id; new ones continue after the maximum.
+    With ``mark_new`` a boolean ``_new`` column tells the batch's facts apart.
     """
     if existing is None:
-        return new_facts
+        return new_facts.withColumn("_new", F.lit(True)) if mark_new else new_facts
     kept = existing.join(loaded_orders.select("order_id").distinct(), "order_id", "left_anti")
     top = existing.agg(F.coalesce(F.max("sales_id"), F.lit(0))).first()[0]
-    renumbered = number_rows(new_facts.drop("sales_id"), ["order_id"], "sales_id", start=int(top))
-    return kept.unionByName(conform_to_schema(renumbered, schemas.FACT_SALES))
+    renumbered = conform_to_schema(number_rows(new_facts.drop("sales_id"), ["order_id"], "sales_id", start=int(top)), schemas.FACT_SALES)
+    if mark_new:
+        return kept.withColumn("_new", F.lit(False)).unionByName(renumbered.withColumn("_new", F.lit(True)))
+    return kept.unionByName(renumbered)
 
 
 def _count_if(cond) -> F.Column:

@@ -207,10 +207,8 @@ def run_reporting(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunL
     b = ctx.batch_id
     report = []
 
-    start = _now()
     dim_date = W.build_dim_date(spark, ctx.calendar_start_year, ctx.calendar_end_year)
     rows = wh.write_version("dim_date", dim_date, b)["rows"]
-    log.step("SP_BUILD_DIM_DATE", "INSERT", "DIM_DATE", rows, start)
     report.append(("DIM_DATE", rows))
     dim_date = wh.version("dim_date", b)
 
@@ -239,17 +237,21 @@ def run_reporting(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunL
         loaded.withColumnRenamed("order_id", "source_order_id"), "source_order_id", "left_semi")
     cand = FX.fact_candidates(latest, clean_customers, wh.version("dim_customer", b), wh.version("dim_product", b), dim_date)
     new_facts = FX.build_fact_sales(cand)
-    facts = FX.replace_facts(wh.previous("fact_sales", b), new_facts, loaded)
-    m = wh.write_version("fact_sales", facts.withColumn("load_year", F.year("load_date")), b, partition_by=("load_year",))
+    facts = FX.replace_facts(wh.previous("fact_sales", b), new_facts, loaded, mark_new=True)
+    m = wh.write_version("fact_sales", facts.withColumn("load_year", F.year("load_date")), b, partition_by=("load_year",),
+                         extra_metrics={"new": F.sum(F.when(F.col("_new"), 1).otherwise(0))}, drop=("_new",))
     wh.write_version("fact_rejects", FX.fact_rejects(cand), b)
-    log.step("SP_BUILD_FACT_SALES", "INSERT", "FACT_SALES", m["rows"], start)
+    log.step("SP_BUILD_FACT_SALES", "INSERT", "FACT_SALES", m["new"] or 0, start)
     report.append(("FACT_SALES", m["rows"]))
 
     start = _now()
     facts = wh.version("fact_sales", b).drop("load_year")
-    daily = A.merge_daily_sales(wh.previous("agg_daily_sales", b), A.agg_daily_sales(facts, dim_date))
+    before = wh.previous("agg_daily_sales", b)
+    fresh = A.agg_daily_sales(facts, dim_date)
+    daily = A.merge_daily_sales(before, fresh)
     m = wh.write_version("agg_daily_sales", daily, b)
-    log.step("SP_BUILD_AGG_DAILY_SALES", "MERGE", "AGG_DAILY_SALES", m["rows"], start)
+    changed = m["rows"] if before is None else fresh.join(before, fresh.columns, "left_anti").count()
+    log.step("SP_BUILD_AGG_DAILY_SALES", "MERGE", "AGG_DAILY_SALES", changed, start)
     report.append(("AGG_DAILY_SALES", m["rows"]))
     return spark.createDataFrame(report, REPORTING_REPORT)
 
