@@ -7,7 +7,7 @@ that already exists is upserted: known business keys keep their surrogate key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import rules as R
@@ -210,3 +210,58 @@ def flag_duplicates(batch: DataFrame, prior_orders: DataFrame | None, clean_cust
     prior = prior_orders.select(*keys).distinct().withColumn("_seen", F.lit(True))
     flagged = batch.join(prior, keys, "left")
     return flagged.withColumn("is_duplicate", R.flag(F.col("_seen").isNotNull())).drop("_seen")
+
+
+AMOUNT_LIMIT = 10 ** 10  # decimal(12,2) holds amounts below this
+
+
+def order_versions(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each stageable header extract of an order with the cleansed row it would stage to.
+
+    A version's lines are the distinct line rows extracted at or after it; the
+    row kept is the greatest by (product id, quantity, price), NULLs lowest,
+    among lines whose amounts fit decimal(12,2) under the version's discount.
+    Instead of pairing every version with every later line, versions and lines
+    are sorted together per order and a running maximum over later lines is
+    read at each version. Only lines that could overflow under some version's
+    discount (huge quantity times price) are checked version by version.
+    """
+    versions = headers.where(F.col("order_status").isNotNull() & ~F.col("order_status").isin("DRAFT", "DELETED")).select(
+        "order_id", "order_number", "cust_id", "order_date", "discount_pct", F.col("extracted_at").alias("ts")).distinct()
+    gross = F.col("quantity") * F.col("unit_price")
+    tax_ok = F.col("quantity").isNull() | F.col("unit_price").isNull() | (F.abs(R.tax_amount(F.col("quantity"), F.col("unit_price"))) < AMOUNT_LIMIT)
+    ls = lines.distinct().where(tax_ok)
+    factor = versions.groupBy("order_id").agg(F.max(F.abs(F.lit(1) - F.coalesce("discount_pct", F.lit(0)) / 100)).alias("_f"))
+    ls = ls.join(factor, "order_id", "left_semi").join(factor, "order_id")
+    safe = F.col("quantity").isNull() | F.col("unit_price").isNull() | (F.abs(gross) * F.col("_f") < AMOUNT_LIMIT - 1)
+    key = F.struct(F.col("sku").alias("product_id"), F.col("quantity").alias("order_quantity"), "unit_price")
+
+    events = ls.where(safe).select("order_id", F.col("extracted_at").alias("ts"), F.lit(0).alias("_kind"), key.alias("_line")).unionByName(
+        versions.select("order_id", "ts", F.lit(1).alias("_kind"), F.lit(None).cast(ls.select(key.alias("k")).schema["k"].dataType).alias("_line")))
+    # Latest first; at equal times lines come before the version, so a version sees lines extracted at its own time.
+    w = Window.partitionBy("order_id").orderBy(F.col("ts").desc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    best_safe = events.withColumn("_best", F.max("_line").over(w)).where(F.col("_kind") == 1).select("order_id", "ts", "_best")
+
+    risky = ls.where(~safe).select("order_id", F.col("extracted_at").alias("_lts"), "sku", "quantity", "unit_price")
+    per_version = versions.join(risky, "order_id").where(F.col("_lts") >= F.col("ts"))
+    fits = F.abs(R.line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))) < AMOUNT_LIMIT
+    best_risky = per_version.where(fits).groupBy("order_id", "ts").agg(F.max(key).alias("_risky"))
+
+    v = versions.join(best_safe, ["order_id", "ts"], "left").join(best_risky, ["order_id", "ts"], "left")
+    chosen = F.when(F.col("_risky").isNull(), F.col("_best")).when(F.col("_best").isNull(), F.col("_risky")).otherwise(
+        F.greatest("_best", "_risky"))
+    v = v.withColumn("_row", chosen).where(F.col("_row").isNotNull())
+    q, p = F.col("_row.order_quantity"), F.col("_row.unit_price")
+    total = F.coalesce(R.line_amount(q, p, F.col("discount_pct")), F.lit(0))
+    tax = F.coalesce(R.tax_amount(q, p), F.lit(0))
+    return v.select(
+        F.col("order_number").alias("order_id"), F.col("ts").alias("extracted_at"), F.col("cust_id").alias("customer_id"),
+        F.to_date("order_date").alias("order_date"), (total + tax).try_cast("decimal(12,2)").alias("final_amount"))
+
+
+def flag_repeated_versions(versions: DataFrame) -> DataFrame:
+    """is_duplicate = 'Y' when an earlier version of the order has the same customer, date and final amount (all present)."""
+    w = Window.partitionBy("order_id", "customer_id", "order_date", "final_amount").orderBy("extracted_at")
+    complete = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & F.col("final_amount").isNotNull()
+    return versions.select("order_id", "extracted_at", "customer_id", "order_date", "final_amount",
+                           R.flag(complete & (F.row_number().over(w) > 1)).alias("is_duplicate"))

@@ -224,27 +224,7 @@ def flag_duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     amount.
     """
     ex = _ex(spark, source_dir)
-    headers = ex.order_headers.where(F.col("order_status").isNotNull() & ~F.col("order_status").isin("DRAFT", "DELETED")).distinct()
-    versions = headers.select("order_id", "extracted_at", "order_number", "cust_id", "order_date", "order_status", "payment_type", "discount_pct")
-    lines = current_lines(versions, ex.order_lines)
-    staged = lines.select(
-        "order_number", F.col("header_extracted_at").alias("version_at"), F.col("cust_id").alias("customer_id"),
-        F.col("sku").alias("product_id"), F.to_date("order_date").alias("order_date"),
-        F.col("quantity").alias("order_quantity"), "unit_price",
-        R.line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct")).alias("total_amount"),
-        R.tax_amount(F.col("quantity"), F.col("unit_price")).alias("tax_amount"),
-    ).where((F.col("total_amount").isNull() | F.col("total_amount").try_cast("decimal(12,2)").isNotNull())
-            & (F.col("tax_amount").isNull() | F.col("tax_amount").try_cast("decimal(12,2)").isNotNull()))
-    one = latest_per_key(staged, ["order_number", "version_at"],
-                         [F.col(c).desc_nulls_last() for c in ["product_id", "order_quantity", "unit_price"]])
-    final = (F.coalesce(F.col("total_amount"), F.lit(0)) + F.coalesce(F.col("tax_amount"), F.lit(0))).try_cast("decimal(12,2)")
-    rows = one.select(F.col("order_number").alias("order_id"), F.col("version_at").alias("extracted_at"), "customer_id", "order_date",
-                      final.alias("final_amount"))
-    w = Window.partitionBy("order_id", "customer_id", "order_date", "final_amount").orderBy("extracted_at")
-    seen_before = F.row_number().over(w) > 1
-    complete = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & F.col("final_amount").isNotNull()
-    return rows.select("order_id", "extracted_at", "customer_id", "order_date", "final_amount",
-                       R.flag(complete & seen_before).alias("is_duplicate"))
+    return C.flag_repeated_versions(C.order_versions(ex.order_headers, ex.order_lines))
 
 
 # ---- warehouse ----------------------------------------------------------------------

@@ -150,3 +150,57 @@ def test_clean_customer_keys_survive_upsert(spark):
     table = {r["source_customer_id"]: r for r in C.upsert(first, second, "source_customer_id").collect()}
     assert table["K2"]["clean_customer_id"] == keys["K2"] and table["K2"]["customer_name"] == "Bob B"
     assert table["K3"]["clean_customer_id"] > max(keys.values()) and table["K1"]["clean_customer_id"] == keys["K1"]
+
+
+def _brute_versions(h, ln):
+    """Every stageable header extract with its greatest line by (sku, quantity, price), NULLs lowest, done by pairing."""
+    from decimal import ROUND_HALF_UP
+
+    def rnd(x):
+        return None if x is None else x.quantize(D("0.01"), ROUND_HALF_UP)
+
+    def key(r):
+        return tuple((v is not None, v if v is not None else 0) for v in (r["sku"], r["quantity"], r["unit_price"]))
+
+    out = {}
+    versions = {(r["order_id"], r["extracted_at"]): r for r in h if r["order_status"] is not None and r["order_status"] not in ("DRAFT", "DELETED")}
+    lines = {tuple(r) for r in ln}
+    cols = ["order_id", "sku", "quantity", "unit_price", "extracted_at"]
+    for (oid, ts), v in versions.items():
+        best = None
+        for t in lines:
+            r = dict(zip(cols, t))
+            if r["order_id"] != oid or r["extracted_at"] < ts:
+                continue
+            q, p = r["quantity"], r["unit_price"]
+            if q is not None and p is not None:
+                d = v["discount_pct"] if v["discount_pct"] is not None else D(0)
+                if abs(rnd(q * p * (1 - d / 100))) >= 10 ** 10 or abs(rnd(q * p * D("0.08"))) >= 10 ** 10:
+                    continue
+            if best is None or key(r) > key(best):
+                best = r
+        if best is not None:
+            q, p = best["quantity"], best["unit_price"]
+            d = v["discount_pct"] if v["discount_pct"] is not None else D(0)
+            total = rnd(q * p * (1 - d / 100)) if q is not None and p is not None else D(0)
+            tax = rnd(q * p * D("0.08")) if q is not None and p is not None else D(0)
+            out[(v["order_number"], ts)] = total + tax
+    return out
+
+
+def test_order_versions_match_pairing(spark, sf0001):
+    from ledgerline.sources.extracts import Extracts
+
+    ex = Extracts(spark, sf0001)
+    want = _brute_versions(ex.order_headers.collect(), ex.order_lines.collect())
+    got = {(r["order_id"], r["extracted_at"]): r["final_amount"] for r in C.order_versions(ex.order_headers, ex.order_lines).collect()}
+    assert got == want
+
+
+def test_order_versions_with_huge_amounts(spark):
+    t1, t2 = datetime(2025, 1, 1), datetime(2025, 1, 2)
+    h = headers(spark, [(1, "O1", "C", t1, "NEW", "cash", D("0.00"), t1), (1, "O1", "C", t1, "NEW", "cash", D("-200.00"), t2)])
+    ln = lines(spark, [(1, "SKU-9", D("5000"), D("1000000.00"), t2), (1, "SKU-1", D(1), D("1.00"), t2)])
+    got = {r["extracted_at"]: r["final_amount"] for r in C.order_versions(h, ln).collect()}
+    want = _brute_versions(h.collect(), ln.collect())
+    assert got == {k[1]: v for k, v in want.items()}
