@@ -550,3 +550,21 @@ def dim_customer_scd2(spark: SparkSession, source_dir: str, first: datetime = da
         src = W.dim_customer_source(flow.clean_customers, flow.lifetime)
         dim = W.merge_scd2(dim, src, "customer_id", W.CUSTOMER_TRACKED, as_of).checkpoint()
     return dim
+
+
+def dim_product_scd2(spark: SparkSession, source_dir: str, first: datetime = datetime(2025, 6, 1),
+                     second: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Type 2 product dimension after two batches: a change of cost, price or discontinued flag opens a new version."""
+    configure(spark)
+    dim = None
+    for as_of in (first, second):
+        flow = BatchFlow(spark, source_dir, context(as_of), visible_until=as_of)
+        dim = W.merge_scd2(dim, W.dim_product_source(flow.clean_products), "product_id", W.PRODUCT_TRACKED, as_of).checkpoint()
+    return dim
+
+
+def fact_rejects_daily(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30) -> DataFrame:
+    """Rejected facts per order day and reason, to watch why eligible orders fail to load."""
+    rejects = _flow(spark, source_dir, as_of=as_of, days_back=days_back).rejects
+    return rejects.groupBy("order_date", "reason").agg(F.count(F.lit(1)).alias("orders"),
+                                                      F.count_distinct("customer_id").alias("customers"))

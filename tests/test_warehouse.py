@@ -109,3 +109,10 @@ def test_scd2_merge_against_two_snapshots(spark):
     open_end = date(9999, 12, 31)
     assert got == [("A", "1", d1.date(), open_end, "Y"), ("B", None, d1.date(), d2.date(), "N"), ("B", "2", d2.date(), open_end, "Y"),
                    ("C", "3", d1.date(), open_end, "Y"), ("D", "4", d2.date(), open_end, "Y")]
+
+
+def test_rejects_daily_sums_to_rejects(spark, sf0001, flow):
+    from ledgerline.plans import jobs
+
+    daily = jobs.fact_rejects_daily(spark, sf0001)
+    assert daily.agg(F.sum("orders")).first()[0] == flow.rejects.count()
