@@ -137,8 +137,8 @@ def stage_orders_with_quarantine(headers: DataFrame, lines: DataFrame, ctx: RunC
         "order_id", "sku", "quantity", "unit_price", "extracted_at", "order_number",
         F.lit("AMOUNT_OVERFLOW").alias("reason"),
     )
-    # exact repeats of a line collapse inside the numbering shuffle
-    numbered = number_rows(good, ["order_id", "sku", "quantity", "unit_price", "extracted_at"], "stg_order_id", dedupe=True)
+    # exact repeats of a line collapse first; header columns depend on the order, so all-column distinct is exact
+    numbered = number_rows(good.distinct(), ["order_id", "sku", "quantity", "unit_price", "extracted_at"], "stg_order_id")
     staged = numbered.select(
         "stg_order_id",
         F.col("order_number").alias("order_id"),

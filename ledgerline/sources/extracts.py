@@ -105,11 +105,12 @@ def current_headers(headers: DataFrame) -> DataFrame:
 def current_lines(current: DataFrame, lines: DataFrame, distinct: bool = True) -> DataFrame:
     """The distinct line rows of each current header: same order, extracted at or after it.
 
-    ``current`` holds ``order_id``, the header's ``extracted_at`` and any header
-    columns to carry; the header time comes back as ``header_extracted_at``.
-    The join shuffles both sides on ``order_id``; the distinct that follows
-    reuses that partitioning, so exact repeats cost no further shuffle.
+    ``current`` holds one row per order: ``order_id``, the header's
+    ``extracted_at`` and any header columns to carry; the header time comes
+    back as ``header_extracted_at``. Header columns depend on the order alone,
+    so a distinct over all columns drops exactly the repeated line rows, and
+    it runs as a hash aggregation that is combined before its shuffle.
     """
     hdr = current.withColumnRenamed("extracted_at", "header_extracted_at")
     joined = lines.join(hdr, "order_id").where(F.col("extracted_at") >= F.col("header_extracted_at"))
-    return joined.dropDuplicates(LINE_COLUMNS) if distinct else joined
+    return joined.distinct() if distinct else joined
