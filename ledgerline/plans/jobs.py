@@ -386,7 +386,11 @@ def purge_staging(spark: SparkSession, source_dir: str, as_of: datetime = DEFAUL
 # ---- quality and reconciliation ---------------------------------------------------------
 
 def validate_staging_customers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, batch_id: int | None = None) -> DataFrame:
-    return Q.validate_staging_customers(_flow(spark, source_dir, as_of=as_of, batch_id=batch_id).stg_customers)
+    """Customer quality gate of a staged batch, appended to the batch's data-quality records."""
+    flow = _flow(spark, source_dir, as_of=as_of, batch_id=batch_id)
+    result = Q.validate_staging_customers(flow.stg_customers)
+    recorded = runs.record_quality_checks(_warehouse(spark, "customer-gate"), flow.ctx, result, "CUSTOMER_VALIDATION")
+    return recorded.select("table_name", "check_name", "records_checked", "records_passed", "records_failed", "pass_percentage", "status")
 
 
 def profile_staging(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, batch_id: int | None = None, days_back: int = 30) -> DataFrame:
@@ -394,7 +398,12 @@ def profile_staging(spark: SparkSession, source_dir: str, as_of: datetime = DEFA
     return Q.profile_staging(f.stg_customers, f.stg_orders, f.stg_products)
 
 
+def _alerts_from(df: DataFrame, message, notes) -> DataFrame:
+    return df.select(message.alias("error_message"), notes.alias("notes"))
+
+
 def check_completeness(spark: SparkSession, source_dir: str, threshold_percent: float = 95, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Completeness checks on a full run's tables, recorded as data-quality rows; each FAIL raises a HIGH alert."""
     wh, ctx, stats = _full_run(spark, source_dir, "completeness", as_of, None, 30, 2024, 2026)
     stats.collect()
     b = ctx.batch_id
@@ -403,33 +412,54 @@ def check_completeness(spark: SparkSession, source_dir: str, threshold_percent:
         "STG_PRODUCTS": wh.batches("stg_products", batch_id=b), "CLEAN_CUSTOMERS": wh.current("clean_customers"),
         "FACT_SALES": wh.current("fact_sales"),
     }
-    return Q.check_completeness_all(tables, threshold_percent)
+    recorded = runs.record_quality_checks(wh, ctx, Q.check_completeness_all(tables, threshold_percent), "COMPLETENESS_CHECK")
+    failed = recorded.where(F.col("status") == "FAIL")
+    runs.record_alerts(wh, ctx, runs.alert_rows("HIGH", _alerts_from(
+        failed, F.concat(F.lit("Completeness check failed: "), F.col("table_name")),
+        F.concat(F.col("pass_percentage").cast("string"), F.lit("% of rows passed"))), ctx), "COMPLETENESS_CHECK")
+    return recorded.select("table_name", "check_name", "records_checked", "records_passed", "records_failed", "pass_percentage", "status")
 
 
 def reconcile_staging_clean(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Staging against clean counts of a full run; a customer difference above 5% raises a MEDIUM alert."""
     wh, ctx, stats = _full_run(spark, source_dir, "reconcile-stg", as_of, None, 30, 2024, 2026)
     stats.collect()
     b = ctx.batch_id
-    return Q.reconcile_staging_clean(
+    out = Q.reconcile_staging_clean(
         wh.batches("stg_customers", batch_id=b), wh.current("clean_customers"),
         wh.batches("stg_orders", batch_id=b), wh.batches("clean_orders"),
-        wh.batches("stg_products", batch_id=b), wh.current("clean_products"))
+        wh.batches("stg_products", batch_id=b), wh.current("clean_products")).checkpoint()
+    runs.record_alerts(wh, ctx, runs.alert_rows("MEDIUM", _alerts_from(
+        out.where(F.col("alert") == "Y"), F.lit("Customer reconciliation variance above 5%"),
+        F.concat(F.col("difference").cast("string"), F.lit(" of "), F.col("staging_count").cast("string"), F.lit(" staged customers"))), ctx),
+        "RECONCILE_STAGING")
+    return out
 
 
 def reconcile_clean_reporting(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Clean orders against facts of a full run; a revenue difference above 1% raises a CRITICAL alert."""
     wh, ctx, stats = _full_run(spark, source_dir, "reconcile-rpt", as_of, None, 30, 2024, 2026)
     stats.collect()
-    return Q.reconcile_clean_reporting(wh.batches("clean_orders"), wh.current("fact_sales"))
+    out = Q.reconcile_clean_reporting(wh.batches("clean_orders"), wh.current("fact_sales")).checkpoint()
+    runs.record_alerts(wh, ctx, runs.alert_rows("CRITICAL", _alerts_from(
+        out.where(F.col("alert") == "Y"), F.lit("Revenue reconciliation variance above 1%"),
+        F.concat(F.lit("Clean: "), F.col("clean_revenue").cast("string"), F.lit(", fact: "), F.col("fact_revenue").cast("string"))), ctx),
+        "RECONCILE_REPORTING")
+    return out
 
 
 # ---- operational logs ----------------------------------------------------------------------
 
 def log_errors(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return L.log_errors(_ex(spark, source_dir).etl_errors, as_of)
+    """The failure feed appended to the error log as PENDING rows with text cut to the declared lengths."""
+    rows = L.log_errors(_ex(spark, source_dir).etl_errors, as_of)
+    return runs.append_error_log(_warehouse(spark, "error-log"), context(as_of), rows, "FAILURE_FEED")
 
 
-def derive_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.derive_alerts(_ex(spark, source_dir).quality_checks)
+def derive_alerts(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Failed quality checks appended to the error log as ACTIVE alerts."""
+    rows = L.derive_alerts(_ex(spark, source_dir).quality_checks)
+    return runs.append_error_log(_warehouse(spark, "alerts"), context(as_of), rows, "QUALITY_ALERTS")
 
 
 def resolve_errors(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, code: str = "TIMEOUT", note: str = "retried") -> DataFrame:
@@ -446,8 +476,15 @@ def run_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def health_check(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Health verdict as of the run time; a last run older than 25 hours raises a MEDIUM alert."""
     ex = _ex(spark, source_dir)
-    return L.health_check(ex.etl_audit, ex.etl_errors, ex.quality_checks, as_of)
+    out = L.health_check(ex.etl_audit, ex.etl_errors, ex.quality_checks, as_of).checkpoint()
+    ctx = context(as_of)
+    runs.record_alerts(_warehouse(spark, "health"), ctx, runs.alert_rows("MEDIUM", _alerts_from(
+        out.where(F.col("stale_alert") == "Y"), F.lit("ETL has not run in over 25 hours"),
+        F.concat(F.lit("Last run "), F.coalesce(F.col("last_batch_id").cast("string"), F.lit("none")), F.lit(", "),
+                 F.col("hours_since_last_run").cast("string"), F.lit(" hours ago"))), ctx), "HEALTH_CHECK")
+    return out
 
 
 def step_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.context import RunContext
@@ -321,3 +321,50 @@ def run_full_etl(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunCo
     wh.write_batch("run_statistics", stats)
     log.flush(spark, wh)
     return wh.batches("run_statistics", batch_id=ctx.batch_id).select(*[c.split()[0] for c in RUN_STATISTICS.split(", ")])
+
+
+# ---- quality records and alerts ----------------------------------------------------
+
+ALERT_COLUMNS = ["procedure_name", "error_code", "error_message", "error_context", "record_count", "error_timestamp",
+                 "status", "notes", "created_by"]
+
+
+def alert_rows(severity: str, subject: DataFrame, ctx: RunContext) -> DataFrame:
+    """Error-log rows for alerts: ``subject`` holds ``error_message`` (the subject) and ``notes`` (the body)."""
+    return subject.select(
+        F.lit(f"ALERT_{severity}").alias("procedure_name"), F.lit("ALERT").alias("error_code"), "error_message",
+        F.lit(None).cast("string").alias("error_context"), F.lit(None).cast("long").alias("record_count"),
+        F.lit(ctx.as_of).alias("error_timestamp"), F.lit("ACTIVE").alias("status"), "notes", F.lit(ctx.user).alias("created_by"))
+
+
+def record_alerts(wh: Warehouse, ctx: RunContext, alerts: DataFrame, source: str) -> int:
+    """Replace this batch's alerts from ``source`` in the error log; returns how many were raised."""
+    rows = alerts.select(*ALERT_COLUMNS).withColumn(
+        "error_id", F.lit(ctx.batch_id * 1000 + 900).cast("long") + F.row_number().over(Window.orderBy("error_message")))
+    rows = rows.withColumn("batch_id", F.lit(ctx.batch_id).cast("long")).withColumn("log_source", F.lit(source))
+    obs = Observation()
+    (rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", "log_source").parquet(wh.path("alert_log")))
+    return int(obs.get["n"])
+
+
+def record_quality_checks(wh: Warehouse, ctx: RunContext, results: DataFrame, source: str) -> DataFrame:
+    """Append check results to data_quality_metrics (replacing this batch's rows from ``source``) and return them."""
+    rows = results.select(
+        (F.lit(ctx.batch_id * 100).cast("long") + F.row_number().over(Window.orderBy("table_name"))).alias("quality_id"),
+        F.lit(ctx.as_of.date()).alias("check_date"), "table_name", "check_name", "records_checked", "records_passed",
+        "records_failed", "pass_percentage", "status", F.lit(None).cast("string").alias("notes"),
+        F.lit(ctx.batch_id).cast("long").alias("batch_id"), F.lit(source).alias("log_source"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "log_source")
+     .parquet(wh.path("data_quality_metrics")))
+    return wh.spark.read.parquet(wh.path("data_quality_metrics")).where(
+        (F.col("batch_id") == ctx.batch_id) & (F.col("log_source") == source)).drop("log_source")
+
+
+def append_error_log(wh: Warehouse, ctx: RunContext, rows: DataFrame, source: str) -> DataFrame:
+    """Append error-log rows under this batch and ``source`` (re-running the batch replaces them); returns them as written."""
+    (rows.withColumn("batch_id", F.lit(ctx.batch_id).cast("long")).withColumn("log_source", F.lit(source))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "log_source")
+     .parquet(wh.path("error_log_feed")))
+    written = wh.spark.read.parquet(wh.path("error_log_feed"))
+    return written.where((F.col("batch_id") == ctx.batch_id) & (F.col("log_source") == source)).select(*rows.columns)
