@@ -147,3 +147,42 @@ def check_constraints(headers: DataFrame, lines: DataFrame, crm: DataFrame, erp:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("check_name", "table_name", "column_name", F.col("violations").cast("long"))
+
+
+# Primary key of each warehouse table, and the foreign keys of the fact table with the table each one refers to.
+PRIMARY_KEYS = {"dim_date": "date_id", "dim_customer": "customer_sk", "dim_product": "product_sk", "fact_sales": "sales_id"}
+FACT_REFERENCES = {"customer_sk": ("dim_customer", "customer_sk"), "product_sk": ("dim_product", "product_sk"),
+                   "date_sk": ("dim_date", "date_id")}
+
+
+def check_warehouse_constraints(tables: dict[str, DataFrame], staged: dict[str, DataFrame], max_lengths: dict) -> DataFrame:
+    """Violations of the warehouse's declared keys: duplicate or NULL primary keys, orphan fact references, over-long staged text.
+
+    Duplicate keys are counted from a per-key aggregation (combined before its
+    shuffle), orphans from a left join to the distinct referenced keys.
+    """
+    parts = []
+    for table, key in PRIMARY_KEYS.items():
+        df = tables[table]
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(per_key.agg(
+            _count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("dup"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("nul"),
+        ).selectExpr(f"stack(2, 'PK_DUPLICATE', dup, 'PK_NULL', nul) as (check_name, violations)").select(
+            "check_name", F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "violations"))
+    facts = tables["fact_sales"]
+    for col, (ref_table, ref_key) in FACT_REFERENCES.items():
+        ref = tables[ref_table].select(F.col(ref_key).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn("_hit", F.lit(True))
+        j = facts.select(col).join(ref, col, "left")
+        parts.append(j.agg(_count_if(F.col(col).isNotNull() & F.col("_hit").isNull()).alias("violations")).select(
+            F.lit("FK_ORPHAN").alias("check_name"), F.lit("fact_sales").alias("table_name"), F.lit(col).alias("column_name"), "violations"))
+    for table, limits in max_lengths.items():
+        df = staged[table]
+        agg = df.agg(*[_count_if(F.length(c) > n).alias(c) for c, n in limits.items()])
+        stack = ", ".join(f"'{c}', `{c}`" for c in limits)
+        parts.append(agg.selectExpr("'TOO_LONG' as check_name", f"'{table}' as table_name",
+                                    f"stack({len(limits)}, {stack}) as (column_name, violations)"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("check_name", "table_name", "column_name", F.col("violations").cast("long"))

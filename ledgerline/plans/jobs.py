@@ -605,3 +605,14 @@ def fact_rejects_daily(spark: SparkSession, source_dir: str, as_of: datetime = D
     rejects = _flow(spark, source_dir, as_of=as_of, days_back=days_back).rejects
     return rejects.groupBy("order_date", "reason").agg(F.count(F.lit(1)).alias("orders"),
                                                       F.count_distinct("customer_id").alias("customers"))
+
+
+def check_warehouse_constraints(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Declared-key checks over the tables of a full run: primary keys, fact references and staged text lengths."""
+    wh, ctx, stats = _full_run(spark, source_dir, "constraints", as_of, None, 30, 2024, 2026)
+    stats.collect()
+    b = ctx.batch_id
+    tables = {"dim_date": wh.current("dim_date"), "dim_customer": wh.current("dim_customer"),
+              "dim_product": wh.current("dim_product"), "fact_sales": wh.current("fact_sales")}
+    staged = {t: wh.batches(t, batch_id=b) for t in schemas.MAX_LENGTHS}
+    return FX.check_warehouse_constraints(tables, staged, schemas.MAX_LENGTHS)

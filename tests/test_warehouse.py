@@ -116,3 +116,28 @@ def test_rejects_daily_sums_to_rejects(spark, sf0001, flow):
 
     daily = jobs.fact_rejects_daily(spark, sf0001)
     assert daily.agg(F.sum("orders")).first()[0] == flow.rejects.count()
+
+
+def test_warehouse_constraints(spark):
+
+
+    dd = spark.createDataFrame([(20250101,), (20250101,), (None,)], "date_id bigint")
+    dc = spark.createDataFrame([(1,), (2,)], "customer_sk bigint")
+    dp = spark.createDataFrame([(1,)], "product_sk bigint")
+    fs = spark.createDataFrame([(1, 1, 1, 20250101), (2, 3, 1, 20250102), (2, None, 1, 20250101)],
+                               "sales_id bigint, customer_sk bigint, product_sk bigint, date_sk bigint")
+    stg = {"stg_customers": spark.createDataFrame([("x" * 21,), ("ok",)], "phone string")}
+    out = {(r["check_name"], r["table_name"], r["column_name"]): r["violations"] for r in FX.check_warehouse_constraints(
+        {"dim_date": dd, "dim_customer": dc, "dim_product": dp, "fact_sales": fs}, stg, {"stg_customers": {"phone": 20}}).collect()}
+    assert out[("PK_DUPLICATE", "dim_date", "date_id")] == 1 and out[("PK_NULL", "dim_date", "date_id")] == 1
+    assert out[("PK_DUPLICATE", "fact_sales", "sales_id")] == 1
+    assert out[("FK_ORPHAN", "fact_sales", "customer_sk")] == 1 and out[("FK_ORPHAN", "fact_sales", "date_sk")] == 1
+    assert out[("TOO_LONG", "stg_customers", "phone")] == 1
+
+
+
+def test_fresh_run_breaks_no_key(spark, sf0001):
+    from ledgerline.plans import jobs
+
+    bad = jobs.check_warehouse_constraints(spark, sf0001).where("check_name != 'TOO_LONG' and violations > 0").collect()
+    assert bad == []
