@@ -75,3 +75,33 @@ def test_incremental_equals_full_run(spark, sf0001, scratch):
     flow = BatchFlow(spark, sf0001, ctx)
     want = A.agg_daily_sales(flow.facts, flow.dim_date)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.slow
+def test_incremental_resumes_after_stop_and_replays_safely(spark, sf0001, scratch):
+    landing = os.path.join(scratch, "landing")
+    state = os.path.join(scratch, "state")
+    ctx = context(datetime(2026, 1, 1), days_back=100000)
+    # First run sees two of the three file groups of each table.
+    land(spark, sf0001, landing, "order_headers", groups=2)
+    land(spark, sf0001, landing, "order_lines", groups=2)
+    incremental.run_incremental_orders(spark, landing, sf0001, state, ctx, files_per_batch=1).collect()
+    # The rest arrives; the restarted stream picks up only the new files.
+    for name in ("order_headers", "order_lines"):
+        df = read_extract(spark, sf0001, name)
+        bounds = df.selectExpr("percentile_approx(extracted_at, array(0.33, 0.66))").first()[0]
+        df.where((F.col("extracted_at") >= bounds[1]) | F.col("extracted_at").isNull()).coalesce(1).write.mode("append").parquet(
+            os.path.join(landing, name))
+    got = incremental.run_incremental_orders(spark, landing, sf0001, state, ctx, files_per_batch=1)
+    flow = BatchFlow(spark, sf0001, ctx)
+    want = sorted(A.agg_daily_sales(flow.facts, flow.dim_date).collect())
+    assert sorted(got.collect()) == want
+    # Replaying an already processed micro-batch changes nothing.
+    job = incremental.IncrementalOrders(spark, state, ctx, (read_extract(spark, sf0001, "crm_accounts"), read_extract(spark, sf0001, "erp_customers")),
+                                        read_extract(spark, sf0001, "product_master"))
+    landed = spark.read.parquet(os.path.join(state, "landed"))
+    first_epoch = landed.agg(F.min("epoch")).first()[0]
+    # the stream hands a replayed batch over from its source files; here those rows are copied out of the landing first
+    replay = landed.where(F.col("epoch") == first_epoch).drop("epoch").checkpoint()
+    job.process(replay, first_epoch)
+    assert sorted(job.daily().collect()) == want
