@@ -88,3 +88,16 @@ def work_root(spark: SparkSession, label: str) -> str:
     """A fresh, run-scoped folder under the checkpoint folder for tables a job writes."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"ledgerline-{label}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds data files, checked through the Hadoop file system of the session.
+
+    Checking first keeps a missing table from surfacing as a failed query.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))

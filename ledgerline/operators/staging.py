@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.context import RunContext
+from ledgerline.context import RunContext, checkpoint_dir
 from ledgerline.functions import rules as R
 from ledgerline.operators.keys import number_rows
 from ledgerline.sources import schemas
@@ -128,9 +128,16 @@ def _fits(c, dtype: str):
     return c.isNull() | c.try_cast(dtype).isNotNull()
 
 
-def stage_orders_with_quarantine(headers: DataFrame, lines: DataFrame, ctx: RunContext) -> tuple[DataFrame, DataFrame]:
-    """Staged order lines and the lines quarantined because an amount overflows decimal(12,2)."""
+def stage_orders_with_quarantine(headers: DataFrame, lines: DataFrame, ctx: RunContext, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Staged order lines and the lines quarantined because an amount overflows decimal(12,2).
+
+    With ``materialize`` the joined lines are checkpointed once, so writing both
+    outputs does not join the extracts twice.
+    """
     raw = staged_order_lines(headers, lines, ctx)
+    if materialize:
+        checkpoint_dir(raw.sparkSession)
+        raw = raw.checkpoint()
     ok = _fits(F.col("_total"), "decimal(12,2)") & _fits(F.col("_tax"), "decimal(12,2)")
     good = raw.where(ok)
     bad = raw.where(~ok).select(

@@ -111,7 +111,8 @@ def run_staging(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunCon
 
     start = _now()
     try:
-        staged, quarantined = S.stage_orders_with_quarantine(_read_checked(ex, "order_headers"), _read_checked(ex, "order_lines"), ctx)
+        staged, quarantined = S.stage_orders_with_quarantine(_read_checked(ex, "order_headers"), _read_checked(ex, "order_lines"), ctx,
+                                                             materialize=True)
         rows, status = wh.write_batch("stg_orders", staged)["rows"], "SUCCESS"
         wh.write_batch("stg_orders_quarantine", quarantined.withColumn("batch_id", F.lit(ctx.batch_id).cast("long")))
     except AnalysisException as exc:
@@ -235,7 +236,8 @@ def run_reporting(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunL
     loaded = batch_orders.select(F.col("source_order_id").alias("order_id")).distinct()
     latest = latest_order_rows(wh.batches("clean_orders", upto=b)).join(
         loaded.withColumnRenamed("order_id", "source_order_id"), "source_order_id", "left_semi")
-    cand = FX.fact_candidates(latest, clean_customers, wh.version("dim_customer", b), wh.version("dim_product", b), dim_date)
+    # facts and rejects both come from the candidates; materialize them once in the checkpoint folder
+    cand = FX.fact_candidates(latest, clean_customers, wh.version("dim_customer", b), wh.version("dim_product", b), dim_date).checkpoint()
     new_facts = FX.build_fact_sales(cand)
     facts = FX.replace_facts(wh.previous("fact_sales", b), new_facts, loaded, mark_new=True)
     m = wh.write_version("fact_sales", facts.withColumn("load_year", F.year("load_date")), b, partition_by=("load_year",),

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.context import path_exists
 from ledgerline.sources.schemas import TABLES
 
 BATCH_TABLES = {
@@ -40,6 +41,8 @@ class Warehouse:
         return os.path.join(self.root, table)
 
     def _read(self, table: str) -> DataFrame | None:
+        if not path_exists(self.spark, self.path(table)):
+            return None
         try:
             return self.spark.read.parquet(self.path(table))
         except AnalysisException:

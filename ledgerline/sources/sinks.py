@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.context import path_exists
+
 
 def write_by_year(spark: SparkSession, df: DataFrame, date_col: str, path: str, year_col: str = "load_year") -> DataFrame:
     """Write ``df`` partitioned by the year of ``date_col``; return rows per written year.
@@ -95,8 +96,4 @@ def purge_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
+    return path_exists(spark, path)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.context import RunContext, checkpoint_dir, configure
+from ledgerline.context import RunContext, checkpoint_dir, configure, path_exists
 from ledgerline.operators import aggregates as A
 from ledgerline.operators import cleansing as C
 from ledgerline.operators import dimensions as W
@@ -72,10 +72,12 @@ class IncrementalOrders:
         return os.path.join(self.root, name)
 
     def _read(self, name: str, schema) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        if path_exists(self.spark, self.path(name)):
+            try:
+                return self.spark.read.parquet(self.path(name))
+            except AnalysisException:
+                pass
+        return self.spark.createDataFrame([], schema)
 
     def facts(self) -> DataFrame:
         """Current facts (marker rows removed)."""

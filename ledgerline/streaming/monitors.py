@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.context import configure
+from ledgerline.context import configure, path_exists
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -42,10 +42,12 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    if path_exists(spark, path):
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            pass
+    return spark.createDataFrame([], schema)
 
 
 # ---- order line quarantine ----------------------------------------------------------
