@@ -361,7 +361,7 @@ def snapshot_reporting_tables(spark: SparkSession, source_dir: str, as_of: datet
                               days_back: int = 30, start_year: int = 2024, end_year: int = 2026) -> DataFrame:
     wh, ctx, stats = _full_run(spark, source_dir, "snapshot", as_of, batch_id, days_back, start_year, end_year)
     stats.collect()
-    tables = {"FACT_SALES": wh.current("fact_sales").drop("load_year"), "DIM_CUSTOMER": wh.current("dim_customer"),
+    tables = {"FACT_SALES": wh.facts(), "DIM_CUSTOMER": wh.current("dim_customer"),
               "DIM_PRODUCT": wh.current("dim_product")}
     return snapshot_tables(spark, tables, wh.root, as_of)
 
@@ -410,7 +410,7 @@ def check_completeness(spark: SparkSession, source_dir: str, threshold_percent:
     tables = {
         "STG_CUSTOMERS": wh.batches("stg_customers", batch_id=b), "STG_ORDERS": wh.batches("stg_orders", batch_id=b),
         "STG_PRODUCTS": wh.batches("stg_products", batch_id=b), "CLEAN_CUSTOMERS": wh.current("clean_customers"),
-        "FACT_SALES": wh.current("fact_sales"),
+        "FACT_SALES": wh.facts(),
     }
     recorded = runs.record_quality_checks(wh, ctx, Q.check_completeness_all(tables, threshold_percent), "COMPLETENESS_CHECK")
     failed = recorded.where(F.col("status") == "FAIL")
@@ -440,7 +440,7 @@ def reconcile_clean_reporting(spark: SparkSession, source_dir: str, as_of: datet
     """Clean orders against facts of a full run; a revenue difference above 1% raises a CRITICAL alert."""
     wh, ctx, stats = _full_run(spark, source_dir, "reconcile-rpt", as_of, None, 30, 2024, 2026)
     stats.collect()
-    out = Q.reconcile_clean_reporting(wh.batches("clean_orders"), wh.current("fact_sales")).checkpoint()
+    out = Q.reconcile_clean_reporting(wh.batches("clean_orders"), wh.facts()).checkpoint()
     runs.record_alerts(wh, ctx, runs.alert_rows("CRITICAL", _alerts_from(
         out.where(F.col("alert") == "Y"), F.lit("Revenue reconciliation variance above 1%"),
         F.concat(F.lit("Clean: "), F.col("clean_revenue").cast("string"), F.lit(", fact: "), F.col("fact_revenue").cast("string"))), ctx),
@@ -613,6 +613,6 @@ def check_warehouse_constraints(spark: SparkSession, source_dir: str, as_of: dat
     stats.collect()
     b = ctx.batch_id
     tables = {"dim_date": wh.current("dim_date"), "dim_customer": wh.current("dim_customer"),
-              "dim_product": wh.current("dim_product"), "fact_sales": wh.current("fact_sales")}
+              "dim_product": wh.current("dim_product"), "fact_sales": wh.facts()}
     staged = {t: wh.batches(t, batch_id=b) for t in schemas.MAX_LENGTHS}
     return FX.check_warehouse_constraints(tables, staged, schemas.MAX_LENGTHS)

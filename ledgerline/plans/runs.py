@@ -20,9 +20,11 @@ from ledgerline.operators import cleansing as C
 from ledgerline.operators import dimensions as W
 from ledgerline.operators import facts as FX
 from ledgerline.operators import staging as S
+from ledgerline.operators.keys import number_rows
 from ledgerline.operators.oplog import ERROR_LOG_LENGTHS
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources import schemas
+from ledgerline.sources.conform import conform_to_schema
 from ledgerline.sources.extracts import Extracts
 
 STAGING_REPORT = "table_name string, rows_loaded bigint, status string, batch_id bigint"
@@ -238,18 +240,27 @@ def run_reporting(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunL
         loaded.withColumnRenamed("order_id", "source_order_id"), "source_order_id", "left_semi")
     # facts and rejects both come from the candidates; materialize them once in the checkpoint folder
     cand = FX.fact_candidates(latest, clean_customers, wh.version("dim_customer", b), wh.version("dim_product", b), dim_date).checkpoint()
-    new_facts = FX.build_fact_sales(cand)
-    facts = FX.replace_facts(wh.previous("fact_sales", b), new_facts, loaded, mark_new=True)
-    m = wh.write_version("fact_sales", facts.withColumn("load_year", F.year("load_date")), b, partition_by=("load_year",),
-                         extra_metrics={"new": F.sum(F.when(F.col("_new"), 1).otherwise(0))}, drop=("_new",))
+    old = wh.facts()
+    # The days whose facts change: where the loaded orders' old facts lie and where their new ones go.
+    days = old.join(loaded, "order_id", "left_semi").select(F.col("load_date").alias("day")).unionByName(
+        cand.where(F.col("reason").isNull()).select(F.col("load_date").alias("day"))).distinct().checkpoint()
+    # one row per touched calendar day: bounded by the calendar
+    day_list = [r[0] for r in days.collect()]
+    top = int(old.agg(F.coalesce(F.max("sales_id"), F.lit(0))).first()[0])
+    new_facts = conform_to_schema(number_rows(cand.where(F.col("reason").isNull()), ["order_id"], "sales_id", start=top),
+                                  schemas.FACT_SALES).checkpoint()
+    in_days = F.col("load_date").isin(day_list)
+    kept = old.where(in_days).join(loaded, "order_id", "left_anti")
+    wh.rewrite_fact_days(kept.unionByName(new_facts).checkpoint(), days)
     wh.write_version("fact_rejects", FX.fact_rejects(cand), b)
-    log.step("SP_BUILD_FACT_SALES", "INSERT", "FACT_SALES", m["new"] or 0, start)
-    report.append(("FACT_SALES", m["rows"]))
+    fact_rows = wh.facts().count()
+    log.step("SP_BUILD_FACT_SALES", "INSERT", "FACT_SALES", new_facts.count(), start)
+    report.append(("FACT_SALES", fact_rows))
 
     start = _now()
-    facts = wh.version("fact_sales", b).drop("load_year")
     before = wh.previous("agg_daily_sales", b)
-    fresh = A.agg_daily_sales(facts, dim_date)
+    # Only touched days can change, so only their totals are recomputed; other days keep their rows.
+    fresh = A.agg_daily_sales(wh.facts().where(in_days), dim_date) if day_list else A.agg_daily_sales(wh.facts().limit(0), dim_date)
     daily = A.merge_daily_sales(before, fresh)
     m = wh.write_version("agg_daily_sales", daily, b)
     changed = m["rows"] if before is None else fresh.join(before, fresh.columns, "left_anti").count()

@@ -25,9 +25,10 @@ BATCH_TABLES = {
     "clean_orders_quarantine", "error_log", "audit_log", "data_quality_metrics", "run_statistics",
 }
 VERSIONED_TABLES = {
-    "clean_customers", "clean_products", "dim_date", "dim_customer", "dim_product", "fact_sales",
-    "fact_rejects", "agg_daily_sales",
+    "clean_customers", "clean_products", "dim_date", "dim_customer", "dim_product", "fact_rejects", "agg_daily_sales",
 }
+# The fact table is partitioned by load day instead: a run rewrites only the days its orders touch.
+FACT_TABLE = "fact_sales"
 
 
 class Warehouse:
@@ -112,6 +113,27 @@ class Warehouse:
         run = self.latest_run(table, upto=upto)
         return self._empty(table) if run is None else self.version(table, run)
 
+    # ---- the fact table, by load day ---------------------------------------
+
+    def facts(self) -> DataFrame:
+        """Current facts; marker rows that keep an emptied day's partition are left out."""
+        df = self._read(FACT_TABLE)
+        if df is None:
+            return self._empty(FACT_TABLE)
+        return df.where(F.col("order_id").isNotNull()).drop("load_day")
+
+    def rewrite_fact_days(self, rows: DataFrame, days: DataFrame) -> None:
+        """Replace the fact partitions of ``days`` with ``rows`` (whose load dates all fall on those days).
+
+        Each day also gets one marker row (all columns NULL but the load date), so
+        a day whose facts all went away is rewritten empty instead of keeping
+        its old files. ``rows`` must not read the fact table lazily.
+        """
+        markers = days.select(F.col("day").alias("load_date"))
+        part = rows.unionByName(markers, allowMissingColumns=True).withColumn("load_day", F.col("load_date"))
+        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day")
+         .parquet(self.path(FACT_TABLE)))
+
     def write_version(self, table: str, df: DataFrame, run_id: int, partition_by: tuple = (), extra_metrics: dict | None = None,
                       drop: tuple = ()) -> dict:
         """Write ``df`` as this run's version; metrics are measured while writing, before ``drop`` columns go."""

@@ -51,18 +51,25 @@ def test_rerun_changes_nothing(spark, sf0001, scratch):
     ctx = context()
     first = runs.run_full_etl(spark, sf0001, wh, ctx).collect()
     daily1 = sorted(wh.current("agg_daily_sales").collect())
-    facts1 = sorted(wh.current("fact_sales").drop("sales_id").collect())
+    facts1 = sorted(wh.facts().drop("sales_id").collect())
     second = runs.run_full_etl(spark, sf0001, wh, ctx).collect()
     assert [r["pipeline_status"] for r in first] == ["SUCCESS"] == [r["pipeline_status"] for r in second]
     assert sorted(wh.current("agg_daily_sales").collect()) == daily1
-    assert sorted(wh.current("fact_sales").drop("sales_id").collect()) == facts1
+    assert sorted(wh.facts().drop("sales_id").collect()) == facts1
     assert wh.batches("stg_orders", batch_id=ctx.batch_id).count() == first[0]["stg_orders_loaded"]
 
 
 def test_two_batches_merge_and_keep_days(spark, sf0001, scratch):
     wh = Warehouse(spark, scratch)
+    per_batch = 0
     for as_of in (datetime(2025, 12, 1), datetime(2026, 1, 1)):
-        runs.run_full_etl(spark, sf0001, wh, context(as_of), visible_until=as_of).collect()
+        stats = runs.run_full_etl(spark, sf0001, wh, context(as_of), visible_until=as_of).collect()[0]
+        assert stats["pipeline_status"] == "SUCCESS"
+        per_batch += BatchFlow(spark, sf0001, context(as_of), visible_until=as_of).facts.count()
+    # the two windows hold different orders, so the fact table holds both batches' facts
+    assert wh.facts().count() == per_batch
+    days = {r[0] for r in wh.facts().select("load_date").distinct().collect()}
+    assert {r[0] for r in wh.current("agg_daily_sales").select("agg_date").collect()} == days
     dim = wh.current("dim_customer")
     assert dim.groupBy("customer_id").count().where("count > 1").count() == 0
     b1 = wh.version("agg_daily_sales", 20251201000000)
