@@ -294,10 +294,19 @@ def _two_batches(spark: SparkSession, source_dir: str, first: datetime, second:
     wh = _warehouse(spark, label)
     for as_of in (first, second):
         ctx = context(as_of, days_back=days_back, start_year=start_year, end_year=end_year)
-        runs.run_full_etl(spark, source_dir, wh, ctx, visible_until=as_of).collect()
+        _require_success(wh, ctx, runs.run_full_etl(spark, source_dir, wh, ctx, visible_until=as_of))
     return wh
 
 
+def _require_success(wh: Warehouse, ctx: RunContext, stats: DataFrame) -> DataFrame:
+    """Reports built on a run need the whole run; a failed phase is raised with the error it logged."""
+    row = stats.collect()[0]
+    if row["pipeline_status"] != "SUCCESS":
+        errors = [r["error_message"] for r in wh.batches("error_log", batch_id=ctx.batch_id).collect()]
+        raise RuntimeError(f"run {ctx.batch_id} ended {row['pipeline_status']}: {errors[:3]}")
+    return stats
+
+
 def merge_dim_customer(spark: SparkSession, source_dir: str, first: datetime = datetime(2025, 12, 1), second: datetime = DEFAULT_AS_OF) -> DataFrame:
     wh = _two_batches(spark, source_dir, first, second, "dim-customer")
     return wh.current("dim_customer")
@@ -332,6 +341,8 @@ def _full_run(spark: SparkSession, source_dir: str, label: str, as_of: datetime,
     wh = _warehouse(spark, label)
     ctx = context(as_of, batch_id, days_back, start_year, end_year)
     stats = runs.run_full_etl(spark, source_dir, wh, ctx)
+    if label != "full":
+        _require_success(wh, ctx, stats)
     return wh, ctx, stats
 
 
