@@ -100,4 +100,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return False
+    if fs.getFileStatus(p).isFile():
+        return True
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))

@@ -25,7 +25,7 @@ from ledgerline.operators.oplog import ERROR_LOG_LENGTHS
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources import schemas
 from ledgerline.sources.conform import conform_to_schema
-from ledgerline.sources.extracts import Extracts
+from ledgerline.sources.extracts import Extracts, MissingExtract
 
 STAGING_REPORT = "table_name string, rows_loaded bigint, status string, batch_id bigint"
 CLEANSING_REPORT = "table_name string, rows_written bigint, status string"
@@ -89,7 +89,7 @@ def run_staging(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunCon
     for name in ("crm_accounts", "erp_customers"):
         try:
             sources[name] = _read_checked(ex, name)
-        except AnalysisException as exc:
+        except (AnalysisException, MissingExtract) as exc:
             failed.append(name)
             log.error("SP_LOAD_STAGING_CUSTOMERS", exc, f"Loading from {name}")
     if sources:
@@ -105,7 +105,7 @@ def run_staging(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunCon
     try:
         stg = S.stage_products(_read_checked(ex, "product_master"), ctx)
         rows, status = wh.write_batch("stg_products", stg)["rows"], "SUCCESS"
-    except AnalysisException as exc:
+    except (AnalysisException, MissingExtract) as exc:
         log.error("SP_LOAD_STAGING_PRODUCTS", exc, "Loading from product_master")
         rows, status = 0, "FAILED"
     log.step("SP_LOAD_STAGING_PRODUCTS", "INSERT", "STG_PRODUCTS", rows, start, status)
@@ -117,7 +117,7 @@ def run_staging(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunCon
                                                              materialize=True)
         rows, status = wh.write_batch("stg_orders", staged)["rows"], "SUCCESS"
         wh.write_batch("stg_orders_quarantine", quarantined.withColumn("batch_id", F.lit(ctx.batch_id).cast("long")))
-    except AnalysisException as exc:
+    except (AnalysisException, MissingExtract) as exc:
         log.error("SP_LOAD_STAGING_ORDERS", exc, "Loading from order_headers and order_lines")
         rows, status = 0, "FAILED"
     log.step("SP_LOAD_STAGING_ORDERS", "INSERT", "STG_ORDERS", rows, start, status)

@@ -12,16 +12,25 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.context import path_exists
 from ledgerline.sources import schemas
 
 
+class MissingExtract(FileNotFoundError):
+    """A source extract that has not landed (or cannot be found) in the source folder."""
+
+
 def read_extract(spark: SparkSession, source_dir: str, name: str, visible_until: datetime | None = None) -> DataFrame:
     """One landed table, read with its declared schema.
 
     With ``visible_until``, only rows extracted at or before that time are
-    returned; the predicate reaches the Parquet scan.
+    returned; the predicate reaches the Parquet scan. A table that has not
+    landed raises ``MissingExtract``.
     """
-    df = spark.read.schema(schemas.SOURCES[name]).parquet(os.path.join(source_dir, f"{name}.parquet"))
+    path = os.path.join(source_dir, f"{name}.parquet")
+    if not path_exists(spark, path):
+        raise MissingExtract(f"extract {name} has not landed in {source_dir}")
+    df = spark.read.schema(schemas.SOURCES[name]).parquet(path)
     if visible_until is not None:
         df = df.where(F.col("extracted_at") <= F.lit(visible_until))
     return df
