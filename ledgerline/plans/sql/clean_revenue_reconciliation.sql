@@ -76,7 +76,7 @@ WITH crm_cur AS (
               THEN round((o.unit_price - p.unit_cost) * o.order_quantity, 2) ELSE 0 END AS profit_amount
   FROM clean_orders o LEFT JOIN clean_products p ON p.product_id = o.product_id
   WHERE o.status_description NOT IN ('CANCELLED', 'FAILED')
-), judged AS (
+), classified AS (
   SELECT *,
          CASE WHEN source_customer_id IS NULL THEN 'NO_CUSTOMER'
               WHEN NOT has_product THEN 'NO_PRODUCT'
@@ -85,7 +85,7 @@ WITH crm_cur AS (
          END AS reason
   FROM candidates
 ), facts AS (
-  SELECT * FROM judged WHERE reason IS NULL
+  SELECT * FROM classified WHERE reason IS NULL
 ), totals AS (
   SELECT (SELECT count(*) FROM clean_orders) AS clean_count, (SELECT count(*) FROM facts) AS fact_count,
          (SELECT CAST(coalesce(sum(final_amount), 0) AS DECIMAL(15,2)) FROM clean_orders) AS clean_revenue,
