@@ -1,11 +1,9 @@
 """Matching customer records across CRM and ERP, and the golden customer per party.
 
 Records link when they share a valid normalized email or a ten-digit phone.
-Parties are the connected components of those links, found by iterative
-minimum-label propagation over (record, key) edges: each round takes the
-smallest label per key, then per record, until no label changes. Every round
-is two aggregations (combined map-side, so a key shared by very many records
-costs one row per task) and a checkpoint that cuts the lineage.
+Parties are the connected components of those links. Each record is linked to
+the least record of each of its keys, so a key shared by very many records
+gives one link per record and never a pair of records.
 """
 
 from __future__ import annotations
@@ -13,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.context import checkpoint_dir
 from ledgerline.functions import rules as R
+from ledgerline.operators.components import connected_components
 from ledgerline.sources.extracts import current_rows
 
-MAX_ROUNDS = 100
-
 
 def customer_records(crm: DataFrame, erp: DataFrame) -> DataFrame:
     """Current CRM and ERP records in one shape: record_id, source_id, name, email, phone, system."""
@@ -40,26 +36,16 @@ def link_keys(records: DataFrame) -> DataFrame:
     return by_email.unionByName(by_phone).distinct()
 
 
-def connected_components(edges: DataFrame, node: str = "record_id", key: str = "key", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node``, ``component`` = the least node id reachable through shared keys (nodes with edges only)."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.select(node, key).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("component", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, node).groupBy(key).agg(F.min("component").alias("_kl"))
-        new = edges.join(key_label, key).groupBy(node).agg(F.min("_kl").alias("component")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("component", "_old"), node).where(F.col("component") < F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def parties(edges: DataFrame) -> DataFrame:
+    """``record_id``, ``component`` = the least record id reachable through shared keys (records with keys only)."""
+    first = edges.groupBy("key").agg(F.min("record_id").alias("_first"))
+    return connected_components(edges.join(first, "key"), "record_id", "_first").withColumnRenamed("node", "record_id")
 
 
 def customer_match_crm_erp(crm: DataFrame, erp: DataFrame) -> DataFrame:
     """Records in groups of two or more, with the group's least record id, size and whether both systems appear."""
     records = customer_records(crm, erp)
-    comp = connected_components(link_keys(records))
+    comp = parties(link_keys(records))
     sized = comp.join(records.select("record_id", "system"), "record_id").groupBy("component").agg(
         F.count(F.lit(1)).alias("group_size"),
         F.count_distinct("system").alias("_systems"),
@@ -72,7 +58,7 @@ def customer_match_crm_erp(crm: DataFrame, erp: DataFrame) -> DataFrame:
 def unified_customer_master(crm: DataFrame, erp: DataFrame, headers: DataFrame) -> DataFrame:
     """One golden row per party: matched group or lone record, with surviving name and email and its orders."""
     records = customer_records(crm, erp)
-    comp = connected_components(link_keys(records))
+    comp = parties(link_keys(records))
     members = records.join(comp, "record_id", "left").withColumn("party_id", F.coalesce("component", "record_id"))
     name = F.trim(F.col("name"))
     email = F.lower(F.trim(F.col("email")))

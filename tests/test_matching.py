@@ -29,7 +29,7 @@ def test_components_match_union_find(spark):
     edges = [(n, f"K{rnd.randint(0, 60)}") for n in nodes for _ in range(rnd.randint(0, 2))]
     edges += [(f"R{i:03d}", "CHAIN") for i in (5, 77)]
     df = spark.createDataFrame(edges, "record_id string, key string")
-    got = {r["record_id"]: r["component"] for r in M.connected_components(df).collect()}
+    got = {r["record_id"]: r["component"] for r in M.parties(df).collect()}
     linked = {n for n, _ in edges}
     by_key = {}
     for n, k in edges:
