@@ -13,7 +13,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_USER = "ETL_USER"
 
@@ -102,3 +102,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     if fs.getFileStatus(p).isFile():
         return True
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+
+
+def settle(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` as a table under the checkpoint folder and read it back.
+
+    This cuts the lineage where executors can be lost, gives the planner true
+    sizes, and carries no constraints along, which pile up over many rounds.
+    """
+    path = work_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.context import checkpoint_dir
+from ledgerline.context import settle
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -21,17 +21,16 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Links may repeat, point either way or join a node to itself; links with a NULL end are ignored.
     """
-    checkpoint_dir(links.sparkSession)
-    links = links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
-        F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct().checkpoint()
+    links = settle(links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
+        F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct())
     nodes = links.select(F.explode(F.array("hi", "lo")).alias("node")).distinct()
     links = links.where("hi <> lo")
     rounds = []
     while not links.isEmpty():
-        roots = _follow(links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("root")).checkpoint())
+        roots = _follow(settle(links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("root"))))
         rounds.append(roots)
-        links = _relabel(_relabel(links, "hi", roots), "lo", roots).where("hi <> lo").select(
-            F.greatest("hi", "lo").alias("hi"), F.least("hi", "lo").alias("lo")).distinct().checkpoint()
+        links = settle(_relabel(_relabel(links, "hi", roots), "lo", roots).where("hi <> lo").select(
+            F.greatest("hi", "lo").alias("hi"), F.least("hi", "lo").alias("lo")).distinct())
     return reduce(lambda labels, roots: _relabel(labels, "component", roots), rounds, nodes.withColumn("component", F.col("node")))
 
 
@@ -39,8 +38,8 @@ def _follow(roots: DataFrame) -> DataFrame:
     """Replace each pointer by its target's pointer until all of them end at a root."""
     while True:
         further = roots.select(F.col("node").alias("root"), F.col("root").alias("_next"))
-        stepped = roots.join(further, "root", "left").select(
-            "node", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved")).checkpoint()
+        stepped = settle(roots.join(further, "root", "left").select(
+            "node", F.coalesce("_next", "root").alias("root"), F.col("_next").isNotNull().alias("_moved")))
         roots = stepped.drop("_moved")
         if stepped.where("_moved").isEmpty():
             return roots
