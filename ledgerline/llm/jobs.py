@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.context import work_root
 from ledgerline.llm.extraction import extract_main_text
 from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.pieces import encode_and_decode
+from ledgerline.llm.quality import Rules, learn_rules, with_quality
+from ledgerline.llm.repeated_lines import remove_repeated_lines
+from ledgerline.llm.repeats import remove_repeats
 from ledgerline.llm.simhash import near_duplicate_groups
 from ledgerline.llm.similar_vectors import similar_vectors
 from ledgerline.llm.top_products import top_products
@@ -46,6 +49,20 @@ def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return similar_vectors(table(spark, source_dir, "embeddings"))
 
 
+def unrepeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier place has already, and how many went."""
+    return remove_repeated_lines(table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur anywhere else, as counts and a digest."""
+    cut = remove_repeats(table(spark, source_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select(
+        "doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document in the vocabulary's pieces and back, as counts and digests."""
     pieces = table(spark, source_dir, "documents").select("doc_id", encode_and_decode(F.col("text"), piece_model()).alias("p")).select("doc_id", "p.*")
@@ -69,3 +86,23 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each document contributes to a mix of the sources by weight."""
     mix = mix_sources(table(spark, source_dir, "documents").select("doc_id", "source", "text"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+GOOD = 0.3  # from this score on, a document counts as good
+
+
+def held_out() -> Column:
+    """A fifth of the documents, by their id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def quality_rules(spark: SparkSession, source_dir: str) -> Rules:
+    """Rules learnt from the quality labels of the documents that aren't held out."""
+    labels = table(spark, source_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    return learn_rules(table(spark, source_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality score of every document, and which ones were held out from learning."""
+    scored = with_quality(table(spark, source_dir, "documents").select("doc_id", "text"), quality_rules(spark, source_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PART_ROWS = 4096
@@ -38,15 +38,19 @@ def link_within_groups(rows: DataFrame, group: list[str], value: str, close: Cal
     ``value`` is a long. A portion with many linked pairs gives one link per value at most, not one per pair.
     """
     portions = in_portions(rows.select(*group, value), group, value, part_rows)
-    key = F.xxhash64(*group, "portion")
-    together = portions.select(key.alias("key"), F.col(value).alias("value"))
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return together.repartition(n, "key").sortWithinPartitions("key", "value").mapInArrow(_linker(close), "a long, b long")
+    return by_portion(portions, group, F.col(value).alias("value")).mapInArrow(_linker(close), "a long, b long")
+
+
+def by_portion(portions: DataFrame, group: list[str], *columns: Column) -> DataFrame:
+    """``key``, a hash of group and portion, and ``columns``; rows of a portion lie in one partition, sorted by key."""
+    n = int(portions.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return portions.select(F.xxhash64(*group, "portion").alias("key"), *columns).repartition(n, "key").sortWithinPartitions("key")
 
 
 def _linker(close):
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, values in whole_runs(batches):
+        for rows in whole_runs(batches):
+            keys, values = rows["key"].to_numpy(), rows["value"].to_numpy()
             left, right, waiting = [], [], 0
             for step in range(1, len(keys)):
                 together = np.flatnonzero(keys[step:] == keys[:-step])
@@ -66,18 +70,17 @@ def _linker(close):
     return links
 
 
-def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys and values of sorted rows in chunks that never cut a run of equal keys."""
-    keys, values = np.empty(0, np.int64), np.empty(0, np.int64)
+def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` in tables that never cut a run of equal keys."""
+    waiting: list[pa.Table] = []
     for batch in batches:
-        keys = np.concatenate([keys, batch.column(0).to_numpy(zero_copy_only=False)])
-        values = np.concatenate([values, batch.column(1).to_numpy(zero_copy_only=False)])
+        rows = pa.concat_tables([*waiting, pa.Table.from_batches([batch])])
+        keys = rows["key"].to_numpy()
         last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
         if last:
-            yield keys[:last], values[:last]
-            keys, values = keys[last:], values[last:]
-    if len(keys):
-        yield keys, values
+            yield rows.slice(0, last)
+        waiting = [rows.slice(last)]
+    yield from waiting
 
 
 def forest(n: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
