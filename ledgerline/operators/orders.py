@@ -162,22 +162,18 @@ def daily_sales_anomalies(headers: DataFrame, lines: DataFrame, lookback: int =
                       F.when(F.abs(z) > z_limit, "Y").otherwise("N").alias("is_anomaly"))
 
 
-def approx_distinct_customers_daily(headers: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct ordering customers per day by HyperLogLog++; small days are counted exactly.
+def approx_distinct_customers_daily(headers: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Distinct ordering customers per day from one sketch a day; orders_seen is exact.
 
-    Days whose estimate is under ``exact_below`` are recounted exactly from
-    their own rows only; orders_seen is always exact.
+    A theta sketch is exact up to ``2 ** log2_entries`` customers and within about 1% beyond.
     """
     rows = headers.where(F.col("order_date").isNotNull()).select(
         F.to_date("order_date").alias("day"), F.trim("cust_id").alias("cust"), "order_id")
-    est = rows.groupBy("day").agg(
-        F.approx_count_distinct("cust", rsd).alias("_estimate"), F.count_distinct("order_id").alias("orders_seen"))
-    small = est.where(F.col("_estimate") < exact_below).select("day")
-    exact = rows.join(small, "day", "left_semi").where(F.col("cust").isNotNull()).groupBy("day").agg(
-        F.count_distinct("cust").alias("_exact"))
-    out = est.join(exact, "day", "left")
-    return out.select("day", F.when(F.col("_estimate") < exact_below, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_estimate"))
-                      .cast("long").alias("distinct_customers"), F.col("orders_seen").cast("long").alias("orders_seen"))
+    customers = rows.where(F.col("cust").isNotNull()).groupBy("day").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("cust", log2_entries)).alias("distinct_customers"))
+    orders = rows.groupBy("day").agg(F.count_distinct("order_id").alias("orders_seen"))
+    return orders.join(customers, "day", "left").select(
+        "day", F.coalesce("distinct_customers", F.lit(0)).cast("long").alias("distinct_customers"), F.col("orders_seen").cast("long").alias("orders_seen"))
 
 
 def approx_order_value_quantiles(headers: DataFrame, lines: DataFrame, accuracy: int = 10000) -> DataFrame:

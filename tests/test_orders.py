@@ -105,6 +105,15 @@ def test_approx_distinct_customers(ex):
             assert abs(got[day] - n) <= 0.05 * n
 
 
+def test_distinct_customers_of_small_and_large_days(spark):
+    days = {"2025-03-01": 99, "2025-03-02": 3000, "2025-03-03": 60000}
+    headers = [spark.range(n).selectExpr(f"timestamp'{day}' as order_date", "concat('C', id) as cust_id", "id as order_id") for day, n in days.items()]
+    got = {str(r["day"]): r for r in O.approx_distinct_customers_daily(headers[0].union(headers[1]).union(headers[2]).union(headers[0])).collect()}
+    assert got["2025-03-01"]["distinct_customers"] == 99 and got["2025-03-02"]["distinct_customers"] == 3000
+    assert abs(got["2025-03-03"]["distinct_customers"] - 60000) <= 3000
+    assert {day: r["orders_seen"] for day, r in got.items()} == days
+
+
 def test_anomaly_baseline(ex, brute):
     rows = O.daily_sales_anomalies(ex.order_headers, ex.order_lines).orderBy("day").collect()
     daily = {r["day"]: r for r in O.daily_revenue(ex.order_headers, ex.order_lines).collect()}
