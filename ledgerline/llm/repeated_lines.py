@@ -92,16 +92,18 @@ def one_edit(a: list[bytes], b: list[bytes]) -> bool:
     return a[same + 1:] == b[same + 1:] or a[same:] == b[same + 1:] or a[same + 1:] == b[same:]
 
 
-def near_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def near_lines(places: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
     """``line``: those within one edit of a line that occurs earlier. ``lines`` has each distinct line with its ``first`` place."""
-    halves = lines.select("line", "first", F.explode(F.array(*HALVES)).alias("half")).where("half is not null")
+    halves = places.select("line", F.explode(F.array(*HALVES)).alias("half")).where("half is not null")
     shared = halves.groupBy("half").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most").select("half")
-    wanted = halves.join(shared, "half", "left_semi").select("line", "first").distinct().groupBy("first.row").agg(
+    sharing = halves.join(shared, "half", "left_semi").select("line").distinct()
+    wanted = lines.join(sharing, "line").groupBy("first.row").agg(
         F.collect_list(F.struct("line", "first.number")).alias("wanted"))
     found = texts.join(wanted, "row").select(F.explode(chosen_lines(F.col("text"), F.col("wanted"))).alias("l")).select("l.*").dropDuplicates(["line"])
-    candidates = settle(found.join(lines.select("line", "first"), "line"))
+    candidates = settle(found.join(lines, "line"))
 
-    without = candidates.select("line", "first", F.posexplode(neighbourhood(F.col("words"))).alias("place", "key"), F.size(F.split("words", r"\s+")).alias("n"))
+    keys = candidates.select("line", "first", neighbourhood(F.col("words")).alias("keys"))
+    without = keys.select("line", "first", F.size("keys").alias("n"), F.posexplode("keys").alias("place", "key"))
     earliest = without.groupBy("key", "place", "n").agg(F.min(F.struct("first", "line")).alias("early"), F.count(F.lit(1)).alias("many")).where("many > 1")
     replaced = without.join(earliest, ["key", "place", "n"]).where(F.col("early.first") < F.col("first")).select("line", F.col("early.line").alias("earlier"))
     whole = candidates.select(F.col("line").alias("key"), F.col("first").alias("own"))
@@ -126,9 +128,9 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     texts = keyed.select(F.col("_row").alias("row"), F.col(text).alias("text"))
     ids = keyed.select(F.col("_row").alias("row"), F.struct(F.col(doc_id).isNull().alias("absent"), F.col(doc_id).alias("id")).alias("id"))
     places = settle(lines_of(texts, least_words).join(ids.dropDuplicates(["row"]), "row").withColumn("place", F.struct("id", "row", "number")))
-    lines = settle(places.groupBy("line").agg(F.min("place").alias("first"), *[F.first(h).alias(h) for h in HALVES]))
-    gone = near_lines(lines, texts).withColumn("_near", F.lit(True))
-    fate = lines.select("line", "first").join(gone, "line", "left")
+    lines = settle(places.groupBy("line").agg(F.min("place").alias("first")))
+    gone = near_lines(places, lines, texts).withColumn("_near", F.lit(True))
+    fate = lines.join(gone, "line", "left")
     removed = places.join(fate, "line").where(F.col("_near") | (F.col("place") != F.col("first"))).select(F.col("row").alias("_row"), "number").distinct()
     numbers = removed.groupBy("_row").agg(F.collect_list("number").alias("_numbers"))
     kept = keyed.join(numbers, "_row", "left")
