@@ -116,7 +116,7 @@ def learn_rules(labelled: DataFrame, text: str = "text", label: str = "label", k
 
 def with_quality(docs: DataFrame, rules: Rules, text: str = "text", column: str = "score") -> DataFrame:
     """``docs`` with the probability that a whole text is of label 1; a NULL text is scored like an empty one."""
-    own = docs.drop(column)
     stats = statistics(F.col(text))
-    counted = own.withColumn("_stats", F.struct(*[c.cast("double").alias(n) for n, c in stats.items()]))
-    return counted.withColumn(column, rules.score({n: F.col(f"_stats.{n}") for n in stats})).drop("_stats")
+    counted = F.array(F.struct(*[c.cast("double").alias(n) for n, c in stats.items()]))
+    # as the variable of a function, the statistics are counted once, however often the rules ask for them and wherever a filter moves
+    return docs.withColumn(column, F.transform(counted, lambda s: rules.score({n: s[n] for n in stats}))[0])
