@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -17,7 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how the vocabulary writes a space
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+SHORT = 40  # symbols
+NEVER = float("inf")
 
 
 class Encoder(dict):
@@ -30,7 +33,7 @@ class Encoder(dict):
         self.library = sp = SentencePieceProcessor(model_proto=model)
         ids = range(sp.get_piece_size())
         self.pieces = {sp.id_to_piece(i): i for i in ids if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))}
-        self.scores = [sp.get_score(i) for i in ids]
+        self.ranks = {piece: -sp.get_score(i) for piece, i in self.pieces.items()}  # least is best
         self.bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.fresh: list[str] = []
         if not sp.normalize("a").startswith(SPACE) or any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces):
@@ -43,35 +46,51 @@ class Encoder(dict):
         return ids
 
     def merge(self, word: str) -> tuple[int, ...]:
-        symbols: list[str | None] = list(word)
-        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def consider(left: int, right: int) -> None:
-            if left >= 0 and right < len(symbols) and (i := self.pieces.get(pair := symbols[left] + symbols[right])) is not None:
-                heapq.heappush(agenda, (-self.scores[i], left, right, pair))
-
-        for left in range(len(symbols) - 1):
-            consider(left, left + 1)
+        symbols = self.merge_short(word) if len(word) <= SHORT else self.merge_long(word)
+        try:
+            return tuple(map(self.pieces.__getitem__, symbols))
+        except KeyError:  # characters without a piece are written as bytes
+            known = self.pieces.get
+            return tuple(chain.from_iterable((i,) if (i := known(s)) is not None else [self.bytes[b] for b in s.encode()] for s in symbols))
+
+    def merge_short(self, word: str) -> list[str]:
+        """The agenda is a plain list with a rank for each pair: for few symbols, a scan is faster than a heap."""
+        symbols, rank = list(word), self.ranks.get
+        agenda = [rank(pair, NEVER) for pair in map(str.__add__, symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) != NEVER:
+            at = agenda.index(best)
+            del agenda[at]
+            symbols[at] = merged = symbols[at] + symbols.pop(at + 1)
+            if at < len(agenda):
+                agenda[at] = rank(merged + symbols[at + 1], NEVER)
+            if at:
+                agenda[at - 1] = rank(symbols[at - 1] + merged, NEVER)
+        return symbols
+
+    def merge_long(self, word: str) -> list[str]:
+        symbols, after, before, rank = list(word), list(range(1, len(word) + 1)), list(range(-1, len(word))), self.ranks.get
+        agenda = [(r, left) for left, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if (r := rank(pair)) is not None]
+        heapq.heapify(agenda)
         while agenda:
-            _, left, right, pair = heapq.heappop(agenda)
-            if symbols[left] is None or symbols[right] is None or symbols[left] + symbols[right] != pair:
+            best, left = heapq.heappop(agenda)
+            right = after[left]
+            if right == len(word) or not symbols[left] or rank(pair := symbols[left] + symbols[right]) != best:
                 continue  # one of the two has been merged with another neighbour since
-            symbols[left], symbols[right] = pair, None
-            after[left] = following = after[right]
-            if following < len(symbols):
-                before[following] = left
-            consider(before[left], left)
-            consider(left, following)
-        known = self.pieces.get
-        return tuple(chain.from_iterable((i,) if (i := known(s)) is not None else [self.bytes[b] for b in s.encode()] for s in symbols if s))
+            symbols[left], symbols[right] = pair, ""
+            after[left] = right = after[right]
+            before[right] = left
+            if right < len(word) and (r := rank(pair + symbols[right])) is not None:
+                heapq.heappush(agenda, (r, left))
+            if left and (r := rank(symbols[before[left]] + pair)) is not None:
+                heapq.heappush(agenda, (r, before[left]))
+        return [s for s in symbols if s]
 
     def encode(self, text: str) -> list[int]:
         words = re.findall(f"{SPACE}+[^{SPACE}]*", self.library.normalize(text))
         return [*chain.from_iterable(map(self.__getitem__, words)), self.library.eos_id()]
 
     def confirm(self) -> None:
-        """Compare the fresh words with the library's own encoding; forget all words when there are very many."""
+        """Compare the fresh words with the library's own encoding; forget the latest words when there are very many."""
         if self.fresh:
             theirs = self.library.encode([w[1:].replace(SPACE, " ") for w in self.fresh], num_threads=1)
             for word, ids in zip(self.fresh, theirs):
@@ -79,7 +98,14 @@ class Encoder(dict):
                     raise ValueError(f"{word!r} is {self[word]} here and {ids} in the sentencepiece library")
             self.fresh.clear()
         if len(self) > CACHED_WORDS:
-            self.clear()
+            for word in list(self)[CACHED_WORDS // 2:]:
+                del self[word]
+
+
+@lru_cache(maxsize=1)
+def encoder_for(model: bytes) -> Encoder:
+    """The encoder of this worker process, with the words that earlier tasks have met."""
+    return Encoder(model)
 
 
 def encode_and_decode(text: Column, model_file: str) -> Column:
@@ -93,7 +119,7 @@ def encode_and_decode(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
+        encoder = encoder_for(model)
         for texts in batches:
             ids, decoded = [], []
             for text in texts:

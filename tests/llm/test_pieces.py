@@ -32,7 +32,7 @@ def test_ids_and_texts_equal_the_library(spark):
 
 def test_a_difference_from_the_library_is_an_error():
     encoder = Encoder(open(MODEL, "rb").read())
-    encoder.scores = [-s for s in encoder.scores]
+    encoder.ranks = {piece: -rank for piece, rank in encoder.ranks.items()}
     encoder.encode("something that merges in another order")
     with pytest.raises(ValueError, match="in the sentencepiece library"):
         encoder.confirm()
