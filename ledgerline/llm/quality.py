@@ -23,27 +23,34 @@ PENALTY = 0.0003
 SEED = 23
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """What the rules may ask about a text; 0 for a text that is NULL, empty or has nothing to count."""
+def counts(text: Column) -> dict[str, Column]:
+    """What is counted in a text, each with one pass over it; 0 for a text that is NULL or empty."""
     text = F.coalesce(text, F.lit(""))
-    length = F.greatest(F.char_length(text), F.lit(1))
-    words = F.greatest(F.regexp_count(text, F.lit(r"\S+")), F.lit(1))
-
-    def share(pattern: str, of: Column) -> Column:
-        return F.regexp_count(text, F.lit(pattern)) / of
-
-    return {
-        "log_length": F.log1p(F.char_length(text).cast("double")),
-        "word_length": F.char_length(text) / words,
-        "upper": share(r"\p{Lu}", length),
-        "digits": share(r"\p{Nd}", length),
-        "signs": share(r"[^\p{L}\p{M}\p{Nd}\s]", length),
-        "doubled_signs": share(r"([^\p{L}\p{M}\p{Nd}\s])\1", words),
-        "lone_signs": share(r"(?<!\S)[^\p{L}\p{M}\p{Nd}\s]+(?!\S)", words),
-        "repeated_words": share(r"(?<!\S)(\S++)(?=\s+\1(?!\S))", words),
-        "stops": share(r"[.?!:](?!\S)", words),
-        "lines": share(r"\n", words),
+    patterns = {
+        "words": r"\S+",
+        "upper": r"\p{Lu}",
+        "digits": r"\p{Nd}",
+        "signs": r"[^\p{L}\p{M}\p{Nd}\s]",
+        "doubled_signs": r"([^\p{L}\p{M}\p{Nd}\s])\1",
+        "lone_signs": r"(?<!\S)[^\p{L}\p{M}\p{Nd}\s]+(?!\S)",
+        "repeated_words": r"(?<!\S)(\S++)(?=\s+\1(?!\S))",
+        "stops": r"[.?!:](?!\S)",
+        "lines": r"\n",
     }
+    return {"length": F.char_length(text)} | {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in patterns.items()}
+
+
+def ratios(counted: dict[str, Column]) -> dict[str, Column]:
+    """What the rules may ask about a text, from its counts."""
+    length, words = (F.greatest(counted[n], F.lit(1)) for n in ("length", "words"))
+    by_length = {name: counted[name] / length for name in ("upper", "digits", "signs")}
+    by_words = {name: counted[name] / words for name in ("doubled_signs", "lone_signs", "repeated_words", "stops", "lines")}
+    return {"log_length": F.log1p(counted["length"].cast("double")), "word_length": counted["length"] / words} | by_length | by_words
+
+
+def statistics(text: Column) -> dict[str, Column]:
+    """What the rules may ask about a text; 0 for a text that is NULL, empty or has nothing to count."""
+    return ratios(counts(text))
 
 
 @dataclass(frozen=True)
@@ -116,7 +123,7 @@ def learn_rules(labelled: DataFrame, text: str = "text", label: str = "label", k
 
 def with_quality(docs: DataFrame, rules: Rules, text: str = "text", column: str = "score") -> DataFrame:
     """``docs`` with the probability that a whole text is of label 1; a NULL text is scored like an empty one."""
-    stats = statistics(F.col(text))
-    counted = F.array(F.struct(*[c.cast("double").alias(n) for n, c in stats.items()]))
-    # as the variable of a function, the statistics are counted once, however often the rules ask for them and wherever a filter moves
-    return docs.withColumn(column, F.transform(counted, lambda s: rules.score({n: s[n] for n in stats}))[0])
+    counted = counts(F.col(text))
+    # As the variable of a function, the counts are taken once, however often the rules ask for them and wherever a filter moves.
+    once = F.array(F.struct(*[c.alias(name) for name, c in counted.items()]))
+    return docs.withColumn(column, F.transform(once, lambda s: rules.score(ratios({name: s[name] for name in counted})))[0])
