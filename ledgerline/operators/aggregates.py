@@ -58,14 +58,6 @@ def merge_daily_sales(existing: DataFrame | None, daily: DataFrame) -> DataFrame
     return existing.join(daily.select("agg_date"), "agg_date", "left_anti").unionByName(daily)
 
 
-def refresh_daily_sales(existing: DataFrame | None, daily: DataFrame, touched_days: DataFrame) -> DataFrame:
-    """Rewrite the touched days only: their new totals replace the old, and touched days left empty disappear."""
-    if existing is None:
-        return daily.join(touched_days, "agg_date", "left_semi")
-    kept = existing.join(touched_days, "agg_date", "left_anti")
-    return kept.unionByName(daily.join(touched_days, "agg_date", "left_semi"))
-
-
 def agg_customer_metrics(facts: DataFrame) -> DataFrame:
     """Daily and month-to-date revenue and order count per customer.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import rules as R
-from ledgerline.operators.keys import number_rows
+from ledgerline.operators.keys import key_or_spread, number_rows
 from ledgerline.sources import schemas
 from ledgerline.sources.conform import conform_to_schema
 from ledgerline.sources.extracts import latest_per_key
@@ -167,18 +167,20 @@ def build_clean_orders(
     clean_customers: DataFrame,
     prior_orders: DataFrame | None = None,
     match_status: bool = False,
+    last_key: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """The batch's clean orders and the rows quarantined for amount overflow.
 
     Customers resolve by exact source id. ``is_duplicate`` is 'Y' when a stored
     order from an earlier batch has the same source customer, order id, final
-    amount and date (and, with ``match_status``, status).
+    amount and date (and, with ``match_status``, status). Keys continue after
+    ``last_key``, the greatest one in use.
     """
     amounts = clean_order_amounts(int_orders)
     quarantined = amounts.where(~F.col("_fits")).drop("_total", "_discount", "_final", "_fits")
     good = amounts.where(F.col("_fits"))
-    cust = clean_customers.select(F.col("source_customer_id").alias("customer_id"), "clean_customer_id")
-    resolved = good.join(cust, "customer_id", "left")
+    cust = clean_customers.select(F.col("source_customer_id").alias("_customer"), "clean_customer_id")
+    resolved = good.withColumn("_customer", key_or_spread(F.col("customer_id"), F.col("order_id"))).join(cust, "_customer", "left")
     out = resolved.select(
         F.col("order_id").alias("source_order_id"),
         "clean_customer_id", "product_id", "order_date",
@@ -198,7 +200,7 @@ def build_clean_orders(
         F.col("customer_id").alias("source_customer_id"),
     )
     out = flag_duplicates(out, prior_orders, clean_customers, match_status)
-    keyed = number_rows(out, ["source_order_id"], "clean_order_id")
+    keyed = number_rows(out, ["source_order_id"], "clean_order_id", start=last_key)
     return conform_to_schema(keyed, schemas.CLEAN_ORDERS), quarantined
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import rules as R
-from ledgerline.operators.keys import number_rows
+from ledgerline.operators.keys import key_or_spread, number_rows
 from ledgerline.sources import schemas
 from ledgerline.sources.conform import conform_to_schema
 
@@ -20,27 +20,25 @@ def eligible_orders(clean_orders: DataFrame) -> DataFrame:
 
 def fact_candidates(
     clean_orders: DataFrame,
-    clean_customers: DataFrame,
     dim_customer: DataFrame,
     dim_product: DataFrame,
     dim_date: DataFrame,
 ) -> DataFrame:
     """Every eligible order with its dimension keys, measures and the first reason it cannot load (or NULL).
 
-    The customer mapping (clean key to current dimension key) is resolved on
-    the customer side first, so the large order side joins each dimension
-    once; the calendar is bounded by its year range and is broadcast.
+    Clean orders carry their customer's source id, so the order side joins
+    each dimension once; the calendar is bounded by its year range and is
+    broadcast.
     """
-    cust_map = clean_customers.select("clean_customer_id", F.col("source_customer_id").alias("customer_id")).join(
-        dim_customer.where(F.col("is_current") == "Y").select("customer_id", "customer_sk"), "customer_id"
-    ).select("clean_customer_id", "customer_sk")
+    cust_map = dim_customer.where(F.col("is_current") == "Y").select(F.col("customer_id").alias("_customer"), "customer_sk")
     prod_map = dim_product.where(F.col("is_current") == "Y").select(
         "product_id", "product_sk", F.col("unit_cost").alias("_dim_cost")
     )
     cal = dim_date.select(F.col("date_value").alias("order_date"), F.col("date_id").alias("date_sk"))
-    orders = eligible_orders(clean_orders)
+    known = F.when(F.col("clean_customer_id").isNotNull(), F.col("source_customer_id"))
+    orders = eligible_orders(clean_orders).withColumn("_customer", key_or_spread(known, F.col("source_order_id")))
     j = (
-        orders.join(cust_map, "clean_customer_id", "left")
+        orders.join(cust_map, "_customer", "left")
         .join(prod_map, "product_id", "left")
         .join(F.broadcast(cal), "order_date", "left")
     )
@@ -72,10 +70,10 @@ def fact_candidates(
     )
 
 
-def build_fact_sales(candidates: DataFrame) -> DataFrame:
-    """Facts: the candidates that load, with a distinct sales id."""
+def build_fact_sales(candidates: DataFrame, last_key: int = 0) -> DataFrame:
+    """Facts: the candidates that load, with distinct sales ids after ``last_key``, the greatest one in use."""
     ok = candidates.where(F.col("reason").isNull())
-    return conform_to_schema(number_rows(ok, ["order_id"], "sales_id"), schemas.FACT_SALES)
+    return conform_to_schema(number_rows(ok, ["order_id"], "sales_id", start=last_key), schemas.FACT_SALES)
 
 
 def fact_rejects(candidates: DataFrame) -> DataFrame:
@@ -85,24 +83,6 @@ def fact_rejects(candidates: DataFrame) -> DataFrame:
     )
 
 
-def replace_facts(existing: DataFrame | None, new_facts: DataFrame, loaded_orders: DataFrame, mark_new: bool = False) -> DataFrame:
-    """The fact table after a batch: facts of every loaded order are replaced by the batch's facts.
-
-    ``loaded_orders`` holds the ``order_id`` of every order the batch loaded,
-    eligible or not, so an order that is no longer eligible loses its fact.
-    Kept facts keep their sales id; new ones continue after the maximum.
-    With ``mark_new`` a boolean ``_new`` column tells the batch's facts apart.
-    """
-    if existing is None:
-        return new_facts.withColumn("_new", F.lit(True)) if mark_new else new_facts
-    kept = existing.join(loaded_orders.select("order_id").distinct(), "order_id", "left_anti")
-    top = existing.agg(F.coalesce(F.max("sales_id"), F.lit(0))).first()[0]
-    renumbered = conform_to_schema(number_rows(new_facts.drop("sales_id"), ["order_id"], "sales_id", start=int(top)), schemas.FACT_SALES)
-    if mark_new:
-        return kept.withColumn("_new", F.lit(False)).unionByName(renumbered.withColumn("_new", F.lit(True)))
-    return kept.unionByName(renumbered)
-
-
 def _count_if(cond) -> F.Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 

@@ -25,6 +25,11 @@ def _partitions(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def key_or_spread(key: Column, row_id: Column) -> Column:
+    """``key`` for a left join; rows without one get a value of their own that matches nothing, so they don't meet in one task."""
+    return F.coalesce(key, F.concat(F.lit("\u0000"), row_id))
+
+
 def number_rows(df: DataFrame, order: list[str | Column], key: str, start: int = 0, buckets: int | None = None,
                 dedupe: bool = False) -> DataFrame:
     """Add ``key``: distinct bigints greater than ``start``; ``order`` must identify a row uniquely.

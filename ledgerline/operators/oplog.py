@@ -175,10 +175,3 @@ def latest_quality_status(checks: DataFrame) -> DataFrame:
         F.col("_latest.pass_percentage").alias("latest_pass_percentage"),
         "consecutive_failures", F.col("checks").cast("long").alias("checks"),
     )
-
-
-def audit_row(table_name: str, action: str, procedure: str, rows, start: datetime, end: datetime,
-              batch_id: int, status: str = "SUCCESS", user: str = "ETL_USER") -> tuple:
-    """One audit-log record of a table load."""
-    secs = (end - start).total_seconds()
-    return (procedure, action, table_name, None if rows is None else int(rows), start, end, round(secs, 3), status, user, int(batch_id))

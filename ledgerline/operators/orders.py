@@ -244,25 +244,30 @@ def payment_mix_monthly(headers: DataFrame) -> DataFrame:
     return per.select("month", "method", F.col("orders").cast("long").alias("orders"), (F.col("orders") / month_total).cast("double").alias("share"))
 
 
-def forecast_daily_revenue(history: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
-    """Forecast daily revenue ``horizon`` days past the history by a robust weekly profile.
+SEASON = 28  # days over which a level is taken: whole weeks, so that weekdays weigh the same
 
-    Each weekday's forecast is the median revenue of that weekday over the
-    last ``weeks`` weeks, with the 10th and 90th percentiles as the band; the
-    median keeps the occasional huge keying-error order from driving the plan.
-    ``history`` holds ``day`` and ``revenue`` for every day.
+
+def forecast_daily_revenue(history: DataFrame, horizon: int = 28) -> DataFrame:
+    """Forecast daily revenue ``horizon`` days past the history from its level, trend and weekly season.
+
+    The level of each four weeks is their median day, the trend a line through
+    all levels, and the season each weekday's revenue as a share of its level:
+    the median for the forecast, the 10th and 90th percentiles for the band.
+    Medians keep the occasional huge keying-error order from driving the plan.
+    ``history`` holds ``day`` and ``revenue`` for every day; it has one row per
+    day, however many orders there are.
     """
-    last = history.agg(F.max("day")).first()[0]
-    recent = history.where(F.col("day") > F.date_sub(F.lit(last), 7 * weeks))
-    profile = recent.groupBy(F.dayofweek("day").alias("dow")).agg(
-        F.percentile_approx("revenue", [0.1, 0.5, 0.9], 10000).alias("_q"))
-    future = history.sparkSession.range(1, horizon + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("day"))
-    # the profile has at most seven rows
-    fc = future.withColumn("dow", F.dayofweek("day")).join(F.broadcast(profile), "dow", "left")
-    zero = F.lit(0).cast("decimal(22,2)")
-    return fc.select(
-        "day",
-        F.coalesce(F.col("_q")[1], zero).cast("decimal(22,2)").alias("forecast_revenue"),
-        F.coalesce(F.col("_q")[0], zero).cast("decimal(22,2)").alias("lower_bound"),
-        F.coalesce(F.col("_q")[2], zero).cast("decimal(22,2)").alias("upper_bound"),
-    )
+    last = F.lit(history.agg(F.max("day")).first()[0]).cast("date")
+    days = history.select("day", F.col("revenue").cast("double").alias("revenue"), F.floor(F.datediff(last, "day") / SEASON).alias("_block"))
+    levels = days.groupBy("_block").agg(F.median("revenue").alias("_level"))
+    middle = -(F.col("_block") * SEASON + (SEASON - 1) / 2)  # in days after the last one
+    line = levels.agg(F.coalesce(F.regr_slope("_level", middle), F.lit(0.0)).alias("_slope"),
+                      F.coalesce(F.regr_intercept("_level", middle), F.avg("_level")).alias("_now"))
+    share = F.try_divide("revenue", "_level")
+    season = days.join(levels, "_block").groupBy(F.dayofweek("day").alias("_weekday")).agg(F.percentile(share, F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9))).alias("_q"))
+    future = history.sparkSession.range(1, horizon + 1).select("id", F.date_add(last, F.col("id").cast("int")).alias("day"))
+    # one line, and at most seven weekdays
+    fc = future.withColumn("_weekday", F.dayofweek("day")).join(F.broadcast(season), "_weekday", "left").join(F.broadcast(line))
+    level = F.greatest(F.col("_now") + F.col("_slope") * F.col("id"), F.lit(0.0))
+    return fc.select("day", *[F.coalesce(level * F.col("_q")[i], F.lit(0.0)).cast("decimal(22,2)").alias(name)
+                              for i, name in ((1, "forecast_revenue"), (0, "lower_bound"), (2, "upper_bound"))])

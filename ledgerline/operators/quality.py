@@ -163,13 +163,3 @@ def reconcile_clean_reporting(clean_orders: DataFrame, facts: DataFrame, max_rev
         "excluded_revenue",
         F.when(alert, "Y").otherwise("N").alias("alert"),
     )
-
-
-def quality_metric_rows(results: DataFrame, check_date, notes: str | None = None) -> DataFrame:
-    """Check results in the data_quality_metrics shape, ready to append."""
-    return results.select(
-        F.lit(None).cast("long").alias("quality_id"),
-        F.lit(check_date).cast("date").alias("check_date"),
-        "table_name", "check_name", "records_checked", "records_passed", "records_failed",
-        "pass_percentage", "status", F.lit(notes).cast("string").alias("notes"),
-    )

@@ -92,7 +92,7 @@ class BatchFlow:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return FX.fact_candidates(self.clean_orders, self.clean_customers, self.dim_customer, self.dim_product, self.dim_date)
+        return FX.fact_candidates(self.clean_orders, self.dim_customer, self.dim_product, self.dim_date)
 
     @cached_property
     def facts(self) -> DataFrame:

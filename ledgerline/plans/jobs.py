@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.context import RunContext, configure, work_root
+from ledgerline.context import RunContext, configure, settle, work_root
 from ledgerline.functions import rules as R
 from ledgerline.operators import aggregates as A
 from ledgerline.operators import cleansing as C
@@ -147,9 +147,16 @@ def stage_customers_erp(spark: SparkSession, source_dir: str, as_of: datetime =
     return S.stage_customers_erp(_ex(spark, source_dir).erp_customers, context(as_of, batch_id))
 
 
+CUSTOMER_SOURCES = {"ALL": ("crm_accounts", "erp_customers"), "CRM": ("crm_accounts",), "ERP": ("erp_customers",),
+                    S.CRM_SYSTEM: ("crm_accounts",), S.ERP_SYSTEM: ("erp_customers",)}
+
+
 def stage_customers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, batch_id: int | None = None, source: str = "ALL") -> DataFrame:
-    ex = _ex(spark, source_dir)
-    return S.stage_customers(ex.crm_accounts, ex.erp_customers, context(as_of, batch_id), source)
+    """Customers of both sources, or of one; a source that cannot be read is logged and the other one staged."""
+    wh, ctx = _warehouse(spark, "customers"), context(as_of, batch_id)
+    with runs.phase_log(wh, ctx, "STAGING") as log:
+        runs.load_customers(_ex(spark, source_dir), wh, ctx, log, CUSTOMER_SOURCES[source.upper()])
+    return conform_to_schema(wh.batches("stg_customers", batch_id=ctx.batch_id), schemas.STG_CUSTOMERS)
 
 
 def stage_orders(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30, batch_id: int | None = None) -> DataFrame:
@@ -303,7 +310,7 @@ def _require_success(wh: Warehouse, ctx: RunContext, stats: DataFrame) -> DataFr
     row = stats.collect()[0]
     if row["pipeline_status"] != "SUCCESS":
         errors = [r["error_message"] for r in wh.batches("error_log", batch_id=ctx.batch_id).collect()]
-        raise RuntimeError(f"run {ctx.batch_id} ended {row['pipeline_status']}: {errors[:3]}")
+        raise RuntimeError(f"run {ctx.batch_id} ended {row['pipeline_status']}: {errors}")
     return stats
 
 
@@ -313,8 +320,13 @@ def merge_dim_customer(spark: SparkSession, source_dir: str, first: datetime = d
 
 
 def merge_dim_product(spark: SparkSession, source_dir: str, first: datetime = datetime(2025, 6, 1), second: datetime = DEFAULT_AS_OF) -> DataFrame:
-    wh = _two_batches(spark, source_dir, first, second, "dim-product")
-    return wh.current("dim_product")
+    """The product dimension after two batches, each seeing only rows extracted by its day."""
+    configure(spark)
+    dim = None
+    for as_of in (first, second):
+        flow = BatchFlow(spark, source_dir, context(as_of), visible_until=as_of)
+        dim = settle(W.merge_dim_product(dim, W.dim_product_source(flow.clean_products), as_of).drop("_change"))
+    return dim
 
 
 def merge_daily_sales(spark: SparkSession, source_dir: str, first: datetime = datetime(2025, 12, 1), second: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -426,8 +438,8 @@ def check_completeness(spark: SparkSession, source_dir: str, threshold_percent:
     recorded = runs.record_quality_checks(wh, ctx, Q.check_completeness_all(tables, threshold_percent), "COMPLETENESS_CHECK")
     failed = recorded.where(F.col("status") == "FAIL")
     runs.record_alerts(wh, ctx, runs.alert_rows("HIGH", _alerts_from(
-        failed, F.concat(F.lit("Completeness check failed: "), F.col("table_name")),
-        F.concat(F.col("pass_percentage").cast("string"), F.lit("% of rows passed"))), ctx), "COMPLETENESS_CHECK")
+        failed, F.format_string("Batch %d: %s lacks required values", F.lit(b), "table_name"),
+        F.format_string("%d of %d rows are incomplete. Look for columns that the source left empty.", "records_failed", "records_checked")), ctx), "COMPLETENESS_CHECK")
     return recorded.select("table_name", "check_name", "records_checked", "records_passed", "records_failed", "pass_percentage", "status")
 
 
@@ -441,8 +453,8 @@ def reconcile_staging_clean(spark: SparkSession, source_dir: str, as_of: datetim
         wh.batches("stg_orders", batch_id=b), wh.batches("clean_orders"),
         wh.batches("stg_products", batch_id=b), wh.current("clean_products")).checkpoint()
     runs.record_alerts(wh, ctx, runs.alert_rows("MEDIUM", _alerts_from(
-        out.where(F.col("alert") == "Y"), F.lit("Customer reconciliation variance above 5%"),
-        F.concat(F.col("difference").cast("string"), F.lit(" of "), F.col("staging_count").cast("string"), F.lit(" staged customers"))), ctx),
+        out.where(F.col("alert") == "Y"), F.format_string("Batch %d: customers went missing in cleansing", F.lit(b)),
+        F.format_string("%d staged, %d apart from the clean layer. Look for customers without a name or id.", "staging_count", "difference")), ctx),
         "RECONCILE_STAGING")
     return out
 
@@ -453,8 +465,9 @@ def reconcile_clean_reporting(spark: SparkSession, source_dir: str, as_of: datet
     stats.collect()
     out = Q.reconcile_clean_reporting(wh.batches("clean_orders"), wh.facts()).checkpoint()
     runs.record_alerts(wh, ctx, runs.alert_rows("CRITICAL", _alerts_from(
-        out.where(F.col("alert") == "Y"), F.lit("Revenue reconciliation variance above 1%"),
-        F.concat(F.lit("Clean: "), F.col("clean_revenue").cast("string"), F.lit(", fact: "), F.col("fact_revenue").cast("string"))), ctx),
+        out.where(F.col("alert") == "Y"), F.format_string("Batch %d: the sales facts miss revenue of clean orders", F.lit(ctx.batch_id)),
+        F.format_string("%s in clean orders, %s in facts. fact_rejects names the orders and why they failed.",
+                        F.col("clean_revenue").cast("string"), F.col("fact_revenue").cast("string"))), ctx),
         "RECONCILE_REPORTING")
     return out
 
@@ -492,9 +505,9 @@ def health_check(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT
     out = L.health_check(ex.etl_audit, ex.etl_errors, ex.quality_checks, as_of).checkpoint()
     ctx = context(as_of)
     runs.record_alerts(_warehouse(spark, "health"), ctx, runs.alert_rows("MEDIUM", _alerts_from(
-        out.where(F.col("stale_alert") == "Y"), F.lit("ETL has not run in over 25 hours"),
-        F.concat(F.lit("Last run "), F.coalesce(F.col("last_batch_id").cast("string"), F.lit("none")), F.lit(", "),
-                 F.col("hours_since_last_run").cast("string"), F.lit(" hours ago"))), ctx), "HEALTH_CHECK")
+        out.where(F.col("stale_alert") == "Y"), F.lit("The nightly load is overdue"),
+        F.format_string("Newest batch: %s, %s hours old. Check the scheduler, then start the load.",
+                        F.coalesce(F.col("last_batch_id").cast("string"), F.lit("none")), F.col("hours_since_last_run").cast("string"))), ctx), "HEALTH_CHECK")
     return out
 
 

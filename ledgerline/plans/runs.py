@@ -7,10 +7,10 @@ row per failure. A failed step fails its phase; later phases are skipped.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +20,10 @@ from ledgerline.operators import cleansing as C
 from ledgerline.operators import dimensions as W
 from ledgerline.operators import facts as FX
 from ledgerline.operators import staging as S
-from ledgerline.operators.keys import number_rows
 from ledgerline.operators.oplog import ERROR_LOG_LENGTHS
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources import schemas
-from ledgerline.sources.conform import conform_to_schema
-from ledgerline.sources.extracts import Extracts, MissingExtract
+from ledgerline.sources.extracts import Extracts, latest_per_key
 
 STAGING_REPORT = "table_name string, rows_loaded bigint, status string, batch_id bigint"
 CLEANSING_REPORT = "table_name string, rows_written bigint, status string"
@@ -55,91 +53,115 @@ class RunLog:
                             msg[: ERROR_LOG_LENGTHS["error_message"]], context[: ERROR_LOG_LENGTHS["error_context"]],
                             records, _now(), "PENDING", None, self.ctx.user))
 
-    def flush(self, spark: SparkSession, wh: Warehouse) -> None:
-        """Replace this batch's audit and error rows with what the run recorded."""
-        audit_cols = [f.name for f in schemas.AUDIT_LOG.fields if f.name != "audit_id"]
-        base = self.ctx.batch_id * 1000
-        audit = spark.createDataFrame([(base + i, *r) for i, r in enumerate(self.audit)], "audit_id bigint, procedure_name string, action string, table_name string, records_affected bigint, "
-                                      "execution_start timestamp_ntz, execution_end timestamp_ntz, duration_seconds double, status string, "
-                                      "created_by string, batch_id bigint")
-        audit = audit.select("audit_id", *audit_cols).withColumn(
-            "duration_seconds", F.col("duration_seconds").cast("decimal(18,3)"))
-        wh.write_batch("audit_log", audit)
-        errs = spark.createDataFrame([(base + i, *r) for i, r in enumerate(self.errors)], "error_id bigint, procedure_name string, error_code string, error_message string, error_context string, "
-                                     "record_count bigint, error_timestamp timestamp_ntz, status string, notes string, created_by string")
-        errs = errs.withColumn("batch_id", F.lit(self.ctx.batch_id).cast("long"))
-        wh.write_batch("error_log", errs)
+    def flush(self, wh: Warehouse, source: str, whole_batch: bool = False) -> None:
+        """Write the audit and error rows in place of those that ``source``, or with ``whole_batch`` anyone, wrote for this batch."""
+        audit = wh.spark.createDataFrame(
+            [(i, *r) for i, r in enumerate(self.audit, 1)],
+            "audit_id bigint, procedure_name string, action string, table_name string, records_affected bigint, "
+            "execution_start timestamp_ntz, execution_end timestamp_ntz, duration_seconds double, status string, created_by string, batch_id bigint")
+        audit = audit.withColumn("duration_seconds", F.col("duration_seconds").cast("decimal(18,3)"))
+        wh.write_log("audit_log", audit, self.ctx.batch_id, source, whole_batch)
+        errors = wh.spark.createDataFrame(
+            [(i, *r) for i, r in enumerate(self.errors, 1)],
+            "error_id bigint, procedure_name string, error_code string, error_message string, error_context string, "
+            "record_count bigint, error_timestamp timestamp_ntz, status string, notes string, created_by string")
+        wh.write_log("error_log", errors, self.ctx.batch_id, source, whole_batch)
+
+
+@contextmanager
+def phase_log(wh: Warehouse, ctx: RunContext, phase: str):
+    """The log of a phase that runs on its own, written when the phase ends, also if it fails."""
+    log = RunLog(ctx)
+    try:
+        yield log
+    except Exception as exc:
+        log.error(phase, exc, "Phase stopped")
+        raise
+    finally:
+        log.flush(wh, phase)
 
 
 # ---- staging -----------------------------------------------------------------
 
-def run_staging(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunContext, log: RunLog | None = None,
-                visible_until: datetime | None = None) -> DataFrame:
+def run_staging(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunContext, visible_until: datetime | None = None) -> DataFrame:
     """Stage customers (both sources), products and the order window under one batch id.
 
     A source that cannot be read is logged and its target reports FAILED with
     0 rows; one failed customer source still loads the other (PARTIAL).
     """
-    log = log or RunLog(ctx)
-    ex = Extracts(spark, source_dir, visible_until)
-    report = []
+    with phase_log(wh, ctx, "STAGING") as log:
+        return _stage(Extracts(spark, source_dir, visible_until), wh, ctx, log)
 
-    start = _now()
-    sources, failed = {}, []
-    for name in ("crm_accounts", "erp_customers"):
-        try:
-            sources[name] = _read_checked(ex, name)
-        except (AnalysisException, MissingExtract) as exc:
-            failed.append(name)
-            log.error("SP_LOAD_STAGING_CUSTOMERS", exc, f"Loading from {name}")
-    if sources:
-        stg = S.stage_customers(sources.get("crm_accounts"), sources.get("erp_customers"), ctx)
-        rows = wh.write_batch("stg_customers", stg)["rows"]
-        status = "PARTIAL" if failed else "SUCCESS"
-    else:
-        rows, status = 0, "FAILED"
-    log.step("SP_LOAD_STAGING_CUSTOMERS", "INSERT", "STG_CUSTOMERS", rows, start, status)
-    report.append(("STG_CUSTOMERS", rows, status, ctx.batch_id))
 
-    start = _now()
-    try:
-        stg = S.stage_products(_read_checked(ex, "product_master"), ctx)
-        rows, status = wh.write_batch("stg_products", stg)["rows"], "SUCCESS"
-    except (AnalysisException, MissingExtract) as exc:
-        log.error("SP_LOAD_STAGING_PRODUCTS", exc, "Loading from product_master")
-        rows, status = 0, "FAILED"
-    log.step("SP_LOAD_STAGING_PRODUCTS", "INSERT", "STG_PRODUCTS", rows, start, status)
-    report.append(("STG_PRODUCTS", rows, status, ctx.batch_id))
+def load_customers(ex: Extracts, wh: Warehouse, ctx: RunContext, log: RunLog, names: tuple = ("crm_accounts", "erp_customers")) -> tuple:
+    """Stage the customers of the sources that can be read."""
+    def write(sources: dict) -> int:
+        return wh.write_batch("stg_customers", S.stage_customers(sources.get("crm_accounts"), sources.get("erp_customers"), ctx), ctx.batch_id)
 
-    start = _now()
-    try:
-        staged, quarantined = S.stage_orders_with_quarantine(_read_checked(ex, "order_headers"), _read_checked(ex, "order_lines"), ctx,
-                                                             materialize=True)
-        rows, status = wh.write_batch("stg_orders", staged)["rows"], "SUCCESS"
-        wh.write_batch("stg_orders_quarantine", quarantined.withColumn("batch_id", F.lit(ctx.batch_id).cast("long")))
-    except (AnalysisException, MissingExtract) as exc:
-        log.error("SP_LOAD_STAGING_ORDERS", exc, "Loading from order_headers and order_lines")
-        rows, status = 0, "FAILED"
-    log.step("SP_LOAD_STAGING_ORDERS", "INSERT", "STG_ORDERS", rows, start, status)
-    report.append(("STG_ORDERS", rows, status, ctx.batch_id))
-    return spark.createDataFrame(report, STAGING_REPORT)
+    return _load("STG_CUSTOMERS", "SP_LOAD_STAGING_CUSTOMERS", ex, names, write, log, any_source=True)
+
+
+def _stage(ex: Extracts, wh: Warehouse, ctx: RunContext, log: RunLog) -> DataFrame:
+    b = ctx.batch_id
+
+    def products(sources: dict) -> int:
+        return wh.write_batch("stg_products", S.stage_products(sources["product_master"], ctx), b)
 
+    def orders(sources: dict) -> int:
+        staged, quarantined = S.stage_orders_with_quarantine(sources["order_headers"], sources["order_lines"], ctx, materialize=True)
+        wh.write_batch("stg_orders_quarantine", quarantined, b)
+        return wh.write_batch("stg_orders", staged, b)
 
-def _read_checked(ex: Extracts, name: str) -> DataFrame:
-    """Open one extract; a missing or unreadable source raises here, before any work is planned."""
-    return ex.table(name)
+    return ex.spark.createDataFrame([
+        load_customers(ex, wh, ctx, log),
+        _load("STG_PRODUCTS", "SP_LOAD_STAGING_PRODUCTS", ex, ("product_master",), products, log),
+        _load("STG_ORDERS", "SP_LOAD_STAGING_ORDERS", ex, ("order_headers", "order_lines"), orders, log),
+    ], STAGING_REPORT)
+
+
+def _load(table: str, procedure: str, ex: Extracts, names: tuple, write, log: RunLog, any_source: bool = False) -> tuple:
+    """Fill a staging table with ``write`` from the extracts ``names`` and report on it.
+
+    Only after a failure, each extract is read to its end to tell which ones are at fault. With ``any_source``, the
+    others are then loaded without them.
+    """
+    start = _now()
+    rows, status = 0, "FAILED"
+    try:
+        rows, status = write({name: ex.table(name) for name in names}), "SUCCESS"
+    except Exception as failure:
+        readable = {}
+        for name in names:
+            try:
+                ex.table(name).write.format("noop").mode("overwrite").save()
+                readable[name] = ex.table(name)
+            except Exception as exc:
+                log.error(procedure, exc, f"Loading from {name}")
+        if len(readable) == len(names):
+            log.error(procedure, failure, f"Loading {table}")
+        elif readable and any_source:
+            try:
+                rows, status = write(readable), "PARTIAL"
+            except Exception as exc:
+                log.error(procedure, exc, f"Loading {table}")
+    log.step(procedure, "INSERT", table, rows, start, status)
+    return table, rows, status, log.ctx.batch_id
 
 
 # ---- cleansing ---------------------------------------------------------------
 
-def run_cleansing(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunLog | None = None, match_status: bool = True) -> DataFrame:
+def run_cleansing(spark: SparkSession, wh: Warehouse, ctx: RunContext, match_status: bool = True) -> DataFrame:
     """Cleanse the staged batch into the clean layer, stopping at the first failed step.
 
     Clean customers and products are upserted on their business key; the
     batch's clean orders replace that batch's partition. A batch that was
     never staged is an error.
     """
-    log = log or RunLog(ctx)
+    with phase_log(wh, ctx, "CLEANSING") as log:
+        return _cleanse(spark, wh, ctx, log, match_status)
+
+
+def _cleanse(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunLog, match_status: bool = True) -> DataFrame:
     b = ctx.batch_id
     if not any(wh.has_batch(t, b) for t in ("stg_customers", "stg_products", "stg_orders")):
         raise ValueError(f"batch {b} has not been staged")
@@ -179,10 +201,11 @@ def run_cleansing(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunL
         stg = wh.batches("stg_orders", batch_id=b)
         customers_now = wh.version("clean_customers", b)
         prior = wh.batches("clean_orders", before=b)
-        clean, quarantined = C.build_clean_orders(C.cleanse_orders(stg), customers_now, prior, match_status=match_status)
-        rows = wh.write_batch("clean_orders", clean)["rows"]
-        wh.write_batch("clean_orders_quarantine", quarantined.withColumn("batch_id", F.lit(b).cast("long")))
-        return rows
+        others = wh.batches("clean_orders").where(F.col("batch_id") != b)
+        top = others.agg(F.coalesce(F.max("clean_order_id"), F.lit(0))).first()[0]
+        clean, quarantined = C.build_clean_orders(C.cleanse_orders(stg), customers_now, prior, match_status=match_status, last_key=top)
+        wh.write_batch("clean_orders_quarantine", quarantined, b)
+        return wh.write_batch("clean_orders", clean, b)
 
     step("CLEAN_CUSTOMERS", customers)
     step("CLEAN_PRODUCTS", products)
@@ -194,19 +217,23 @@ def run_cleansing(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunL
 
 def latest_order_rows(clean_orders: DataFrame) -> DataFrame:
     """Each order's latest non-duplicate clean row (greatest batch, then clean key)."""
-    from ledgerline.sources.extracts import latest_per_key
     rows = clean_orders.where(F.col("is_duplicate") == "N")
     return latest_per_key(rows, ["source_order_id"], [F.col("batch_id").desc(), F.col("clean_order_id").desc()])
 
 
-def run_reporting(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunLog | None = None) -> DataFrame:
+def run_reporting(spark: SparkSession, wh: Warehouse, ctx: RunContext) -> DataFrame:
     """Calendar, customer and product dimensions, sales facts and the daily aggregate from the clean layer.
 
     Facts of every order the batch loaded are replaced by the fact of its
     latest non-duplicate clean row (or removed when it is no longer
-    eligible), so running the same batch twice changes nothing.
+    eligible), so running the same batch twice changes nothing, and running
+    an older one again leaves what newer batches loaded.
     """
-    log = log or RunLog(ctx)
+    with phase_log(wh, ctx, "REPORTING") as log:
+        return _report(spark, wh, ctx, log)
+
+
+def _report(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunLog) -> DataFrame:
     b = ctx.batch_id
     report = []
 
@@ -236,10 +263,10 @@ def run_reporting(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunL
 
     start = _now()
     loaded = batch_orders.select(F.col("source_order_id").alias("order_id")).distinct()
-    latest = latest_order_rows(wh.batches("clean_orders", upto=b)).join(
+    latest = latest_order_rows(wh.batches("clean_orders")).join(
         loaded.withColumnRenamed("order_id", "source_order_id"), "source_order_id", "left_semi")
     # facts and rejects both come from the candidates; materialize them once in the checkpoint folder
-    cand = FX.fact_candidates(latest, clean_customers, wh.version("dim_customer", b), wh.version("dim_product", b), dim_date).checkpoint()
+    cand = FX.fact_candidates(latest, wh.current("dim_customer"), wh.current("dim_product"), dim_date).checkpoint()
     old = wh.facts()
     # The days whose facts change: where the loaded orders' old facts lie and where their new ones go.
     days = old.join(loaded, "order_id", "left_semi").select(F.col("load_date").alias("day")).unionByName(
@@ -247,10 +274,8 @@ def run_reporting(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunL
     # one row per touched calendar day: bounded by the calendar
     day_list = [r[0] for r in days.collect()]
     top = int(old.agg(F.coalesce(F.max("sales_id"), F.lit(0))).first()[0])
-    new_facts = conform_to_schema(number_rows(cand.where(F.col("reason").isNull()), ["order_id"], "sales_id", start=top),
-                                  schemas.FACT_SALES).checkpoint()
-    in_days = F.col("load_date").isin(day_list)
-    kept = old.where(in_days).join(loaded, "order_id", "left_anti")
+    new_facts = FX.build_fact_sales(cand, top).checkpoint()
+    kept = wh.facts(day_list).join(loaded, "order_id", "left_anti")
     wh.rewrite_fact_days(kept.unionByName(new_facts).checkpoint(), days)
     wh.write_version("fact_rejects", FX.fact_rejects(cand), b)
     fact_rows = wh.facts().count()
@@ -258,12 +283,12 @@ def run_reporting(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunL
     report.append(("FACT_SALES", fact_rows))
 
     start = _now()
-    before = wh.previous("agg_daily_sales", b)
-    # Only touched days can change, so only their totals are recomputed; other days keep their rows.
-    fresh = A.agg_daily_sales(wh.facts().where(in_days), dim_date) if day_list else A.agg_daily_sales(wh.facts().limit(0), dim_date)
-    daily = A.merge_daily_sales(before, fresh)
-    m = wh.write_version("agg_daily_sales", daily, b)
-    changed = m["rows"] if before is None else fresh.join(before, fresh.columns, "left_anti").count()
+    # The newest totals are the ones in use, also when an older batch runs again. Only touched days can change.
+    newest = wh.latest_run("agg_daily_sales")
+    before = wh.version("agg_daily_sales", newest)
+    fresh = A.agg_daily_sales(wh.facts(day_list), dim_date).checkpoint()
+    changed = (fresh if before is None else fresh.join(before, fresh.columns, "left_anti")).count()
+    m = wh.write_version("agg_daily_sales", A.merge_daily_sales(before, fresh).checkpoint(), max(b, newest or b))
     log.step("SP_BUILD_AGG_DAILY_SALES", "MERGE", "AGG_DAILY_SALES", changed, start)
     report.append(("AGG_DAILY_SALES", m["rows"]))
     return spark.createDataFrame(report, REPORTING_REPORT)
@@ -296,7 +321,7 @@ def run_full_etl(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunCo
     log = RunLog(ctx)
     start = _now()
     log.step("SP_MASTER_ETL", f"START_{ctx.run_type}", None, None, start, "RUNNING")
-    stg = {r["table_name"]: r for r in run_staging(spark, source_dir, wh, ctx, log, visible_until).collect()}
+    stg = {r["table_name"]: r for r in _stage(Extracts(spark, source_dir, visible_until), wh, ctx, log).collect()}
     counts = {k: 0 for k in ["stg_customers_loaded", "stg_orders_loaded", "stg_products_loaded", "clean_customers_transformed",
                              "clean_orders_transformed", "clean_products_transformed", "fact_sales_records",
                              "dim_customer_records", "dim_product_records"]}
@@ -308,7 +333,7 @@ def run_full_etl(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunCo
     status = "FAILURE" if staging_failed else None
     if status is None:
         try:
-            cl = {r["table_name"]: r for r in run_cleansing(spark, wh, ctx, log).collect()}
+            cl = {r["table_name"]: r for r in _cleanse(spark, wh, ctx, log).collect()}
             counts["clean_customers_transformed"] = cl["CLEAN_CUSTOMERS"]["rows_written"]
             counts["clean_products_transformed"] = cl["CLEAN_PRODUCTS"]["rows_written"]
             counts["clean_orders_transformed"] = cl["CLEAN_ORDERS"]["rows_written"]
@@ -320,7 +345,7 @@ def run_full_etl(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunCo
             status = "PARTIAL"
         else:
             try:
-                rp = {r["table_name"]: r for r in run_reporting(spark, wh, ctx, log).collect()}
+                rp = {r["table_name"]: r for r in _report(spark, wh, ctx, log).collect()}
                 counts["fact_sales_records"] = rp["FACT_SALES"]["row_count"]
                 counts["dim_customer_records"] = rp["DIM_CUSTOMER"]["row_count"]
                 counts["dim_product_records"] = rp["DIM_PRODUCT"]["row_count"]
@@ -331,8 +356,8 @@ def run_full_etl(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunCo
     log.step("SP_MASTER_ETL", f"END_{ctx.run_type}", None, None, start, status)
     row = (ctx.batch_id, ctx.run_type, *counts.values(), len(log.errors), status, ctx.next_run)
     stats = spark.createDataFrame([row], RUN_STATISTICS)
-    wh.write_batch("run_statistics", stats)
-    log.flush(spark, wh)
+    wh.write_batch("run_statistics", stats, ctx.batch_id)
+    log.flush(wh, "RUN", whole_batch=True)
     return wh.batches("run_statistics", batch_id=ctx.batch_id).select(*[c.split()[0] for c in RUN_STATISTICS.split(", ")])
 
 
@@ -352,32 +377,21 @@ def alert_rows(severity: str, subject: DataFrame, ctx: RunContext) -> DataFrame:
 
 def record_alerts(wh: Warehouse, ctx: RunContext, alerts: DataFrame, source: str) -> int:
     """Replace this batch's alerts from ``source`` in the error log; returns how many were raised."""
-    rows = alerts.select(*ALERT_COLUMNS).withColumn(
-        "error_id", F.lit(ctx.batch_id * 1000 + 900).cast("long") + F.row_number().over(Window.orderBy("error_message")))
-    rows = rows.withColumn("batch_id", F.lit(ctx.batch_id).cast("long")).withColumn("log_source", F.lit(source))
-    obs = Observation()
-    (rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", "log_source").parquet(wh.path("alert_log")))
-    return int(obs.get["n"])
+    rows = alerts.select(F.row_number().over(Window.orderBy("error_message")).cast("long").alias("error_id"), *ALERT_COLUMNS)
+    return wh.write_log("error_log", rows, ctx.batch_id, source)
 
 
 def record_quality_checks(wh: Warehouse, ctx: RunContext, results: DataFrame, source: str) -> DataFrame:
     """Append check results to data_quality_metrics (replacing this batch's rows from ``source``) and return them."""
     rows = results.select(
-        (F.lit(ctx.batch_id * 100).cast("long") + F.row_number().over(Window.orderBy("table_name"))).alias("quality_id"),
+        F.row_number().over(Window.orderBy("table_name")).cast("long").alias("quality_id"),
         F.lit(ctx.as_of.date()).alias("check_date"), "table_name", "check_name", "records_checked", "records_passed",
-        "records_failed", "pass_percentage", "status", F.lit(None).cast("string").alias("notes"),
-        F.lit(ctx.batch_id).cast("long").alias("batch_id"), F.lit(source).alias("log_source"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "log_source")
-     .parquet(wh.path("data_quality_metrics")))
-    return wh.spark.read.parquet(wh.path("data_quality_metrics")).where(
-        (F.col("batch_id") == ctx.batch_id) & (F.col("log_source") == source)).drop("log_source")
+        "records_failed", "pass_percentage", "status", F.lit(None).cast("string").alias("notes"))
+    wh.write_log("data_quality_metrics", rows, ctx.batch_id, source)
+    return wh.logged("data_quality_metrics", ctx.batch_id, source)
 
 
 def append_error_log(wh: Warehouse, ctx: RunContext, rows: DataFrame, source: str) -> DataFrame:
-    """Append error-log rows under this batch and ``source`` (re-running the batch replaces them); returns them as written."""
-    (rows.withColumn("batch_id", F.lit(ctx.batch_id).cast("long")).withColumn("log_source", F.lit(source))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "log_source")
-     .parquet(wh.path("error_log_feed")))
-    written = wh.spark.read.parquet(wh.path("error_log_feed"))
-    return written.where((F.col("batch_id") == ctx.batch_id) & (F.col("log_source") == source)).select(*rows.columns)
+    """Append rows to the error log under this batch and ``source`` (re-running the batch replaces them); returns them as written."""
+    wh.write_log("error_log", rows, ctx.batch_id, source)
+    return wh.logged("error_log", ctx.batch_id, source).select(*rows.columns)

@@ -27,6 +27,8 @@ BATCH_TABLES = {
 VERSIONED_TABLES = {
     "clean_customers", "clean_products", "dim_date", "dim_customer", "dim_product", "fact_rejects", "agg_daily_sales",
 }
+# Logs keep each source's rows of a batch apart; ids are distinct over the whole log.
+LOG_KEYS = {"error_log": "error_id", "audit_log": "audit_id", "data_quality_metrics": "quality_id"}
 # The fact table is partitioned by load day instead: a run rewrites only the days its orders touch.
 FACT_TABLE = "fact_sales"
 
@@ -67,23 +69,48 @@ class Warehouse:
             df = df.where(F.col("batch_id") < before)
         if upto is not None:
             df = df.where(F.col("batch_id") <= upto)
-        return df
+        return df.drop("log_source")
 
     def has_batch(self, table: str, batch_id: int) -> bool:
-        return self._read(table) is not None and bool(self.batches(table, batch_id=batch_id).limit(1).collect())
+        return path_exists(self.spark, self._batch_path(table, batch_id))
 
-    def write_batch(self, table: str, df: DataFrame, replace_all: bool = False, extra_metrics: dict | None = None) -> dict:
-        """Write ``df`` (which carries ``batch_id``) replacing its batches, or the whole table.
+    def _batch_path(self, table: str, batch_id: int) -> str:
+        return os.path.join(self.path(table), f"batch_id={batch_id}")
 
-        Returns the written row count and any extra metrics, measured while
-        writing (no second pass).
+    def write_batch(self, table: str, df: DataFrame, batch_id: int) -> int:
+        """Write ``df`` as the rows of a batch, in place of what the batch had, even if there are none; returns how many."""
+        obs = Observation()
+        (df.drop("batch_id").observe(obs, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(self._batch_path(table, batch_id)))
+        return int(obs.get["rows"])
+
+    def write_log(self, table: str, rows: DataFrame, batch_id: int, source: str, whole_batch: bool = False) -> int:
+        """Write what ``source`` logs for a batch in place of what it logged before; returns how many rows.
+
+        ``rows`` carry distinct positive ids, which are moved past the greatest id that stays in the log. With
+        ``whole_batch``, the rows replace those of every source.
         """
+        key = LOG_KEYS[table]
+        log = self._read(table)
+        top = 0
+        if log is not None:
+            replaced = F.col("batch_id") == batch_id
+            if not whole_batch:
+                replaced = replaced & (F.col("log_source") == source)
+            top = log.where(~replaced).agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
         obs = Observation()
-        metrics = [F.count(F.lit(1)).alias("rows")] + [c.alias(n) for n, c in (extra_metrics or {}).items()]
-        mode = "static" if replace_all else "dynamic"
-        (df.observe(obs, *metrics).write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy("batch_id").parquet(self.path(table)))
-        return dict(obs.get)
+        out = rows.drop("batch_id").withColumn(key, F.col(key) + F.lit(int(top))).observe(obs, F.count(F.lit(1)).alias("rows"))
+        path = self._batch_path(table, batch_id)
+        if whole_batch:
+            (out.withColumn("log_source", F.lit(source)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy("log_source").parquet(path))
+        else:
+            out.write.mode("overwrite").parquet(os.path.join(path, f"log_source={source}"))
+        return int(obs.get["rows"])
+
+    def logged(self, table: str, batch_id: int, source: str) -> DataFrame:
+        """What ``source`` logged for a batch."""
+        return self._read(table).where((F.col("batch_id") == batch_id) & (F.col("log_source") == source)).drop("log_source")
 
     # ---- versioned tables ------------------------------------------------
 
@@ -115,11 +142,13 @@ class Warehouse:
 
     # ---- the fact table, by load day ---------------------------------------
 
-    def facts(self) -> DataFrame:
-        """Current facts; marker rows that keep an emptied day's partition are left out."""
+    def facts(self, days: list | None = None) -> DataFrame:
+        """Current facts, of all days or of ``days``; marker rows that keep an emptied day's partition are left out."""
         df = self._read(FACT_TABLE)
         if df is None:
             return self._empty(FACT_TABLE)
+        if days is not None:
+            df = df.where(F.col("load_day").isin(days))
         return df.where(F.col("order_id").isNotNull()).drop("load_day")
 
     def rewrite_fact_days(self, rows: DataFrame, days: DataFrame) -> None:
@@ -134,12 +163,9 @@ class Warehouse:
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day")
          .parquet(self.path(FACT_TABLE)))
 
-    def write_version(self, table: str, df: DataFrame, run_id: int, partition_by: tuple = (), extra_metrics: dict | None = None,
-                      drop: tuple = ()) -> dict:
-        """Write ``df`` as this run's version; metrics are measured while writing, before ``drop`` columns go."""
+    def write_version(self, table: str, df: DataFrame, run_id: int, extra_metrics: dict | None = None, drop: tuple = ()) -> dict:
+        """Write ``df`` as this run's version, even if it is empty; metrics are measured while writing, before ``drop`` columns go."""
         obs = Observation()
         metrics = [F.count(F.lit(1)).alias("rows")] + [c.alias(n) for n, c in (extra_metrics or {}).items()]
-        (df.withColumn("run_id", F.lit(run_id).cast("long")).observe(obs, *metrics).drop(*drop)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id", *partition_by).parquet(self.path(table)))
+        df.observe(obs, *metrics).drop(*drop).write.mode("overwrite").parquet(os.path.join(self.path(table), f"run_id={run_id}"))
         return dict(obs.get)

@@ -13,8 +13,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.context import path_exists
-
 
 def write_by_year(spark: SparkSession, df: DataFrame, date_col: str, path: str, year_col: str = "load_year") -> DataFrame:
     """Write ``df`` partitioned by the year of ``date_col``; return rows per written year.
@@ -93,7 +91,3 @@ def purge_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
         deleted = int(m["deleted"] or 0)
         rows.append((name, deleted, int(m["total"]) - deleted))
     return spark.createDataFrame(rows, "table_name string, rows_deleted bigint, rows_kept bigint")
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

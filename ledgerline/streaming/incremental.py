@@ -12,8 +12,8 @@ envelope stream. Each micro-batch (``foreachBatch``):
    eligible facts is removed.
 
 The days a batch touches are recorded under its epoch before facts change,
-so a replayed batch refreshes the same days. Customers, products and the
-calendar are read once, as of the run. Fact and aggregate partitions keep a
+so a replayed batch refreshes the same days. Customers and products are read
+once per start and merged into the stored dimensions. Fact and aggregate partitions keep a
 marker row per touched day, so a day that loses all its facts is rewritten
 empty; readers drop marker rows.
 """
@@ -33,6 +33,7 @@ from ledgerline.operators import cleansing as C
 from ledgerline.operators import dimensions as W
 from ledgerline.operators import facts as FX
 from ledgerline.operators import staging as S
+from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources import schemas
 from ledgerline.sources.extracts import Extracts
 from ledgerline.streaming.monitors import read_stream, run_to_end
@@ -59,15 +60,23 @@ class IncrementalOrders:
         self.root = root
         self.ctx = ctx
         checkpoint_dir(spark)
-        # Static side, as of the run: clean customers and products, dimensions, calendar.
+        # As of the run; merged into what earlier starts stored, so that keys which facts refer to stay.
+        self.store = Warehouse(spark, os.path.join(root, "dimensions"))
         crm, erp = customers
-        self.clean_customers = C.build_clean_customers(C.cleanse_customers(S.stage_customers(crm, erp, ctx))).checkpoint()
-        self.clean_products = C.build_clean_products(C.cleanse_products(S.stage_products(products, ctx))).checkpoint()
+        self.clean_customers = self._merge("clean_customers", lambda old: C.upsert(
+            old, C.build_clean_customers(C.cleanse_customers(S.stage_customers(crm, erp, ctx)), old), "source_customer_id"))
+        clean_products = C.build_clean_products(C.cleanse_products(S.stage_products(products, ctx)))
         lifetime = W.customer_lifetime_metrics(self.clean_customers, spark.createDataFrame([], schemas.CLEAN_ORDERS))
-        self.dim_customer = W.merge_dim_customer(None, W.dim_customer_source(self.clean_customers, lifetime), ctx.as_of).drop("_change").checkpoint()
-        self.dim_product = W.merge_dim_product(None, W.dim_product_source(self.clean_products), ctx.as_of).drop("_change").checkpoint()
+        self.dim_customer = self._merge("dim_customer", lambda old: W.merge_dim_customer(old, W.dim_customer_source(self.clean_customers, lifetime), ctx.as_of))
+        self.dim_product = self._merge("dim_product", lambda old: W.merge_dim_product(old, W.dim_product_source(clean_products), ctx.as_of))
         self.dim_date = W.build_dim_date(spark, ctx.calendar_start_year, ctx.calendar_end_year).checkpoint()
 
+    def _merge(self, table: str, merge) -> DataFrame:
+        last = self.store.latest_run(table)
+        version = (last or 0) + 1
+        self.store.write_version(table, merge(self.store.version(table, last)), version, drop=("_change",))
+        return self.store.version(table, version)
+
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
@@ -99,10 +108,10 @@ class IncrementalOrders:
 
         staged = S.stage_orders(headers, lines, self.ctx)
         clean, _ = C.build_clean_orders(C.cleanse_orders(staged), self.clean_customers)
-        cand = FX.fact_candidates(clean, self.clean_customers, self.dim_customer, self.dim_product, self.dim_date)
-        new_facts = FX.build_fact_sales(cand).checkpoint()
-
+        cand = FX.fact_candidates(clean, self.dim_customer, self.dim_product, self.dim_date)
         old = self.facts()
+        top = old.agg(F.coalesce(F.max("sales_id"), F.lit(0))).first()[0]
+        new_facts = FX.build_fact_sales(cand, top).checkpoint()
         touched_numbers = headers.select(F.col("order_number").alias("order_id")).distinct()
         days_now = old.join(touched_numbers, "order_id", "left_semi").select(F.col("load_date").alias("day")).unionByName(
             new_facts.select(F.col("load_date").alias("day"))).distinct()
@@ -114,10 +123,10 @@ class IncrementalOrders:
         if not day_list:
             return
 
-        in_days = F.col("load_date").isin(day_list)
+        in_days = F.col("day").isin(day_list)
         kept = old.where(in_days).join(touched_numbers, "order_id", "left_anti")
         markers = days.select(F.col("day").alias("load_date"))
-        part = kept.unionByName(new_facts.where(in_days), allowMissingColumns=True).unionByName(markers, allowMissingColumns=True)
+        part = kept.unionByName(new_facts, allowMissingColumns=True).unionByName(markers, allowMissingColumns=True)
         part = part.withColumn("day", F.col("load_date")).checkpoint()
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path("fact_sales")))
 

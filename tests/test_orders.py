@@ -133,4 +133,4 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark, ex):
     err = (fc["forecast_revenue"].astype(float).values - test["revenue"].astype(float).values)
     flat = train["revenue"].astype(float).mean()
     flat_err = flat - test["revenue"].astype(float).values
-    assert (abs(err)).mean() <= (abs(flat_err)).mean() * 1.5
+    assert (abs(err)).mean() < (abs(flat_err)).mean()

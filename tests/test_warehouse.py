@@ -148,3 +148,68 @@ def test_fresh_run_breaks_no_key(spark, sf0001):
 
     bad = jobs.check_warehouse_constraints(spark, sf0001).where("check_name != 'TOO_LONG' and violations > 0").collect()
     assert bad == []
+
+
+def landed_copy(sf0001, folder, unreadable=()):
+    """The extracts in a folder of their own; those in ``unreadable`` are deliberately corrupted for the test."""
+    os.makedirs(folder)
+    for t in SOURCES:
+        path = os.path.join(folder, f"{t}.parquet")
+        shutil.copy(os.path.join(sf0001, f"{t}.parquet"), path)
+        if t in unreadable:
+            with open(path, "r+b") as f:
+                f.seek(4)
+                f.write(b"\0" * (os.path.getsize(path) // 2))
+    return folder
+
+
+def test_unreadable_source_is_logged_and_a_clean_rerun_clears_the_log(spark, sf0001, scratch):
+    from ledgerline.plans import jobs
+
+    broken = landed_copy(sf0001, os.path.join(scratch, "broken"), ["erp_customers"])
+    wh, ctx = Warehouse(spark, os.path.join(scratch, "wh")), context()
+    stats = runs.run_full_etl(spark, broken, wh, ctx).collect()[0]
+    assert (stats["pipeline_status"], stats["total_errors"]) == ("PARTIAL", 1)
+    assert [r["error_context"] for r in wh.batches("error_log").collect()] == ["Loading from erp_customers"]
+    assert wh.batches("audit_log").where("table_name = 'STG_CUSTOMERS'").first()["status"] == "PARTIAL"
+    staged = jobs.stage_customers(spark, broken)
+    assert sorted(staged.collect()) == sorted(jobs.stage_customers_crm(spark, sf0001).collect())
+
+    assert runs.run_full_etl(spark, sf0001, wh, ctx).collect()[0]["total_errors"] == 0
+    assert wh.batches("error_log").count() == 0
+
+
+def test_older_batch_again_keeps_newer_facts(spark, sf0001, scratch):
+    from ledgerline.plans import jobs
+
+    wh = Warehouse(spark, scratch)
+    days = datetime(2025, 12, 20), datetime(2026, 1, 1)
+
+    def tables():
+        return sorted(wh.facts().drop("sales_id").collect()), sorted(wh.current("agg_daily_sales").collect())
+
+    for as_of in days:
+        runs.run_full_etl(spark, sf0001, wh, context(as_of), visible_until=as_of).collect()
+    before = tables()
+    runs.run_full_etl(spark, sf0001, wh, context(days[0]), visible_until=days[0]).collect()
+    assert tables() == before
+    assert wh.facts().agg(F.sum("total_amount")).first()[0] == wh.current("agg_daily_sales").agg(F.sum("total_revenue")).first()[0]
+    for table, key in (("clean_orders", "clean_order_id"), ("audit_log", "audit_id")):
+        keys = [r[0] for r in wh.batches(table).select(key).collect()]
+        assert len(keys) == len(set(keys)) > 0
+    ids = [r[0] for r in wh.facts().select("sales_id").collect()]
+    assert len(ids) == len(set(ids))
+    assert sorted(jobs.merge_dim_product(spark, sf0001, *days).collect()) == sorted(wh.current("dim_product").collect())
+
+
+def test_phases_on_their_own_write_audit_rows_and_share_the_error_log(spark, sf0001, scratch):
+    wh, ctx = Warehouse(spark, scratch), context()
+    runs.run_staging(spark, sf0001, wh, ctx)
+    runs.run_cleansing(spark, wh, ctx)
+    loads = [r["table_name"] for r in wh.batches("audit_log").collect()]
+    assert sorted(loads) == ["CLEAN_CUSTOMERS", "CLEAN_ORDERS", "CLEAN_PRODUCTS", "STG_CUSTOMERS", "STG_ORDERS", "STG_PRODUCTS"]
+    for source in ("FIRST", "SECOND", "SECOND"):
+        alerts = spark.createDataFrame([("overdue", "made up for the test"), ("late", None)], "error_message string, notes string")
+        assert runs.record_alerts(wh, ctx, runs.alert_rows("HIGH", alerts, ctx), source) == 2
+    ids = [r["error_id"] for r in wh.batches("error_log").collect()]
+    assert len(ids) == len(set(ids)) == 4
