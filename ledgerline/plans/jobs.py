@@ -439,7 +439,7 @@ def check_completeness(spark: SparkSession, source_dir: str, threshold_percent:
     failed = recorded.where(F.col("status") == "FAIL")
     runs.record_alerts(wh, ctx, runs.alert_rows("HIGH", _alerts_from(
         failed, F.format_string("Batch %d: %s lacks required values", F.lit(b), "table_name"),
-        F.format_string("%d of %d rows are incomplete. Look for columns that the source left empty.", "records_failed", "records_checked")), ctx), "COMPLETENESS_CHECK")
+        F.format_string("%s of %s rows are incomplete. Look for columns that the source left empty.", "records_failed", "records_checked")), ctx), "COMPLETENESS_CHECK")
     return recorded.select("table_name", "check_name", "records_checked", "records_passed", "records_failed", "pass_percentage", "status")
 
 
@@ -454,7 +454,7 @@ def reconcile_staging_clean(spark: SparkSession, source_dir: str, as_of: datetim
         wh.batches("stg_products", batch_id=b), wh.current("clean_products")).checkpoint()
     runs.record_alerts(wh, ctx, runs.alert_rows("MEDIUM", _alerts_from(
         out.where(F.col("alert") == "Y"), F.format_string("Batch %d: customers went missing in cleansing", F.lit(b)),
-        F.format_string("%d staged, %d apart from the clean layer. Look for customers without a name or id.", "staging_count", "difference")), ctx),
+        F.format_string("%s staged, %s apart from the clean layer. Look for customers without a name or id.", "staging_count", "difference")), ctx),
         "RECONCILE_STAGING")
     return out
 
@@ -483,7 +483,8 @@ def log_errors(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_A
 def derive_alerts(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Failed quality checks appended to the error log as ACTIVE alerts."""
     rows = L.derive_alerts(_ex(spark, source_dir).quality_checks)
-    return runs.append_error_log(_warehouse(spark, "alerts"), context(as_of), rows, "QUALITY_ALERTS")
+    logged = rows.withColumns({"error_id": F.col("quality_id"), "error_timestamp": F.col("alert_date").cast("timestamp_ntz")})
+    return runs.append_error_log(_warehouse(spark, "alerts"), context(as_of), logged, "QUALITY_ALERTS").select(*rows.columns)
 
 
 def resolve_errors(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, code: str = "TIMEOUT", note: str = "retried") -> DataFrame:
