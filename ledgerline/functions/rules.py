@@ -29,6 +29,8 @@ CUSTOMER_TYPES = {
     "ENTERPRISE": ["ENTERPRISE", "CORP", "CORPORATE"],
     "GOVERNMENT": ["GOVERNMENT", "GOVT"],
 }
+# ERP account groups and the customer type each stands for; any other group is ENTERPRISE.
+ERP_ACCOUNT_GROUPS = {"0001": "RETAIL", "0002": "RETAIL", "0003": "WHOLESALE"}
 CATEGORIES = {
     "ELECTRONICS": ["ELECTRONICS", "ELEC", "PHONES", "COMPUTERS"],
     "APPAREL": ["APPAREL", "CLOTHING", "CLOTHES", "FASHION"],
@@ -157,6 +159,11 @@ def standard_customer_type(c: Column) -> Column:
     return standardize(c, CUSTOMER_TYPES, "UNKNOWN")
 
 
+def erp_customer_type(group: Column) -> Column:
+    """The customer type that an ERP account group stands for."""
+    return F.coalesce(*[F.when(F.trim(group) == code, kind) for code, kind in ERP_ACCOUNT_GROUPS.items()], F.lit("ENTERPRISE"))
+
+
 def standard_category(c: Column) -> Column:
     return standardize(c, CATEGORIES, "OTHER")
 

@@ -24,9 +24,6 @@ ERP_SYSTEM = "ERP_SAP"
 ORDER_SYSTEM = "OLTP_ORDERS"
 PRODUCT_SYSTEM = "MASTER_PRODUCT_DB"
 
-# ERP account groups and the customer type each stages as; any other group is ENTERPRISE.
-ERP_ACCOUNT_GROUPS = {"0001": "RETAIL", "0002": "RETAIL", "0003": "WHOLESALE"}
-
 
 def _customer_ids(df: DataFrame, parity: int) -> DataFrame:
     """Distinct staging ids; CRM rows get even ids and ERP rows odd ids, so the sources never collide."""
@@ -62,11 +59,6 @@ def stage_customers_erp(erp: DataFrame, ctx: RunContext) -> DataFrame:
     """ERP customers whose current row carries no deletion flag, renamed to the staging shape."""
     cur = current_rows(erp, ["kunnr"])
     kept = cur.where(F.col("loevm").isNull() | (F.trim(F.col("loevm")) == ""))
-    group = F.trim(F.col("ktokd"))
-    ctype = None
-    for code, kind in ERP_ACCOUNT_GROUPS.items():
-        ctype = F.when(group == code, F.lit(kind)) if ctype is None else ctype.when(group == code, F.lit(kind))
-    ctype = ctype.otherwise(F.lit("ENTERPRISE"))
     out = kept.select(
         R.blank_to_null(F.col("kunnm")).alias("customer_name"),
         R.blank_to_null(F.lower(F.col("smtp_addr"))).alias("email"),
@@ -76,7 +68,7 @@ def stage_customers_erp(erp: DataFrame, ctx: RunContext) -> DataFrame:
         R.blank_to_null(F.col("land1")).alias("state"),
         R.blank_to_null(F.col("pstlz")).alias("zip_code"),
         R.blank_to_null(F.col("land1")).alias("country"),
-        ctype.alias("customer_type"),
+        R.erp_customer_type(F.col("ktokd")).alias("customer_type"),
         F.lit(ERP_SYSTEM).alias("source_system"),
         F.col("kunnr").alias("source_id"),
         F.lit(ctx.as_of).alias("load_timestamp"),
@@ -140,9 +132,12 @@ def stage_orders_with_quarantine(headers: DataFrame, lines: DataFrame, ctx: RunC
         raw = raw.checkpoint()
     ok = _fits(F.col("_total"), "decimal(12,2)") & _fits(F.col("_tax"), "decimal(12,2)")
     good = raw.where(ok)
-    bad = raw.where(~ok).select(
-        "order_id", "sku", "quantity", "unit_price", "extracted_at", "order_number",
-        F.lit("AMOUNT_OVERFLOW").alias("reason"),
+    bad = raw.where(~ok).distinct().select(
+        F.col("order_number").alias("order_id"), F.col("cust_id").alias("customer_id"), F.col("sku").alias("product_id"),
+        F.to_date("order_date").alias("order_date"), F.col("quantity").alias("order_quantity"), "unit_price",
+        F.col("discount_pct").alias("discount_percent"), F.col("_total").cast("decimal(26,2)").alias("total_amount"),
+        F.col("_tax").cast("decimal(26,2)").alias("tax_amount"), F.col("order_status").alias("status"),
+        F.when(_fits(F.col("_total"), "decimal(12,2)"), "TAX_OVERFLOW").otherwise("TOTAL_OVERFLOW").alias("reason"), "extracted_at",
     )
     # exact repeats of a line collapse first; header columns depend on the order, so all-column distinct is exact
     numbered = number_rows(good.distinct(), ["order_id", "sku", "quantity", "unit_price", "extracted_at"], "stg_order_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.context import RunContext, configure, settle, work_root
 from ledgerline.functions import rules as R
 from ledgerline.operators import aggregates as A
+from ledgerline.operators import buying as B
 from ledgerline.operators import cleansing as C
 from ledgerline.operators import dimensions as W
 from ledgerline.operators import facts as FX
@@ -164,6 +165,18 @@ def stage_orders(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT
     return S.stage_orders(ex.order_headers, ex.order_lines, context(as_of, batch_id, days_back))
 
 
+def stg_orders_quarantine(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30, batch_id: int | None = None) -> DataFrame:
+    """Order lines that staging holds back for an amount too large for its column, those of the bulk-contract desk included.
+
+    They are written under the batch, in place of what it held back before.
+    """
+    ex, wh, ctx = _ex(spark, source_dir), _warehouse(spark, "quarantine"), context(as_of, batch_id, days_back)
+    headers, lines = (ex.table(name).unionByName(ex.table(f"bulk_{name}")) for name in ("order_headers", "order_lines"))
+    held = S.stage_orders_with_quarantine(headers, lines, ctx)[1]
+    wh.write_batch("stg_orders_quarantine", held, ctx.batch_id)
+    return wh.batches("stg_orders_quarantine", batch_id=ctx.batch_id).select(*held.columns, F.col("batch_id").cast("long").alias("batch_id"))
+
+
 def stage_products(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, batch_id: int | None = None) -> DataFrame:
     return S.stage_products(_ex(spark, source_dir).product_master, context(as_of, batch_id))
 
@@ -587,6 +600,25 @@ def forecast_daily_revenue(spark: SparkSession, source_dir: str, horizon: int =
     return O.forecast_daily_revenue(O.daily_revenue(ex.order_headers, ex.order_lines), horizon)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return B.products_bought_together(ex.order_headers, ex.order_lines)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return B.customer_cohort_retention(ex.order_headers, ex.order_lines)
+
+
+def predict_customer_orders(spark: SparkSession, source_dir: str, cutoff: datetime = datetime(2025, 10, 1), horizon_days: int = 92) -> DataFrame:
+    return B.predict_customer_orders(_ex(spark, source_dir).order_headers, cutoff, horizon_days)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    ex = _ex(spark, source_dir)
+    return B.sales_cube(ex.order_headers, ex.order_lines, ex.product_master, ex.crm_accounts, ex.erp_customers)
+
+
 def customer_match_crm_erp(spark: SparkSession, source_dir: str) -> DataFrame:
     ex = _ex(spark, source_dir)
     return M.customer_match_crm_erp(ex.crm_accounts, ex.erp_customers)

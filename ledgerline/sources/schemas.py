@@ -74,6 +74,8 @@ SOURCES = {
     "product_master": PRODUCT_MASTER,
     "order_headers": ORDER_HEADERS,
     "order_lines": ORDER_LINES,
+    "bulk_order_headers": ORDER_HEADERS,
+    "bulk_order_lines": ORDER_LINES,
     "etl_errors": ETL_ERRORS,
     "etl_audit": ETL_AUDIT,
     "quality_checks": QUALITY_CHECKS,

@@ -99,7 +99,20 @@ def test_stage_orders_quarantines_overflow(spark):
     ln = lines(spark, [(1, "SKU-1", D("9999999999"), D("9999999999.99"), t), (1, "SKU-2", D(1), D("1.00"), t)])
     staged, bad = S.stage_orders_with_quarantine(h, ln, CTX)
     assert [r["product_id"] for r in staged.collect()] == ["SKU-2"]
-    assert [r["sku"] for r in bad.collect()] == ["SKU-1"]
+    held = [(r["order_id"], r["product_id"], r["total_amount"], r["reason"]) for r in bad.collect()]
+    assert held == [("ORD-1", "SKU-1", D("99999999989900000000.01"), "TOTAL_OVERFLOW")]
+
+
+def test_overflowing_lines_are_held_back_once_and_by_reason(spark):
+    t = datetime(2025, 12, 10)
+    h = headers(spark, [(1, "ORD-1", "C1", datetime(2025, 12, 9), "NEW", "cash", D("95.00"), t)])
+    price = D("100000000.00")
+    ln = lines(spark, [(1, "LIMIT", D(1999), price, t), (1, "TAX", D(1999), price, t), (1, "TAX", D(1999), price, t),
+                       (1, "TOTAL", D(2000), price, t), (1, "NONE", None, price, t)])
+    staged, bad = S.stage_orders_with_quarantine(h, ln, CTX)
+    # 2,000 x 100,000,000 less 95 percent is the first total of ten billion; its tax on the full amount is 8 percent
+    assert {(r["product_id"], r["reason"]) for r in bad.collect()} == {("LIMIT", "TAX_OVERFLOW"), ("TAX", "TAX_OVERFLOW"), ("TOTAL", "TOTAL_OVERFLOW")}
+    assert bad.count() == 3 and [r["product_id"] for r in staged.collect()] == ["NONE"]
 
 
 def test_stage_products_filter(spark):
