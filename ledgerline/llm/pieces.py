@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import heapq
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ SPACE = "▁"  # how the vocabulary writes a space
 CACHED_WORDS = 500_000
 SHORT = 40  # symbols
 NEVER = float("inf")
+ROWS = 256  # texts encoded and returned together: a batch has thousands, and their pieces take several times the memory
+UNCONFIRMED = 20_000  # words
 
 
 class Encoder(dict):
@@ -120,24 +124,22 @@ def encode_and_decode(text: Column, model_file: str) -> Column:
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_for(model)
-        for texts in batches:
-            ids, decoded = [], []
-            for text in texts:
-                own = encoder.encode(text.as_py() or "")
-                decoded.append(encoder.library.decode(own))
-                ids.append(pa.array(own, pa.int32()))
-                if len(encoder.fresh) > CACHED_WORDS:
-                    encoder.confirm()
-            encoder.confirm()
-            ends = pa.array([0, *_running_total(map(len, ids))], pa.int32())
-            flat = pa.concat_arrays(ids) if ids else pa.array([], pa.int32())
-            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, flat), pa.array(decoded, pa.string())], ["ids", "decoded"])
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                yield encoded(encoder, batch.slice(start, ROWS))
 
     return pieces(text)
 
 
-def _running_total(numbers) -> Iterator[int]:
-    total = 0
-    for n in numbers:
-        total += n
-        yield total
+def encoded(encoder: Encoder, texts: pa.Array) -> pa.Array:
+    ids, ends, decoded = array("i"), [0], []
+    for text in texts:
+        own = encoder.encode(text.as_py() or "")
+        decoded.append(encoder.library.decode(own))
+        ids.extend(own)
+        ends.append(len(ids))
+        if len(encoder.fresh) > UNCONFIRMED:
+            encoder.confirm()
+    encoder.confirm()
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+    return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
