@@ -1,8 +1,9 @@
 """The main text of web pages, by the ratio of text to tags.
 
 The standard library's parser streams a page's events into lines, one for each block of text. The ratios of text to tags per
-line are smoothed with a Gaussian and split by a threshold; lines above it mark where the content is. The article around them
-is returned without what its markup or names call menus, adverts, forms, comments and the like.
+line are smoothed with a Gaussian and split by a threshold; lines above it mark where the content is. The article around them,
+or else the block that encloses them all, is returned without what its markup or names call menus, adverts, forms, comments and
+the like.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ UNCLOSED = frozenset("p li dt dd tr td th thead tbody tfoot option optgroup rt r
 NOT_TEXT = frozenset("script style noscript template head title svg math iframe object canvas audio video select textarea button".split())
 ASIDE = frozenset("nav aside footer form menu dialog".split())
 MAIN = frozenset("article main".split())
+PAGE = frozenset(["", "html", "body"])
+ENCLOSING = PAGE | frozenset("div section center td".split())
 #: Names of classes, ids and roles that mark what isn't the article
 NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb
 breadcrumbs sidebar aside widget widgets footer masthead cookie cookies consent gdpr notice notices notification alert newsletter subscribe subscription
@@ -39,6 +42,7 @@ class Line:
     tags: int
     apart: bool
     main: int | None
+    element: int
     linked: int = 0
 
 
@@ -48,26 +52,28 @@ class Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int | None]] = [("", False, None)]  # tag, stands apart, number of its article
+        self.open: list[tuple[str, bool, int | None, int]] = [("", False, None, 0)]  # tag, stands apart, number of its article, own number
+        self.elements: list[tuple[str, int]] = [("", -1)]  # tag and parent of each, in page order
         self.mains = 0
         self.block()
 
     def block(self) -> None:
-        _, apart, main = self.open[-1]
-        self.lines.append(Line([], 0, apart, main))
+        _, apart, main, element = self.open[-1]
+        self.lines.append(Line([], 0, apart, main, element))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.close_unclosed("p")
         if tag in UNCLOSED:
             self.close_unclosed(tag)
-        _, apart, main = self.open[-1]
+        _, apart, main, parent = self.open[-1]
         apart = apart or tag in NOT_TEXT or tag in ASIDE or tag == "header" and main is None or tag not in ("html", "body", "main") and stands_apart(attrs)
         if tag in MAIN and not apart and main is None:
             self.mains += 1
             main = self.mains
         if tag not in VOID:
-            self.open.append((tag, apart, main))
+            self.open.append((tag, apart, main, len(self.elements)))
+            self.elements.append((tag, parent))
         if tag not in INLINE:
             self.block()
         elif tag == "br":
@@ -116,6 +122,29 @@ def stands_apart(attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+def enclosed(page: Lines, lines: list[tuple[str, Line]], content: np.ndarray) -> list[str]:
+    """The texts of the smallest block around all content lines, and around more than one line if the page has more."""
+    tags, parents = zip(*page.elements)
+    own = np.array([x.element for _, x in lines])
+    shown = np.array([not x.apart for _, x in lines])
+    held = np.bincount(own[shown], minlength=len(tags)).tolist()  # lines in each element
+    for i in range(len(tags) - 1, 0, -1):  # parents have smaller numbers
+        held[parents[i]] += held[i]
+    block, other = int(own[content].min()), int(own[content].max())
+    while block != other:
+        block, other = min(block, other), parents[max(block, other)]
+    while block and (tags[block] not in ENCLOSING or held[block] < 2):
+        block = parents[block]
+    end = next((i for i in range(block + 1, len(parents)) if parents[i] < block), len(parents))
+    inside = shown & (own >= block) & (own < end)
+    if tags[block] in PAGE:  # encloses the menus too: rows of links before and after the content
+        links = np.array([x.linked > 0 and x.linked >= len(text) for text, x in lines])
+        beside = np.append(False, links[:-1]) | np.append(links[1:], False)
+        at = np.arange(len(lines))
+        inside &= ~(links & beside) | (at >= content[0]) & (at <= content[-1])
+    return [lines[i][0] for i in np.flatnonzero(inside)]
+
+
 def main_text(html: str) -> str:
     """The article's blocks, white space within each reduced to single spaces, joined by empty lines; empty if there is none."""
     page = Lines()
@@ -135,7 +164,7 @@ def main_text(html: str) -> str:
     articles = {lines[i][1].main for i in content} - {None}
     if articles:
         return "\n\n".join(text for text, x in lines if not x.apart and x.main in articles)
-    return "\n\n".join(text for text, x in lines[content[0]:content[-1] + 1] if not x.apart)
+    return "\n\n".join(enclosed(page, lines, content))
 
 
 def extract_main_text(html: Column) -> Column:

@@ -22,6 +22,15 @@ def test_page_without_article_element():
     assert main_text(html).split("\n\n") == ["Title", TEXT, "Short.", TEXT]
 
 
+def test_short_title_and_closing_paragraphs_without_article_element():
+    menu = "".join(f"<div><a href='/{i}'>item {i}</a></div>" for i in range(12))
+    want = ["A short name", *[(TEXT * 5)[:400]] * 5, "So it ended.", "Good night."]
+    story = f"<h1>{want[0]}</h1>" + "".join(f"<p>{text}</p>" for text in want[1:])
+    for html in (f"<div><div>{story}</div></div>", f"<section>{story}</section>", story):
+        assert main_text(f"<body>{menu}{html}{menu}</body>").split("\n\n") == want
+    assert main_text(f"<body>{menu}<div><div>Name</div><div>{TEXT}</div></div>{menu}</body>").split("\n\n") == ["Name", TEXT]
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "<html><script>x</script>", 4: "plain & simple", 5: "<article>" + f"<p>{TEXT}" * 5000, 6: "<b>" * 3000 + "deep", 7: "<p>a < b </ p > &#x41;"}
     df = spark.createDataFrame(list(pages.items()), "page_id long, html string")
