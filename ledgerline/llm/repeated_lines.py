@@ -1,8 +1,9 @@
-"""Lines that occur again, exactly or with one word changed, removed from all documents but the earliest place.
+"""Lines that occur again, exactly or with one word in ten changed, removed from all documents but the earliest place.
 
-Edits are counted in words. Two lines within one edit agree once the right word is deleted from one or both, so every line emits
-its deletion neighbourhood, the hash of what is left without each of its words, and equal hashes meet in an aggregation. Only lines
-that share a half with another line can have such a neighbour, since one edit leaves one half alone; the others emit nothing.
+Edits are counted in words. Each edit changes only phrases that it touches, so of more separate phrases than edits one stays. Every
+line emits its phrases with the least hashes, as many as it takes to hold that many separate ones; two lines within their edits
+then have an emitted phrase in common. Among the lines that share one, the counts of their words rule out most pairs, and the edit
+distance settles the others.
 """
 
 from __future__ import annotations
@@ -11,18 +12,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.context import settle
 from ledgerline.llm.rolling import Words, chunks
 
-LEAST_WORDS = 10  # one word in ten may differ; shorter lines must be equal
-HALVES = ["half_a", "half_b", "half_c", "half_d"]
+LEAST_WORDS = 10  # one word in so many may differ; shorter lines must be equal
+PHRASE = 4  # words
+SHARES = [0.06, 0.08, 0.1, 0.12, 0.14, 0.17, 0.2, 0.25, 0.3, 0.4, 0.5, 0.7, 1]  # of a line's phrases, tried in turn
+BINS = 64
 
 
-def lines_of(docs: DataFrame, least_words: int) -> DataFrame:
-    """``row``, ``number``, ``line`` (a hash of the words) and hashes of its halves, for every line with words."""
+def lines_of(docs: DataFrame) -> DataFrame:
+    """``row``, ``number`` and ``line`` (a hash of the words) for every line with words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -30,22 +33,56 @@ def lines_of(docs: DataFrame, least_words: int) -> DataFrame:
             for first_text, content, borders in chunks(batch.column(1)):
                 words = Words(content, borders)
                 first, end = words.lines()
-                n, of = end - first, words.slices.of
-                halves = []
-                for longer in (n, n + 1):  # the length of the longer line of a pair
-                    half = longer // 2
-                    halves += [of(first, first + half) ^ mark(longer, 0), of(end - half, end) ^ mark(longer, 1)]
-                short = n < least_words
-                columns = [rows[first_text + words.text[first]], words.line[first], of(first, end).view(np.int64)]
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), *(pa.array(h.view(np.int64), mask=short) for h in halves)], ["row", "number", "line", *HALVES])
+                columns = [rows[first_text + words.text[first]], words.line[first], words.slices.of(first, end).view(np.int64)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["row", "number", "line"])
 
-    schema = "row long, number long, line long, " + ", ".join(f"{h} long" for h in HALVES)
-    return docs.select("row", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(read, schema)
+    return docs.select("row", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(read, "row long, number long, line long")
 
 
-def mark(length: np.ndarray, side: int) -> np.ndarray:
-    return (2 * length + side).astype(np.uint64) * np.uint64(0x9FB21C651E98DF25)
+def phrases_of(docs: DataFrame, least_words: int) -> DataFrame:
+    """``key`` and ``line``: the hashes of the phrases by which near lines meet."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, content, borders in chunks(batch.column(0)):
+                words = Words(content, borders)
+                first, end = words.lines()
+                long_ = end - first >= least_words
+                of, keys = least_phrases(words, first[long_], end[long_], least_words)
+                lines = words.slices.of(first[long_], end[long_])[of]
+                order = np.lexsort((lines, keys))
+                lines, keys = lines[order], keys[order]
+                new = np.append(True, (lines[1:] != lines[:-1]) | (keys[1:] != keys[:-1]))[:len(keys)]
+                yield pa.RecordBatch.from_arrays([pa.array(x[new].view(np.int64)) for x in (keys, lines)], ["key", "line"])
+
+    return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(read, "key long, line long")
+
+
+def least_phrases(words: Words, first: np.ndarray, end: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of each line's phrases up to a hash below which more of them are separate than the line may have edits."""
+    size, total = min(PHRASE, least_words // 2), len(words.text)
+    at = np.arange(max(0, total - size + 1))
+    hashes = words.slices.of(at, at + size)
+    limit, open_ = np.zeros(len(first), np.uint64), np.arange(len(first))
+    for share in SHARES:
+        most = np.uint64(min(int(share * 2**64), 2**64 - 1))
+        following = np.full(total + size + 1, total + size)  # the next phrase below the limit
+        following[:len(at)] = np.where(hashes <= most, at, total + size)
+        following = np.minimum.accumulate(following[::-1])[::-1]
+        live, place = open_, following[first[open_]]
+        missing = (end - first)[open_] // least_words + 1
+        while len(live):
+            fits = place + size <= end[live]
+            live, place, missing = live[fits], place[fits] + size, missing[fits] - 1
+            limit[live[missing == 0]] = most
+            live, place, missing = live[missing > 0], place[missing > 0], missing[missing > 0]
+            place = following[place]
+        open_ = open_[limit[open_] == 0]
+    counts = np.maximum(end - first - size + 1, 0)
+    of = np.repeat(np.arange(len(first)), counts)
+    at = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + first[of]
+    low = hashes[at] <= limit[of]
+    return of[low], hashes[at[low]]
 
 
 def chosen_lines(text: Column, wanted: Column) -> Column:
@@ -60,76 +97,150 @@ def chosen_lines(text: Column, wanted: Column) -> Column:
     return choose(text, wanted)
 
 
-def neighbourhood(words: Column) -> Column:
-    """The hash of a line without each of its words, in their order."""
+def word_counts(words: Column) -> Column:
+    """``n``, the number of words, and ``bag``, how many fall into each bin, 255 at most."""
 
-    @F.arrow_udf("array<long>")
-    def variants(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<n: int, bag: binary>")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lines in batches:
-            keys, ends = [np.empty(0, np.int64)], [0]
+            n, bags = [np.empty(0, np.int64)], []
             for _, content, borders in chunks(lines):
-                words = Words(content, borders)
-                first, end = words.lines()
-                keys.append(words.without_each(first, end).view(np.int64))
-                ends += (ends[-1] + end).tolist()
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))
+                found, texts = Words(content, borders), len(borders) - 1
+                at = np.arange(len(found.text))
+                bins = (found.slices.of(at, at + 1) >> np.uint64(58)).astype(np.int64)
+                table = np.bincount(found.text * BINS + bins, minlength=texts * BINS).reshape(texts, BINS)
+                n.append(table.sum(1))
+                bags += [bag.tobytes() for bag in np.minimum(table, 255).astype(np.uint8)]
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(n), pa.int32()), pa.array(bags, pa.binary())], ["n", "bag"])
+
+    return count(words)
+
+
+def pairs_alike(members: DataFrame, least_words: int, all_earlier: bool) -> DataFrame:
+    """``line`` and ``earlier``, for lines with a common key whose word counts allow them to be near.
 
-    return variants(words)
+    Each ``open`` line is compared with the earliest line of its key, or with all earlier ones but that.
+    """
+
+    def alike(n: np.ndarray, bags: np.ndarray, one: np.ndarray | int, other: np.ndarray | slice) -> np.ndarray:
+        apart = np.abs(bags[other] - bags[one]).sum(1, dtype=np.int32) + np.abs(n[other] - n[one])
+        return apart <= 2 * (np.minimum(n[other], n[one]) // least_words)  # an edit changes two counts, or one and the length
+
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        keys, lines, n, open_ = (rows[c].to_numpy() for c in ("key", "line", "n", "open"))
+        bags = np.frombuffer(b"".join(rows["bag"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        start = np.repeat(starts, np.diff(np.append(starts, len(keys))))
+        at = np.arange(len(keys))
+        if all_earlier:
+            found = [np.empty((2, 0), np.int64)]
+            for i in np.flatnonzero(open_ & (at > start + 1)):
+                near = start[i] + 1 + np.flatnonzero(alike(n, bags, i, slice(start[i] + 1, i)))
+                found.append(np.stack([np.full(len(near), i), near]))
+            one, other = np.concatenate(found, 1)
+        else:
+            one = np.flatnonzero(open_ & (at > start))
+            one = one[alike(n, bags, one, start[one])]
+            other = start[one]
+        pairs = np.unique(np.stack([lines[one], lines[other]]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["line", "earlier"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []  # of the last key, which may go on
+        for batch in batches:
+            if not len(batch):
+                continue
+            keys = batch["key"].to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))
+            if last or rest and rest[0]["key"][0].as_py() != keys[0]:
+                yield compare(pa.Table.from_batches([*rest, batch.slice(0, last)]))
+                rest = []
+            rest.append(batch.slice(last))
+        if rest:
+            yield compare(pa.Table.from_batches(rest))
 
+    dealt = members.repartition("key").sortWithinPartitions("key", "first", "line")
+    return dealt.select("key", "line", "n", "bag", "open").mapInArrow(read, "line long, earlier long").distinct()
 
-def within_one_edit(one: Column, other: Column) -> Column:
-    """Whether a word inserted, deleted or replaced turns one line into the other."""
+
+def within_edits(one: Column, other: Column, least_words: int) -> Column:
+    """Whether inserting, deleting or replacing one word in ``least_words`` of the shorter line turns one into the other."""
 
     @F.arrow_udf("boolean")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([one_edit(a.as_py().encode().split(), b.as_py().encode().split()) for a, b in zip(left, right)], pa.bool_())
+        pairs = ((a.as_py().encode().split(), b.as_py().encode().split()) for a, b in zip(left, right))
+        return pa.array([distance(a, b) <= min(len(a), len(b)) // least_words for a, b in pairs], pa.bool_())
 
     return compare(one, other)
 
 
-def one_edit(a: list[bytes], b: list[bytes]) -> bool:
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    return a[same + 1:] == b[same + 1:] or a[same:] == b[same + 1:] or a[same + 1:] == b[same:]
-
-
-def near_lines(places: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """``line``: those within one edit of a line that occurs earlier. ``lines`` has each distinct line with its ``first`` place."""
-    halves = places.select("line", F.explode(F.array(*HALVES)).alias("half")).where("half is not null")
-    shared = halves.groupBy("half").agg(F.min("line").alias("least"), F.max("line").alias("most")).where("least < most").select("half")
-    sharing = halves.join(shared, "half", "left_semi").select("line").distinct()
-    wanted = lines.join(sharing, "line").groupBy("first.row").agg(
+def distance(a: list[bytes], b: list[bytes]) -> int:
+    """Words to insert, delete or replace. A column of the table of distances is kept as the bits of its steps up and down."""
+    shorter = min(len(a), len(b))
+    head = next((i for i in range(shorter) if a[i] != b[i]), shorter)
+    tail = next((i for i in range(shorter - head) if a[-1 - i] != b[-1 - i]), shorter - head)
+    a, b = a[head:len(a) - tail], b[head:len(b) - tail]
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[bytes, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, len(a) - 1
+    up, down, edits = every, 0, len(a)
+    for word in b:
+        same = places.get(word, 0)
+        level = (((same & up) + up) ^ up) | same | down
+        right_up, right_down = down | every & ~(level | up), up & level
+        edits += (right_up >> last & 1) - (right_down >> last & 1)
+        right_up, right_down = right_up << 1 | 1, right_down << 1
+        up, down = every & (right_down | ~(same | down | right_up)), every & right_up & (same | down)
+    return edits
+
+
+def near_lines(lines: DataFrame, texts: DataFrame, least_words: int) -> DataFrame:
+    """``line``: those near a line that occurs earlier. ``lines`` has each distinct line with its ``first`` place."""
+    of_key = Window.partitionBy("key")
+    keys = phrases_of(texts, least_words).withColumn("least", F.min("line").over(of_key)).withColumn("most", F.max("line").over(of_key))
+    shared = settle(keys.where("least < most").select("key", "line").distinct())
+    # Keys with the same lines say the same; one of them is enough
+    groups = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("line").alias("a"), F.bit_xor(F.xxhash64("line")).alias("b"))
+    shared = shared.join(groups.groupBy("n", "a", "b").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+    wanted = lines.join(shared.select("line").distinct(), "line").groupBy("first.row").agg(
         F.collect_list(F.struct("line", "first.number")).alias("wanted"))
     found = texts.join(wanted, "row").select(F.explode(chosen_lines(F.col("text"), F.col("wanted"))).alias("l")).select("l.*").dropDuplicates(["line"])
     candidates = settle(found.join(lines, "line"))
+    counted = candidates.select("line", "first", word_counts(F.col("words")).alias("c")).select("line", "first", "c.*")
+    members = settle(shared.join(counted, "line"))
 
-    keys = candidates.select("line", "first", neighbourhood(F.col("words")).alias("keys"))
-    without = keys.select("line", "first", F.size("keys").alias("n"), F.posexplode("keys").alias("place", "key"))
-    earliest = without.groupBy("key", "place", "n").agg(F.min(F.struct("first", "line")).alias("early"), F.count(F.lit(1)).alias("many")).where("many > 1")
-    replaced = without.join(earliest, ["key", "place", "n"]).where(F.col("early.first") < F.col("first")).select("line", F.col("early.line").alias("earlier"))
-    whole = candidates.select(F.col("line").alias("key"), F.col("first").alias("own"))
-    longer = without.join(whole, "key").select(
-        F.when(F.col("own") < F.col("first"), F.col("line")).otherwise(F.col("key")).alias("line"),
-        F.when(F.col("own") < F.col("first"), F.col("key")).otherwise(F.col("line")).alias("earlier"))
-    pairs = replaced.unionByName(longer).distinct()
     own, other = candidates.select("line", "words"), candidates.select(F.col("line").alias("earlier"), F.col("words").alias("others"))
-    return pairs.join(own, "line").join(other, "earlier").where(within_one_edit(F.col("words"), F.col("others"))).select("line").distinct()
+
+    def near(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(own, "line").join(other, "earlier")
+        return settle(both.where(within_edits(F.col("words"), F.col("others"), least_words)).select("line").distinct())
+
+    some = near(pairs_alike(members.withColumn("open", F.lit(True)), least_words, all_earlier=False))
+    left = members.join(some.withColumn("near", F.lit(True)), "line", "left").withColumn("open", F.col("near").isNull())
+    return some.unionByName(near(pairs_alike(left, least_words, all_earlier=True)))
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with repeated lines taken out of the text, and ``removed``, how many went.
 
     A line stays in its earliest place, by document id (NULL last) and line number, and goes everywhere else. Lines of
-    ``least_words`` or more words also go where an earlier line differs in one word only, even if that one goes itself. White space
-    between words doesn't matter. Lines without words always stay, and so do documents, even with nothing left. A NULL text
+    ``least_words`` (2 at least) or more words also go where an earlier line differs in no more than one word in ``least_words`` of
+    the shorter one, even if that one goes itself. White space between words doesn't matter. Lines without words always stay, and so do documents, even with nothing left. A NULL text
     stays NULL. Rows that repeat in id and text count as one document. A column named ``removed`` is replaced.
     """
+    if least_words < 2:
+        raise ValueError("least_words must be 2 or more")
     own = docs.drop("removed")
     keyed = own.withColumn("_row", F.xxhash64(doc_id, text))
     texts = keyed.select(F.col("_row").alias("row"), F.col(text).alias("text"))
     ids = keyed.select(F.col("_row").alias("row"), F.struct(F.col(doc_id).isNull().alias("absent"), F.col(doc_id).alias("id")).alias("id"))
-    places = settle(lines_of(texts, least_words).join(ids.dropDuplicates(["row"]), "row").withColumn("place", F.struct("id", "row", "number")))
+    places = settle(lines_of(texts).join(ids.dropDuplicates(["row"]), "row").withColumn("place", F.struct("id", "row", "number")))
     lines = settle(places.groupBy("line").agg(F.min("place").alias("first")))
-    gone = near_lines(places, lines, texts).withColumn("_near", F.lit(True))
+    gone = near_lines(lines, texts, least_words).withColumn("_near", F.lit(True))
     fate = lines.join(gone, "line", "left")
     removed = places.join(fate, "line").where(F.col("_near") | (F.col("place") != F.col("first"))).select(F.col("row").alias("_row"), "number").distinct()
     numbers = removed.groupBy("_row").agg(F.collect_list("number").alias("_numbers"))

@@ -75,11 +75,3 @@ class Words:
         new[1:] = (self.text[1:] != self.text[:-1]) | (self.line[1:] != self.line[:-1])
         first = np.flatnonzero(new)
         return first, np.append(first[1:], len(new)).astype(np.int64)
-
-    def without_each(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """For every word, the hash of its line without it, equal to the hash of a line that never had it."""
-        at, s = np.arange(len(self.text)), self.slices
-        first, end = np.repeat(first, end - first), np.repeat(end, end - first)
-        before = (s.sums[at] - s.sums[first]) * s.back[first]
-        after = (s.sums[end] - s.sums[at + 1]) * s.back[at + 1]
-        return mixed(before + after * powers(BASE, len(at) + 1)[at - first])

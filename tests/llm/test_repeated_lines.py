@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ledgerline.llm.repeated_lines import one_edit, remove_repeated_lines
+from ledgerline.llm.repeated_lines import distance, remove_repeated_lines
 
 
 def plain_distance(a, b):
@@ -23,7 +23,8 @@ def plain_removal(docs, least_words):
         for line in (text or "").split("\n"):
             words = tuple(line.encode().split())
             again = words in earlier or len(words) >= least_words and any(
-                len(e) >= least_words and plain_distance(words, e) <= 1 for e in earlier if abs(len(e) - len(words)) < 2)
+                len(e) >= least_words and plain_distance(words, e) <= min(len(words), len(e)) // least_words for e in earlier
+                if abs(len(e) - len(words)) <= len(words) // least_words)
             if not words or not again:
                 lines.append(line)
             if words:
@@ -65,8 +66,24 @@ def test_no_documents(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
-def test_one_edit():
+def test_distance():
     rnd = random.Random(2)
     for _ in range(3000):
         a, b = ([rnd.choice([b"x", b"y"]) for _ in range(rnd.randint(1, 6))] for _ in range(2))
-        assert one_edit(a, b) == (plain_distance(a, b) <= 1)
+        assert distance(a, b) == plain_distance(a, b)
+
+
+@pytest.mark.parametrize("length", [20, 60, 215])
+def test_edits_grow_with_the_line(spark, length):
+    rnd = random.Random(length)
+    line, most = [f"w{i}" for i in range(length)], length // 10
+    docs = {0: " ".join(line)}
+    for i in range(1, 13):
+        edits = most + i % 2 * 2
+        changed = list(line)
+        for at in rnd.sample(range(length), edits) if i % 3 else range(5, 5 + edits * 9, 9)[:edits]:
+            changed[at % length] = f"new{i}-{at}"
+        docs[i] = " ".join(changed)
+    got = remove_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == plain_removal(docs, 10)
+    assert sum(r["removed"] for r in got) >= 6
