@@ -18,6 +18,7 @@ from ledgerline.llm.similar_vectors import usable
 
 BANDS = 8  # length groups to each doubling of the length
 PART_ROWS, QUERY_ROWS, FIRST_LOOK = 32768, 4096, 1024
+BUCKETS = 256  # ranked apart before the longest vectors of all are
 STEEP = 0.8  # from this cosine on, a coordinate rules out more than the length does
 ROWS_AT_ONCE = 64
 
@@ -44,8 +45,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str =
     blocks = F.pmod(F.xxhash64("query_id"), F.col("blocks"))
     ask = ask.join(sizes, "size").withColumn("block", blocks).drop("blocks")
 
-    longest = all_rows.withColumn("_n", F.row_number().over(Window.partitionBy("size").orderBy(F.desc("length"), "vec_id"))).where(F.col("_n") <= FIRST_LOOK)
-    first = _best(ask.withColumn("floor", F.lit(None).cast("long")), longest.withColumn("band", F.lit(0)).withColumn("part", F.lit(0)), sizes, k)
+    first = _best(ask.withColumn("floor", F.lit(None).cast("long")), longest_vectors(all_rows).withColumn("band", F.lit(0)).withColumn("part", F.lit(0)), sizes, k)
     floors = first.groupBy("query_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("floor"))
 
     bands = all_rows.groupBy("size", "band").agg(F.max("length").alias("longest"), F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts"))
@@ -57,6 +57,15 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str =
     return _best(asked, dealt, sizes, k).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def longest_vectors(rows: DataFrame) -> DataFrame:
+    """The ``FIRST_LOOK`` longest vectors of each size. Only ids and lengths are ranked, first within buckets, then among their winners."""
+    ranked = rows.select("size", "length", "vec_id", F.pmod(F.xxhash64("vec_id"), F.lit(BUCKETS)).alias("bucket"))
+    for keys in (["size", "bucket"], ["size"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("length"), "vec_id")
+        ranked = ranked.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= FIRST_LOOK).drop("_n")
+    return rows.join(F.broadcast(ranked.select("size", "vec_id")), ["size", "vec_id"], "left_semi")
+
+
 def _best(ask: DataFrame, rows: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
     """The best ``k`` of each band's part for every query sent there."""
     rows = rows.join(sizes, "size").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

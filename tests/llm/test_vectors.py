@@ -71,6 +71,16 @@ def test_top_products_equal_all_products(spark, monkeypatch, stretch):
     assert len(got) == len(want)
 
 
+def test_longest_vectors_are_ranked_in_buckets_and_without_components(spark, monkeypatch):
+    monkeypatch.setattr(top_products, "FIRST_LOOK", 7)
+    rows = spark.range(3000).selectExpr("id as vec_id", "cast(id % 2 as int) as size", "cast(id * 37 % 500 as double) as length", "array(id) as v")
+    longest = top_products.longest_vectors(rows)
+    want = {i for size in (0, 1) for i in sorted(range(size, 3000, 2), key=lambda i: (-(i * 37 % 500), i))[:7]}
+    assert {r["vec_id"] for r in longest.collect()} == want
+    windows = [line for line in longest._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Window [row_number" in line]
+    assert len(windows) == 2 and "bucket" in windows[1]
+
+
 def test_forest_connects_what_the_links_connect():
     a, b = np.array([3, 4, 4, 9, 6]), np.array([4, 8, 3, 2, 6])
     nodes, roots = meetings.forest(10, a, b)
