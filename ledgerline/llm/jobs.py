@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from ledgerline.context import work_root
 from ledgerline.llm.extraction import extract_main_text
 from ledgerline.llm.mixing import mix_sources
+from ledgerline.llm.periodic_runs import find_runs
 from ledgerline.llm.pieces import encode_and_decode
+from ledgerline.llm.prefixes import ends_digests, shared_prefixes
 from ledgerline.llm.quality import Rules, learn_rules, with_quality
 from ledgerline.llm.repeated_lines import remove_repeated_lines
 from ledgerline.llm.repeats import remove_repeats
 from ledgerline.llm.simhash import near_duplicate_groups
 from ledgerline.llm.similar_vectors import similar_vectors
 from ledgerline.llm.top_products import top_products
+from ledgerline.llm.url_filters import judge_urls
 from ledgerline.llm.warc import merged_index, read_captures, write_archives
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -106,3 +109,35 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality score of every document, and which ones were held out from learning."""
     scored = with_quality(table(spark, source_dir, "documents").select("doc_id", "text"), quality_rules(spark, source_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def word_loops(docs: DataFrame) -> DataFrame:
+    """The runs of words that come round again and again in each document of ``docs``: the strongest, and digests of all and of what stays.
+
+    The strongest run has the most rounds; of equals, the first and then the shortest period.
+    """
+    found = docs.select("doc_id", find_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    more = F.aggregate("runs", F.lit(None).cast("struct<start: long, length: long, period: long>"), lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], F.concat(run["period"], F.lit("\n"))))
+    return found.withColumn("best", more).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+#: Which parts of which domains to take pages from
+URL_RULES = """SELECT * FROM VALUES
+    ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+    ('com', '/fr/', 'allow'), ('com', '/de/', 'block') AS rules(host, path, verdict)"""
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return judge_urls(table(spark, source_dir, "pages").select("page_id", "url"), spark.sql(URL_RULES)).drop("url")
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations share, with what processing it once would save, and a digest of the conversations that end there."""
+    nodes, ends = shared_prefixes(turns, conversations)
+    return nodes.join(ends_digests(ends), "node", "left").withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))).drop("node")
