@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.context import settle
 from ledgerline.llm.mixing import word_count
 
+NODE = ["depth", "a", "b"]
 SUMS = ["leaves", "saved"]
 
 
@@ -58,7 +59,8 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) ->
     ids = turns.select("conv_id") if conversations is None else turns.select("conv_id").unionByName(conversations.select("conv_id"))
     rows = settle(beginnings(turns, ids))
     nodes = settle(rows.groupBy("node").agg(
-        F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), F.first("words").alias("words"), F.first("parent").alias("parent")))
+        F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs"), F.max("words").alias("words"), only("parent").alias("parent")).withColumn(
+        "parent", F.when(F.col("node.depth") > 0, F.col("parent"))))
     children = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("n_children"))
     known = settle(nodes.join(children, "node", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0)).cast("long")))
     tree = known.select("node", "parent", (F.col("n_children") == 0).cast("long").alias("leaves"), ((F.col("n_convs") - 1) * F.col("words")).alias("saved"))
@@ -72,15 +74,23 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) ->
     return result, rows.where("last").select("conv_id", "node")
 
 
+def only(node: str) -> Column:
+    """The one node in a group. Taken field by field, which Spark aggregates without sorting."""
+    return F.struct(*[F.min(f"{node}.{field}").alias(field) for field in NODE])
+
+
 def coin(node: str, throw: int) -> Column:
     return F.coalesce(F.xxhash64(F.lit(throw), node) % 2 == 0, F.lit(False))
 
 
 def subtree_sums(tree: DataFrame) -> DataFrame:
-    """``node`` and the sums of ``leaves`` and ``saved`` over its subtree, for a tree of ``node`` and ``parent`` (NULL for a root)."""
+    """``node`` and the sums of ``leaves`` and ``saved`` over its subtree, for a tree of ``node`` and ``parent`` (NULL for a root).
+
+    Nodes are structs of ``depth``, ``a`` and ``b``; any values that tell them apart will do.
+    """
     live, removed = tree, []
     while True:
-        children = live.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("child"))
+        children = live.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("n"), only("node").alias("child"))
         throw = len(removed)
         single = (F.col("n") == 1) & F.col("parent").isNotNull() & coin("node", throw) & ~coin("parent", throw)
         state = settle(live.join(children, "node", "left").withColumn("compressed", F.coalesce(single, F.lit(False))))

@@ -1,9 +1,12 @@
 """Lines that occur again, exactly or with one word in ten changed, removed from all documents but the earliest place.
 
-Edits are counted in words. Each edit changes only phrases that it touches, so of more separate phrases than edits one stays. Every
-line emits its phrases with the least hashes, as many as it takes to hold that many separate ones; two lines within their edits
-then have an emitted phrase in common. Among the lines that share one, the counts of their words rule out most pairs, and the edit
-distance settles the others.
+Edits are counted in words. Lines that may have one edit meet by their deletion neighbourhood: each emits its first words with one
+of them deleted, in all variants, and two lines within one edit have a variant in common. Longer lines may have more edits, whose
+variants would run into hundreds a line. They are cut into phrases instead, of which more are separate than the line may have
+edits, so that one of them has none: each line emits its phrases with the least hashes, as many as that takes.
+
+Lines that share a key meet in portions of bounded size. There the counts of their words rule out most pairs, the edit distance of
+the whole lines settles the others, and what comes out is only which lines are near an earlier one.
 """
 
 from __future__ import annotations
@@ -12,50 +15,52 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.context import settle
-from ledgerline.llm.rolling import Words, chunks
+from ledgerline.llm.meetings import in_portions, whole_runs
+from ledgerline.llm.rolling import Slices, Words, chunks, mixed
 
 LEAST_WORDS = 10  # one word in so many may differ; shorter lines must be equal
+WINDOW = 6  # first words of a line whose deletion variants it emits
 PHRASE = 4  # words
 SHARES = [0.06, 0.08, 0.1, 0.12, 0.14, 0.17, 0.2, 0.25, 0.3, 0.4, 0.5, 0.7, 1]  # of a line's phrases, tried in turn
 BINS = 64
+SECOND = np.uint64(0x5851F42D4C957F2D)
+ROWS_AT_ONCE = 1 << 16
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``row``, ``number`` and ``line`` (a hash of the words) for every line with words."""
+def lines_of(docs: DataFrame, least_words: int) -> DataFrame:
+    """Every line with words: its document's ``row`` and ``id``, its ``number``, two independent hashes of its words, and its ``keys``."""
+    schema = StructType([*docs.select("row", "id").schema, *StructType.fromDDL("number long, line long, check long, keys array<long>")])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(0).to_numpy()
-            for first_text, content, borders in chunks(batch.column(1)):
+            for first_text, content, borders in chunks(batch.column(2)):
                 words = Words(content, borders)
                 first, end = words.lines()
-                columns = [rows[first_text + words.text[first]], words.line[first], words.slices.of(first, end).view(np.int64)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["row", "number", "line"])
-
-    return docs.select("row", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(read, "row long, number long, line long")
-
+                of, keys = meeting_keys(words, first, end, least_words)
+                order = np.argsort(of, kind="stable")
+                limits = pa.array(np.searchsorted(of[order], np.arange(len(first) + 1)), pa.int32())
+                texts = pa.array(first_text + words.text[first])
+                hashes = words.slices.of(first, end), Slices(mixed(words.hashes ^ SECOND)).of(first, end)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(texts), batch.column(1).take(texts), pa.array(words.line[first]), *(pa.array(h.view(np.int64)) for h in hashes),
+                    pa.ListArray.from_arrays(limits, pa.array(keys[order].view(np.int64)))], schema.names)
 
-def phrases_of(docs: DataFrame, least_words: int) -> DataFrame:
-    """``key`` and ``line``: the hashes of the phrases by which near lines meet."""
+    return docs.select("row", "id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(read, schema)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, content, borders in chunks(batch.column(0)):
-                words = Words(content, borders)
-                first, end = words.lines()
-                long_ = end - first >= least_words
-                of, keys = least_phrases(words, first[long_], end[long_], least_words)
-                lines = words.slices.of(first[long_], end[long_])[of]
-                order = np.lexsort((lines, keys))
-                lines, keys = lines[order], keys[order]
-                new = np.append(True, (lines[1:] != lines[:-1]) | (keys[1:] != keys[:-1]))[:len(keys)]
-                yield pa.RecordBatch.from_arrays([pa.array(x[new].view(np.int64)) for x in (keys, lines)], ["key", "line"])
 
-    return docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(read, "key long, line long")
+def meeting_keys(words: Words, first: np.ndarray, end: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of every key; two lines within their edits have one in common."""
+    n = end - first
+    one, more = np.flatnonzero((n >= least_words) & (n <= 2 * least_words)), np.flatnonzero(n >= 2 * least_words)
+    of, phrases = least_phrases(words, first[more], end[more], least_words)
+    start, size = first[one], min(WINDOW, least_words)
+    variants = [words.slices.without(start, start + i, start + size) for i in range(size)]
+    return np.concatenate([more[of], np.tile(one, size)]), np.concatenate([phrases, *variants])
 
 
 def least_phrases(words: Words, first: np.ndarray, end: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,93 +90,90 @@ def least_phrases(words: Words, first: np.ndarray, end: np.ndarray, least_words:
     return of[low], hashes[at[low]]
 
 
-def chosen_lines(text: Column, wanted: Column) -> Column:
-    @F.arrow_udf("array<struct<line: long, words: string>>")
-    def choose(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        out = []
-        for text, found in zip(texts, lists):
-            lines = text.as_py().split("\n")
-            out.append([{"line": w["line"], "words": lines[w["number"]]} for w in found.as_py()])
-        return pa.array(out, pa.list_(pa.struct([("line", pa.int64()), ("words", pa.string())])))
+def shared_keys(keyed: DataFrame) -> DataFrame:
+    """``key`` and ``line``, for lines that share a key with others.
 
-    return choose(text, wanted)
+    Keys with the same lines say the same, so a key is replaced by a hash of its lines, unless it has very many.
+    """
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []  # of the last key, which may go on
+        crowded = None  # a key whose first lines have left already
+        for batch in batches:
+            keys, lines = (np.concatenate([*(h[i] for h in held), batch.column(i).to_numpy()]) for i in (0, 1))
+            last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            yield named(keys[:last], lines[:last], crowded)
+            held = [(keys[last:], lines[last:])]
+            if len(keys) - last > ROWS_AT_ONCE or len(keys) and keys[-1] == crowded:
+                crowded = keys[-1]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[last:]), pa.array(lines[last:])], ["key", "line"])
+                held = []
+        if held:
+            yield named(*held[0], crowded)
+
+    def named(keys: np.ndarray, lines: np.ndarray, crowded: int | None) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        sizes = np.diff(np.append(starts, len(keys)))
+        if len(keys):
+            name = np.add.reduceat(mixed(lines.view(np.uint64) ^ SECOND), starts).view(np.int64)
+            keys = np.repeat(np.where(keys[starts] == crowded, keys[starts], name) if crowded is not None else name, sizes)
+        shared = np.repeat(sizes > 1, sizes) | (keys == crowded if crowded is not None else False)
+        return pa.RecordBatch.from_arrays([pa.array(keys[shared]), pa.array(lines[shared])], ["key", "line"])
+
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(read, "key long, line long").distinct()
 
-def word_counts(words: Column) -> Column:
-    """``n``, the number of words, and ``bag``, how many fall into each bin, 255 at most."""
 
-    @F.arrow_udf("struct<n: int, bag: binary>")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lines in batches:
-            n, bags = [np.empty(0, np.int64)], []
-            for _, content, borders in chunks(lines):
-                found, texts = Words(content, borders), len(borders) - 1
-                at = np.arange(len(found.text))
-                bins = (found.slices.of(at, at + 1) >> np.uint64(58)).astype(np.int64)
-                table = np.bincount(found.text * BINS + bins, minlength=texts * BINS).reshape(texts, BINS)
-                n.append(table.sum(1))
-                bags += [bag.tobytes() for bag in np.minimum(table, 255).astype(np.uint8)]
-            yield pa.StructArray.from_arrays([pa.array(np.concatenate(n), pa.int32()), pa.array(bags, pa.binary())], ["n", "bag"])
+def chosen_lines(text: Column, wanted: Column) -> Column:
+    """The lines of a text that ``wanted`` numbers, with ``n``, how many words they have, and ``bag``, how many fall into each bin."""
 
-    return count(words)
+    @F.arrow_udf("array<struct<line: long, check: long, number: long, words: string, n: int, bag: binary>>")
+    def choose(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        found = [w.as_py() for w in lists]
+        lines = [split[w["number"]] for text, ws in zip(texts, found) for split in [text.as_py().split("\n")] for w in ws]
+        n, bags = [np.empty(0, np.int64)], []
+        for _, content, borders in chunks(pa.array(lines, pa.string())):
+            words = Words(content, borders)
+            table = np.bincount(words.text * BINS + (words.hashes >> np.uint64(58)).astype(np.int64), minlength=(len(borders) - 1) * BINS).reshape(-1, BINS)
+            n.append(table.sum(1))
+            bags += [bag.tobytes() for bag in np.minimum(table, 255).astype(np.uint8)]
+        flat = [w for ws in found for w in ws]
+        items = pa.StructArray.from_arrays(
+            [*(pa.array([w[c] for w in flat], pa.int64()) for c in ("line", "check", "number")), pa.array(lines, pa.string()),
+             pa.array(np.concatenate(n), pa.int32()), pa.array(bags, pa.binary())], ["line", "check", "number", "words", "n", "bag"])
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(ws) for ws in found])), pa.int32()), items)
 
+    return choose(text, wanted)
 
-def pairs_alike(members: DataFrame, least_words: int, all_earlier: bool) -> DataFrame:
-    """``line`` and ``earlier``, for lines with a common key whose word counts allow them to be near.
 
-    Each ``open`` line is compared with the earliest line of its key, or with all earlier ones but that.
-    """
+def near_earlier(least_words: int):
+    """Of lines sorted by key and place: those within their edits of one that stands before them under the same key."""
 
-    def alike(n: np.ndarray, bags: np.ndarray, one: np.ndarray | int, other: np.ndarray | slice) -> np.ndarray:
-        apart = np.abs(bags[other] - bags[one]).sum(1, dtype=np.int32) + np.abs(n[other] - n[one])
-        return apart <= 2 * (np.minimum(n[other], n[one]) // least_words)  # an edit changes two counts, or one and the length
-
-    def compare(rows: pa.Table) -> pa.RecordBatch:
-        keys, lines, n, open_ = (rows[c].to_numpy() for c in ("key", "line", "n", "open"))
-        bags = np.frombuffer(b"".join(rows["bag"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        start = np.repeat(starts, np.diff(np.append(starts, len(keys))))
-        at = np.arange(len(keys))
-        if all_earlier:
-            found = [np.empty((2, 0), np.int64)]
-            for i in np.flatnonzero(open_ & (at > start + 1)):
-                near = start[i] + 1 + np.flatnonzero(alike(n, bags, i, slice(start[i] + 1, i)))
-                found.append(np.stack([np.full(len(near), i), near]))
-            one, other = np.concatenate(found, 1)
-        else:
-            one = np.flatnonzero(open_ & (at > start))
-            one = one[alike(n, bags, one, start[one])]
-            other = start[one]
-        pairs = np.unique(np.stack([lines[one], lines[other]]), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["line", "earlier"])
+    def alike(n: np.ndarray, bags: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+        apart = np.abs(bags[others] - bags[one]).sum(1, dtype=np.int32) + np.abs(n[others] - n[one])
+        return others[apart <= 2 * (np.minimum(n[others], n[one]) // least_words)]  # an edit changes two counts, or one and the length
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []  # of the last key, which may go on
-        for batch in batches:
-            if not len(batch):
-                continue
-            keys = batch["key"].to_numpy()
-            last = int(np.searchsorted(keys, keys[-1]))
-            if last or rest and rest[0]["key"][0].as_py() != keys[0]:
-                yield compare(pa.Table.from_batches([*rest, batch.slice(0, last)]))
-                rest = []
-            rest.append(batch.slice(last))
-        if rest:
-            yield compare(pa.Table.from_batches(rest))
-
-    dealt = members.repartition("key").sortWithinPartitions("key", "first", "line")
-    return dealt.select("key", "line", "n", "bag", "open").mapInArrow(read, "line long, earlier long").distinct()
+        for rows in whole_runs(batches):
+            keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
+            words = [w.encode().split() for w in rows["words"].to_pylist()]
+            bags = np.frombuffer(b"".join(rows["bag"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
 
+            def near(a: int, b: int) -> bool:
+                return distance(words[a], words[b]) <= min(n[a], n[b]) // least_words
 
-def within_edits(one: Column, other: Column, least_words: int) -> Column:
-    """Whether inserting, deleting or replacing one word in ``least_words`` of the shorter line turns one into the other."""
+            found = np.zeros(len(keys), bool)
+            for start, stop in runs(keys):
+                for i in alike(n, bags, start, np.arange(start + 1, stop)):
+                    found[i] = near(start, i)
+                for i in start + 1 + np.flatnonzero(~found[start + 1:stop]):
+                    found[i] = any(near(j, i) for j in alike(n, bags, i, np.arange(start + 1, i)))
+            yield pa.RecordBatch.from_arrays([pa.array(rows[c].to_numpy()[found]) for c in ("line", "check")], ["line", "check"])
 
-    @F.arrow_udf("boolean")
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = ((a.as_py().encode().split(), b.as_py().encode().split()) for a, b in zip(left, right))
-        return pa.array([distance(a, b) <= min(len(a), len(b)) // least_words for a, b in pairs], pa.bool_())
+    def runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
+        limits = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+        return ((a, b) for a, b in zip(limits.tolist(), limits[1:].tolist()) if b - a > 1) if len(keys) else iter(())
 
-    return compare(one, other)
+    return read
 
 
 def distance(a: list[bytes], b: list[bytes]) -> int:
@@ -198,30 +200,15 @@ def distance(a: list[bytes], b: list[bytes]) -> int:
 
 
 def near_lines(lines: DataFrame, texts: DataFrame, least_words: int) -> DataFrame:
-    """``line``: those near a line that occurs earlier. ``lines`` has each distinct line with its ``first`` place."""
-    of_key = Window.partitionBy("key")
-    keys = phrases_of(texts, least_words).withColumn("least", F.min("line").over(of_key)).withColumn("most", F.max("line").over(of_key))
-    shared = settle(keys.where("least < most").select("key", "line").distinct())
-    # Keys with the same lines say the same; one of them is enough
-    groups = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor("line").alias("a"), F.bit_xor(F.xxhash64("line")).alias("b"))
-    shared = shared.join(groups.groupBy("n", "a", "b").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
-
-    wanted = lines.join(shared.select("line").distinct(), "line").groupBy("first.row").agg(
-        F.collect_list(F.struct("line", "first.number")).alias("wanted"))
-    found = texts.join(wanted, "row").select(F.explode(chosen_lines(F.col("text"), F.col("wanted"))).alias("l")).select("l.*").dropDuplicates(["line"])
-    candidates = settle(found.join(lines, "line"))
-    counted = candidates.select("line", "first", word_counts(F.col("words")).alias("c")).select("line", "first", "c.*")
-    members = settle(shared.join(counted, "line"))
-
-    own, other = candidates.select("line", "words"), candidates.select(F.col("line").alias("earlier"), F.col("words").alias("others"))
-
-    def near(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(own, "line").join(other, "earlier")
-        return settle(both.where(within_edits(F.col("words"), F.col("others"), least_words)).select("line").distinct())
-
-    some = near(pairs_alike(members.withColumn("open", F.lit(True)), least_words, all_earlier=False))
-    left = members.join(some.withColumn("near", F.lit(True)), "line", "left").withColumn("open", F.col("near").isNull())
-    return some.unionByName(near(pairs_alike(left, least_words, all_earlier=True)))
+    """``line``, ``check``: those near a line that occurs earlier. ``lines`` has each distinct line with its ``first`` place."""
+    shared = settle(shared_keys(lines.select(F.explode("keys").alias("key"), "line")))
+    wanted = lines.join(shared.select("line").distinct(), "line", "left_semi").groupBy("first.row").agg(
+        F.collect_list(F.struct("line", "check", "first.number")).alias("wanted"), F.first("first.id").alias("id"))
+    found = texts.select("row", "text").dropDuplicates(["row"]).join(wanted, "row").select("row", "id", F.explode(chosen_lines(F.col("text"), F.col("wanted"))).alias("l"))
+    candidates = found.select("l.*", F.struct("id", "row", "l.number").alias("first"))
+    portions = in_portions(shared, ["key"], "line").select(F.xxhash64("key", "portion").alias("key"), "line")
+    dealt = portions.join(candidates, "line").repartition("key").sortWithinPartitions("key", "first", "line", "check")
+    return dealt.select("key", "line", "check", "n", "bag", "words").mapInArrow(near_earlier(least_words), "line long, check long").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -229,24 +216,26 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
 
     A line stays in its earliest place, by document id (NULL last) and line number, and goes everywhere else. Lines of
     ``least_words`` (2 at least) or more words also go where an earlier line differs in no more than one word in ``least_words`` of
-    the shorter one, even if that one goes itself. White space between words doesn't matter. Lines without words always stay, and so do documents, even with nothing left. A NULL text
-    stays NULL. Rows that repeat in id and text count as one document. A column named ``removed`` is replaced.
+    the shorter one, even if that one goes itself. White space between words doesn't matter. Lines without words always stay, and so
+    do documents, even with nothing left. A NULL text stays NULL. Rows that repeat in id and text count as one document. A column
+    named ``removed`` is replaced; all others stay, whatever their names.
     """
     if least_words < 2:
         raise ValueError("least_words must be 2 or more")
     own = docs.drop("removed")
-    keyed = own.withColumn("_row", F.xxhash64(doc_id, text))
-    texts = keyed.select(F.col("_row").alias("row"), F.col(text).alias("text"))
-    ids = keyed.select(F.col("_row").alias("row"), F.struct(F.col(doc_id).isNull().alias("absent"), F.col(doc_id).alias("id")).alias("id"))
-    places = settle(lines_of(texts).join(ids.dropDuplicates(["row"]), "row").withColumn("place", F.struct("id", "row", "number")))
-    lines = settle(places.groupBy("line").agg(F.min("place").alias("first")))
-    gone = near_lines(lines, texts, least_words).withColumn("_near", F.lit(True))
-    fate = lines.join(gone, "line", "left")
-    removed = places.join(fate, "line").where(F.col("_near") | (F.col("place") != F.col("first"))).select(F.col("row").alias("_row"), "number").distinct()
-    numbers = removed.groupBy("_row").agg(F.collect_list("number").alias("_numbers"))
-    kept = keyed.join(numbers, "_row", "left")
-    cut = F.when(F.col("_numbers").isNull(), F.col(text)).otherwise(without_lines(F.col(text), F.col("_numbers")))
-    return kept.withColumn(text, cut).select(*own.columns, F.coalesce(F.size("_numbers"), F.lit(0)).alias("removed"))
+    row = F.struct(F.xxhash64(doc_id, text).alias("a"), F.xxhash64(F.lit(2), doc_id, text).alias("b"))
+    keyed = own.select(F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("doc"), row.alias("row"))
+    order = F.struct(F.col(f"doc.{doc_id}").isNull().alias("absent"), F.col(f"doc.{doc_id}").alias("id"))
+    texts = keyed.select("row", order.alias("id"), F.col(f"doc.{text}").alias("text"))
+    places = settle(lines_of(texts, least_words).withColumn("place", F.struct("id", "row", "number")))
+    lines = settle(places.groupBy("line", "check").agg(F.min("place").alias("first"), F.max("place").alias("latest"), F.first("keys").alias("keys")))
+    near = near_lines(lines, texts, least_words).withColumn("near", F.lit(True))
+    fate = settle(lines.join(near, ["line", "check"], "left").where("near or first <> latest").select("line", "check", "first", "near"))
+    numbers = places.join(fate, ["line", "check"]).where(F.col("near") | (F.col("place") != F.col("first"))).groupBy("row").agg(
+        F.collect_set("number").alias("numbers"))
+    cut = F.when(F.col("numbers").isNull(), F.col(f"doc.{text}")).otherwise(without_lines(F.col(f"doc.{text}"), F.col("numbers")))
+    return keyed.join(numbers, "row", "left").withColumn("cut", cut).select(
+        *[F.col("cut").alias(c) if c == text else F.col(f"doc.`{c}`") for c in own.columns], F.coalesce(F.size("numbers"), F.lit(0)).alias("removed"))
 
 
 def without_lines(text: Column, numbers: Column) -> Column:

@@ -41,6 +41,10 @@ class Slices:
     def of(self, start: np.ndarray | slice, stop: np.ndarray | slice) -> np.ndarray:
         return mixed((self.sums[stop] - self.sums[start]) * self.back[start])
 
+    def without(self, start: np.ndarray, gap: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The hash of a slice from which the value at ``gap`` is deleted."""
+        return mixed((self.sums[gap] - self.sums[start]) * self.back[start] + (self.sums[stop] - self.sums[gap + 1]) * self.back[start + 1])
+
 
 def chunks(texts: pa.Array, most: int = CHUNK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Whole texts as bytes, up to ``most`` at a time unless one is longer: the first text's place, the bytes, the borders."""
@@ -67,7 +71,8 @@ class Words:
         breaks = np.append(0, np.cumsum(content == 10))
         self.text = np.searchsorted(borders, starts, "right") - 1
         self.line = breaks[starts] - breaks[borders[self.text]]
-        self.slices = Slices(Slices(BYTES[content]).of(starts, stops))
+        self.hashes = Slices(BYTES[content]).of(starts, stops)
+        self.slices = Slices(self.hashes)
 
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         """First word and end of every line that has words."""

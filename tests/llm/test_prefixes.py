@@ -68,5 +68,7 @@ def test_sums_over_a_forest(spark):
     for i in sorted(parents, reverse=True):
         if parents[i] is not None:
             want[parents[i]] = [a + b for a, b in zip(want[parents[i]], want[i])]
-    got = subtree_sums(spark.createDataFrame(rows, "node long, parent long, leaves long, saved long")).collect()
-    assert len(got) == len(want) and {r["node"]: [r["leaves"], r["saved"]] for r in got} == want
+    tree = spark.createDataFrame(rows, "id long, up long, leaves long, saved long").selectExpr(
+        "struct(0 as depth, id as a, -id as b) as node", "if(up is null, null, struct(0 as depth, up as a, -up as b)) as parent", "leaves", "saved")
+    got = subtree_sums(tree).collect()
+    assert len(got) == len(want) and {r["node"]["a"]: [r["leaves"], r["saved"]] for r in got} == want
