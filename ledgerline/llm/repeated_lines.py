@@ -11,7 +11,8 @@ the whole lines settles the others, and what comes out is only which lines are n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -32,25 +33,45 @@ SECOND = np.uint64(0x5851F42D4C957F2D)
 ROWS_AT_ONCE = 1 << 16
 
 
-def lines_of(docs: DataFrame, least_words: int) -> DataFrame:
-    """Every line with words: its document's ``row`` and ``id``, its ``number``, two independent hashes of its words, and its ``keys``."""
-    schema = StructType([*docs.select("row", "id").schema, *StructType.fromDDL("number long, line long, check long, keys array<long>")])
+def parsed(docs: DataFrame, columns: str, read: Callable[[Words, np.ndarray, np.ndarray], tuple[np.ndarray, list[np.ndarray]]]) -> DataFrame:
+    """What ``read`` finds in texts: the first word of the line that each result belongs to, and the results.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``docs`` has ``text`` last; its other columns are returned beside the results.
+    """
+    schema = StructType([*docs.schema[:-1], *StructType.fromDDL(columns)])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first_text, content, borders in chunks(batch.column(2)):
+            for first_text, content, borders in chunks(batch.columns[-1]):
                 words = Words(content, borders)
-                first, end = words.lines()
-                of, keys = meeting_keys(words, first, end, least_words)
-                order = np.argsort(of, kind="stable")
-                limits = pa.array(np.searchsorted(of[order], np.arange(len(first) + 1)), pa.int32())
-                texts = pa.array(first_text + words.text[first])
-                hashes = words.slices.of(first, end), Slices(mixed(words.hashes ^ SECOND)).of(first, end)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(texts), batch.column(1).take(texts), pa.array(words.line[first]), *(pa.array(h.view(np.int64)) for h in hashes),
-                    pa.ListArray.from_arrays(limits, pa.array(keys[order].view(np.int64)))], schema.names)
+                at, results = read(words, *words.lines())
+                texts = pa.array(first_text + words.text[at])
+                yield pa.RecordBatch.from_arrays([*(c.take(texts) for c in batch.columns[:-1]), *(pa.array(r.view(np.int64)) for r in results)], schema.names)
+
+    return docs.withColumn("text", F.coalesce("text", F.lit(""))).mapInArrow(parse, schema)
+
+
+def lines_of(docs: DataFrame) -> DataFrame:
+    """Every line with words: its ``number`` in the text and two independent hashes of its words, ``line`` and ``check``."""
+
+    def read(words: Words, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        return first, [words.line[first], words.slices.of(first, end), Slices(mixed(words.hashes ^ SECOND)).of(first, end)]
+
+    return parsed(docs, "number long, line long, check long", read)
+
 
-    return docs.select("row", "id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(read, schema)
+def keys_of(docs: DataFrame, least_words: int) -> DataFrame:
+    """``key`` and ``line`` for every key by which near lines meet."""
+
+    def read(words: Words, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        of, keys = meeting_keys(words, first, end, least_words)
+        lines = words.slices.of(first, end)[of]
+        order = np.lexsort((lines, keys))
+        lines, keys = lines[order], keys[order]
+        new = np.append(True, (lines[1:] != lines[:-1]) | (keys[1:] != keys[:-1]))[:len(keys)]
+        return first[of[order][new]], [keys[new], lines[new]]
+
+    return parsed(docs.select("text"), "key long, line long", read)
 
 
 def meeting_keys(words: Words, first: np.ndarray, end: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +112,7 @@ def least_phrases(words: Words, first: np.ndarray, end: np.ndarray, least_words:
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
-    """``key`` and ``line``, for lines that share a key with others.
+    """``key`` and ``line``, for lines that share a key with others. A line may come with a key more than once.
 
     Keys with the same lines say the same, so a key is replaced by a hash of its lines, unless it has very many.
     """
@@ -112,6 +133,10 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
             yield named(*held[0], crowded)
 
     def named(keys: np.ndarray, lines: np.ndarray, crowded: int | None) -> pa.RecordBatch:
+        order = np.lexsort((lines, keys))
+        keys, lines = keys[order], lines[order]
+        new = np.append(True, (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1]))[:len(keys)]
+        keys, lines = keys[new], lines[new]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
         sizes = np.diff(np.append(starts, len(keys)))
         if len(keys):
@@ -148,34 +173,36 @@ def chosen_lines(text: Column, wanted: Column) -> Column:
 def near_earlier(least_words: int):
     """Of lines sorted by key and place: those within their edits of one that stands before them under the same key."""
 
-    def alike(n: np.ndarray, bags: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-        apart = np.abs(bags[others] - bags[one]).sum(1, dtype=np.int32) + np.abs(n[others] - n[one])
-        return others[apart <= 2 * (np.minimum(n[others], n[one]) // least_words)]  # an edit changes two counts, or one and the length
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_runs(batches):
             keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
             words = [w.encode().split() for w in rows["words"].to_pylist()]
             bags = np.frombuffer(b"".join(rows["bag"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-
-            def near(a: int, b: int) -> bool:
-                return distance(words[a], words[b]) <= min(n[a], n[b]) // least_words
-
-            found = np.zeros(len(keys), bool)
-            for start, stop in runs(keys):
-                for i in alike(n, bags, start, np.arange(start + 1, stop)):
-                    found[i] = near(start, i)
-                for i in start + 1 + np.flatnonzero(~found[start + 1:stop]):
-                    found[i] = any(near(j, i) for j in alike(n, bags, i, np.arange(start + 1, i)))
+            most, found = n // least_words, np.zeros(len(keys), bool)
+
+            def compare(one: np.ndarray, other: np.ndarray) -> None:
+                edits = np.minimum(most[one], most[other])
+                apart = np.abs(bags[one] - bags[other]).sum(1, dtype=np.int32) + np.abs(n[one] - n[other])
+                for i in np.flatnonzero(apart <= 2 * edits):  # an edit changes two counts, or one and the length
+                    found[one[i]] = within(words[one[i]], words[other[i]], edits[i])
+
+            first = np.searchsorted(keys, keys)
+            left = np.flatnonzero(first < np.arange(len(keys)))
+            compare(left, first[left])  # the earliest line settles most
+            step = 1
+            while len(left := left[~found[left] & (first[left] < left - step)]):
+                compare(left, left - step)
+                step += 1
             yield pa.RecordBatch.from_arrays([pa.array(rows[c].to_numpy()[found]) for c in ("line", "check")], ["line", "check"])
 
-    def runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
-        limits = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
-        return ((a, b) for a, b in zip(limits.tolist(), limits[1:].tolist()) if b - a > 1) if len(keys) else iter(())
-
     return read
 
 
+def within(a: list[bytes], b: list[bytes], edits: int) -> bool:
+    """Whether so many edits turn one into the other. Mostly words are only replaced, which is quickly seen."""
+    return len(a) == len(b) and sum(map(ne, a, b)) <= edits or distance(a, b) <= edits
+
+
 def distance(a: list[bytes], b: list[bytes]) -> int:
     """Words to insert, delete or replace. A column of the table of distances is kept as the bits of its steps up and down."""
     shorter = min(len(a), len(b))
@@ -201,7 +228,7 @@ def distance(a: list[bytes], b: list[bytes]) -> int:
 
 def near_lines(lines: DataFrame, texts: DataFrame, least_words: int) -> DataFrame:
     """``line``, ``check``: those near a line that occurs earlier. ``lines`` has each distinct line with its ``first`` place."""
-    shared = settle(shared_keys(lines.select(F.explode("keys").alias("key"), "line")))
+    shared = settle(shared_keys(keys_of(texts, least_words)))
     wanted = lines.join(shared.select("line").distinct(), "line", "left_semi").groupBy("first.row").agg(
         F.collect_list(F.struct("line", "check", "first.number")).alias("wanted"), F.first("first.id").alias("id"))
     found = texts.select("row", "text").dropDuplicates(["row"]).join(wanted, "row").select("row", "id", F.explode(chosen_lines(F.col("text"), F.col("wanted"))).alias("l"))
@@ -227,8 +254,8 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     keyed = own.select(F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("doc"), row.alias("row"))
     order = F.struct(F.col(f"doc.{doc_id}").isNull().alias("absent"), F.col(f"doc.{doc_id}").alias("id"))
     texts = keyed.select("row", order.alias("id"), F.col(f"doc.{text}").alias("text"))
-    places = settle(lines_of(texts, least_words).withColumn("place", F.struct("id", "row", "number")))
-    lines = settle(places.groupBy("line", "check").agg(F.min("place").alias("first"), F.max("place").alias("latest"), F.first("keys").alias("keys")))
+    places = settle(lines_of(texts).withColumn("place", F.struct("id", "row", "number")))
+    lines = settle(places.groupBy("line", "check").agg(F.min("place").alias("first"), F.max("place").alias("latest")))
     near = near_lines(lines, texts, least_words).withColumn("near", F.lit(True))
     fate = settle(lines.join(near, ["line", "check"], "left").where("near or first <> latest").select("line", "check", "first", "near"))
     numbers = places.join(fate, ["line", "check"]).where(F.col("near") | (F.col("place") != F.col("first"))).groupBy("row").agg(
