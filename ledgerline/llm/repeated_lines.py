@@ -232,10 +232,10 @@ def near_lines(lines: DataFrame, texts: DataFrame, least_words: int) -> DataFram
     wanted = lines.join(shared.select("line").distinct(), "line", "left_semi").groupBy("first.row").agg(
         F.collect_list(F.struct("line", "check", "first.number")).alias("wanted"), F.first("first.id").alias("id"))
     found = texts.select("row", "text").dropDuplicates(["row"]).join(wanted, "row").select("row", "id", F.explode(chosen_lines(F.col("text"), F.col("wanted"))).alias("l"))
-    candidates = found.select("l.*", F.struct("id", "row", "l.number").alias("first"))
+    candidates = settle(found.select("l.*", F.struct("id", "row", "l.number").alias("first")))
     portions = in_portions(shared, ["key"], "line").select(F.xxhash64("key", "portion").alias("key"), "line")
     dealt = portions.join(candidates, "line").repartition("key").sortWithinPartitions("key", "first", "line", "check")
-    return dealt.select("key", "line", "check", "n", "bag", "words").mapInArrow(near_earlier(least_words), "line long, check long").distinct()
+    return settle(dealt.select("key", "line", "check", "n", "bag", "words").mapInArrow(near_earlier(least_words), "line long, check long").distinct())
 
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least_words: int = LEAST_WORDS) -> DataFrame:
@@ -254,12 +254,12 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     keyed = own.select(F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("doc"), row.alias("row"))
     order = F.struct(F.col(f"doc.{doc_id}").isNull().alias("absent"), F.col(f"doc.{doc_id}").alias("id"))
     texts = keyed.select("row", order.alias("id"), F.col(f"doc.{text}").alias("text"))
-    places = settle(lines_of(texts).withColumn("place", F.struct("id", "row", "number")))
+    places = settle(lines_of(texts).select("line", "check", F.struct("id", "row", "number").alias("place")))
     lines = settle(places.groupBy("line", "check").agg(F.min("place").alias("first"), F.max("place").alias("latest")))
     near = near_lines(lines, texts, least_words).withColumn("near", F.lit(True))
-    fate = settle(lines.join(near, ["line", "check"], "left").where("near or first <> latest").select("line", "check", "first", "near"))
-    numbers = places.join(fate, ["line", "check"]).where(F.col("near") | (F.col("place") != F.col("first"))).groupBy("row").agg(
-        F.collect_set("number").alias("numbers"))
+    fate = lines.join(near, ["line", "check"], "left").where("near or first <> latest").select("line", "check", "first", "near")
+    numbers = settle(places.join(fate, ["line", "check"]).where(F.col("near") | (F.col("place") != F.col("first"))).groupBy("place.row").agg(
+        F.collect_set("place.number").alias("numbers")))
     cut = F.when(F.col("numbers").isNull(), F.col(f"doc.{text}")).otherwise(without_lines(F.col(f"doc.{text}"), F.col("numbers")))
     return keyed.join(numbers, "row", "left").withColumn("cut", cut).select(
         *[F.col("cut").alias(c) if c == text else F.col(f"doc.`{c}`") for c in own.columns], F.coalesce(F.size("numbers"), F.lit(0)).alias("removed"))
