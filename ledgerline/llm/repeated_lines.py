@@ -65,11 +65,7 @@ def keys_of(docs: DataFrame, least_words: int) -> DataFrame:
 
     def read(words: Words, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         of, keys = meeting_keys(words, first, end, least_words)
-        lines = words.slices.of(first, end)[of]
-        order = np.lexsort((lines, keys))
-        lines, keys = lines[order], keys[order]
-        new = np.append(True, (lines[1:] != lines[:-1]) | (keys[1:] != keys[:-1]))[:len(keys)]
-        return first[of[order][new]], [keys[new], lines[new]]
+        return first[of], [keys, words.slices.of(first, end)[of]]
 
     return parsed(docs.select("text"), "key long, line long", read)
 

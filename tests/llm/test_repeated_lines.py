@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ledgerline.llm.repeated_lines import distance, remove_repeated_lines
+from ledgerline.llm.repeated_lines import distance, remove_repeated_lines, within
 
 
 def plain_distance(a, b):
@@ -71,6 +71,8 @@ def test_distance():
     for _ in range(3000):
         a, b = ([rnd.choice([b"x", b"y"]) for _ in range(rnd.randint(1, 6))] for _ in range(2))
         assert distance(a, b) == plain_distance(a, b)
+        for edits in range(8):
+            assert within(a, b, edits) == (plain_distance(a, b) <= edits)
 
 
 @pytest.mark.parametrize("length", [20, 60, 215])
