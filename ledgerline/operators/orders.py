@@ -30,7 +30,7 @@ def kept_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     ls = current_lines(kept.select("order_id", "extracted_at", "cust_id", "order_date", "discount_pct"), lines)
     ls = ls.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
     return ls.select(
-        "order_id", "sku", "quantity", "unit_price", "cust_id", "order_date",
+        "order_id", "sku", "quantity", "unit_price", "extracted_at", "cust_id", "order_date",
         F.trunc(F.to_date("order_date"), "month").alias("month"),
         F.to_date("order_date").alias("day"),
         R.line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct")).alias("line_revenue"),

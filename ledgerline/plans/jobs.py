@@ -19,6 +19,7 @@ from ledgerline.operators import buying as B
 from ledgerline.operators import cleansing as C
 from ledgerline.operators import dimensions as W
 from ledgerline.operators import facts as FX
+from ledgerline.operators import history as H
 from ledgerline.operators import matching as M
 from ledgerline.operators import orders as O
 from ledgerline.operators import oplog as L
@@ -48,6 +49,18 @@ def _warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, work_root(spark, label))
 
 
+def _loaded(spark: SparkSession, source_dir: str, ctx: RunContext, staging: tuple, clean: tuple = ()) -> Warehouse:
+    """A fresh warehouse with only some tables of a batch loaded; a table that fails to load is an error."""
+    wh = _warehouse(spark, "tables")
+    done = runs.run_staging(spark, source_dir, wh, ctx, tables=staging).collect()
+    if clean:
+        done += runs.run_cleansing(spark, wh, ctx, tables=clean).collect()
+    failed = [r["table_name"] for r in done if r["status"] != "SUCCESS"]
+    if failed:
+        raise RuntimeError(f"{failed} did not load: {[r['error_message'] for r in wh.batches('error_log', batch_id=ctx.batch_id).collect()]}")
+    return wh
+
+
 # ---- rules over distinct source values ----------------------------------------
 
 def validate_emails(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,8 +174,10 @@ def stage_customers(spark: SparkSession, source_dir: str, as_of: datetime = DEFA
 
 
 def stage_orders(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30, batch_id: int | None = None) -> DataFrame:
-    ex = _ex(spark, source_dir)
-    return S.stage_orders(ex.order_headers, ex.order_lines, context(as_of, batch_id, days_back))
+    """The batch's order lines as staged; those with an amount too large for its column are written to the quarantine."""
+    ctx = context(as_of, batch_id, days_back)
+    wh = _loaded(spark, source_dir, ctx, ("STG_ORDERS",))
+    return conform_to_schema(wh.batches("stg_orders", batch_id=ctx.batch_id), schemas.STG_ORDERS)
 
 
 def stg_orders_quarantine(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30, batch_id: int | None = None) -> DataFrame:
@@ -220,15 +235,24 @@ def cleanse_orders(spark: SparkSession, source_dir: str, as_of: datetime = DEFAU
 
 
 def build_clean_customers(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, batch_id: int | None = None) -> DataFrame:
-    return _flow(spark, source_dir, as_of=as_of, batch_id=batch_id).clean_customers.select(*schemas.CLEAN_CUSTOMER_COLUMNS)
+    """The clean customer table after the batch was merged into it."""
+    ctx = context(as_of, batch_id)
+    wh = _loaded(spark, source_dir, ctx, ("STG_CUSTOMERS",), ("CLEAN_CUSTOMERS",))
+    return wh.current("clean_customers").select(*schemas.CLEAN_CUSTOMER_COLUMNS)
 
 
 def build_clean_products(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, batch_id: int | None = None) -> DataFrame:
-    return _flow(spark, source_dir, as_of=as_of, batch_id=batch_id).clean_products.select(*schemas.CLEAN_PRODUCT_COLUMNS)
+    """The clean product table after the batch was merged into it."""
+    ctx = context(as_of, batch_id)
+    wh = _loaded(spark, source_dir, ctx, ("STG_PRODUCTS",), ("CLEAN_PRODUCTS",))
+    return wh.current("clean_products").select(*schemas.CLEAN_PRODUCT_COLUMNS)
 
 
 def build_clean_orders(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30, batch_id: int | None = None) -> DataFrame:
-    return _flow(spark, source_dir, as_of=as_of, batch_id=batch_id, days_back=days_back).clean_orders.select(*schemas.CLEAN_ORDER_COLUMNS)
+    """The batch's clean orders as written in place of what it had; those whose amounts overflow go to the quarantine."""
+    ctx = context(as_of, batch_id, days_back)
+    wh = _loaded(spark, source_dir, ctx, ("STG_CUSTOMERS", "STG_ORDERS"), ("CLEAN_CUSTOMERS", "CLEAN_ORDERS"))
+    return wh.batches("clean_orders", batch_id=ctx.batch_id).select(*schemas.CLEAN_ORDER_COLUMNS)
 
 
 def customer_lifetime_metrics(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30, batch_id: int | None = None) -> DataFrame:
@@ -251,7 +275,11 @@ def flag_duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_fact_sales(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30,
                      batch_id: int | None = None, start_year: int = 2024, end_year: int = 2026) -> DataFrame:
-    return _flow(spark, source_dir, as_of=as_of, batch_id=batch_id, days_back=days_back, start_year=start_year, end_year=end_year).facts
+    """The fact table after the facts of every order in the batch were replaced; orders that cannot load are written with the reason."""
+    flow = _flow(spark, source_dir, as_of=as_of, batch_id=batch_id, days_back=days_back, start_year=start_year, end_year=end_year)
+    wh = _warehouse(spark, "facts")
+    runs.load_facts(wh, flow.clean_orders.select(F.col("source_order_id").alias("order_id")).distinct(), flow.candidates, flow.ctx.batch_id)
+    return wh.facts()
 
 
 def fact_rejects(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30,
@@ -290,31 +318,25 @@ def assign_surrogate_keys(spark: SparkSession, source_dir: str, cutoff: datetime
 
 
 def scd2_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    crm = _ex(spark, source_dir).crm_accounts
-    rows = crm.select(
-        "account_id", "extracted_at",
-        R.blank_to_null(F.lower(F.col("email"))).alias("email"),
-        R.blank_to_null(F.col("phone")).alias("phone"),
-        R.blank_to_null(F.col("city")).alias("city"),
-        R.blank_to_null(F.col("customer_segment")).alias("customer_segment"),
-    )
-    return W.scd2_history(rows, "account_id", ["email", "phone", "city", "customer_segment"])
+    return H.account_versions(_ex(spark, source_dir).crm_accounts)
 
 
 def scd2_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    pm = _ex(spark, source_dir).product_master
-    rows = pm.select("product_code", "extracted_at", "standard_cost", "list_price",
-                     F.when(F.col("discontinued_flag") == "Y", "Y").otherwise("N").alias("is_discontinued"))
-    return W.scd2_history(rows, "product_code", ["standard_cost", "list_price", "is_discontinued"])
+    return H.product_versions(_ex(spark, source_dir).product_master)
+
+
+def build_fact_sales_history(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every order line ever sold, with the customer and product version in force on its order date."""
+    return runs.run_sales_history(_ex(spark, source_dir), _warehouse(spark, "history"), context(as_of))
 
 
 def _two_batches(spark: SparkSession, source_dir: str, first: datetime, second: datetime, label: str,
-                 days_back: int = 30, start_year: int = 2024, end_year: int = 2026) -> Warehouse:
+                 days_back: int = 30, start_year: int = 2024, end_year: int = 2026, all_desks: bool = False) -> Warehouse:
     """Two full runs into an empty warehouse, each seeing only rows extracted by its as_of."""
     wh = _warehouse(spark, label)
     for as_of in (first, second):
         ctx = context(as_of, days_back=days_back, start_year=start_year, end_year=end_year)
-        _require_success(wh, ctx, runs.run_full_etl(spark, source_dir, wh, ctx, visible_until=as_of))
+        _require_success(wh, ctx, runs.run_full_etl(spark, source_dir, wh, ctx, as_of, all_desks))
     return wh
 
 
@@ -334,12 +356,12 @@ def merge_dim_customer(spark: SparkSession, source_dir: str, first: datetime = d
 
 def merge_dim_product(spark: SparkSession, source_dir: str, first: datetime = datetime(2025, 6, 1), second: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The product dimension after two batches, each seeing only rows extracted by its day."""
-    configure(spark)
-    dim = None
+    wh = _warehouse(spark, "dim-product")
     for as_of in (first, second):
         flow = BatchFlow(spark, source_dir, context(as_of), visible_until=as_of)
-        dim = settle(W.merge_dim_product(dim, W.dim_product_source(flow.clean_products), as_of).drop("_change"))
-    return dim
+        with runs.phase_log(wh, flow.ctx, "DIM_PRODUCT") as log:
+            runs.load_dim_product(wh, flow.clean_products, flow.ctx, log)
+    return wh.current("dim_product")
 
 
 def merge_daily_sales(spark: SparkSession, source_dir: str, first: datetime = datetime(2025, 12, 1), second: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -397,9 +419,27 @@ def snapshot_reporting_tables(spark: SparkSession, source_dir: str, as_of: datet
                               days_back: int = 30, start_year: int = 2024, end_year: int = 2026) -> DataFrame:
     wh, ctx, stats = _full_run(spark, source_dir, "snapshot", as_of, batch_id, days_back, start_year, end_year)
     stats.collect()
-    tables = {"FACT_SALES": wh.facts(), "DIM_CUSTOMER": wh.current("dim_customer"),
-              "DIM_PRODUCT": wh.current("dim_product")}
-    return snapshot_tables(spark, tables, wh.root, as_of)
+    return snapshot_tables(spark, _reporting_tables(wh), wh.root, as_of)
+
+
+def replay_fact_rejects(spark: SparkSession, source_dir: str, first: datetime = datetime(2025, 12, 10), second: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """After two runs over the orders of all desks: the sales that a run rejected, and whether they load now."""
+    return runs.replay_rejects(_two_batches(spark, source_dir, first, second, "replay", all_desks=True), context(second))
+
+
+def restore_reporting_tables(spark: SparkSession, source_dir: str, first: datetime = datetime(2025, 12, 1), second: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Load a batch, take a snapshot, load another batch and go back to the snapshot."""
+    wh = _warehouse(spark, "restore")
+    for as_of in (first, second):
+        ctx = context(as_of)
+        _require_success(wh, ctx, runs.run_full_etl(spark, source_dir, wh, ctx, as_of))
+        if as_of == first:
+            snapshot_tables(spark, _reporting_tables(wh), wh.root, first)
+    return runs.restore_reporting_tables(wh, first)
+
+
+def _reporting_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    return {"FACT_SALES": wh.facts(), "DIM_CUSTOMER": wh.current("dim_customer"), "DIM_PRODUCT": wh.current("dim_product")}
 
 
 def write_date_partitioned(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, days_back: int = 30) -> DataFrame:

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.context import RunContext
@@ -19,11 +19,14 @@ from ledgerline.operators import aggregates as A
 from ledgerline.operators import cleansing as C
 from ledgerline.operators import dimensions as W
 from ledgerline.operators import facts as FX
+from ledgerline.operators import history as H
 from ledgerline.operators import staging as S
 from ledgerline.operators.oplog import ERROR_LOG_LENGTHS
+from ledgerline.operators.orders import kept_lines
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources import schemas
 from ledgerline.sources.extracts import Extracts, latest_per_key
+from ledgerline.sources.sinks import SNAPSHOT_TABLES, snapshot_of
 
 STAGING_REPORT = "table_name string, rows_loaded bigint, status string, batch_id bigint"
 CLEANSING_REPORT = "table_name string, rows_written bigint, status string"
@@ -83,14 +86,19 @@ def phase_log(wh: Warehouse, ctx: RunContext, phase: str):
 
 # ---- staging -----------------------------------------------------------------
 
-def run_staging(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunContext, visible_until: datetime | None = None) -> DataFrame:
-    """Stage customers (both sources), products and the order window under one batch id.
+STAGED = ("STG_CUSTOMERS", "STG_PRODUCTS", "STG_ORDERS")
+CLEANSED = ("CLEAN_CUSTOMERS", "CLEAN_PRODUCTS", "CLEAN_ORDERS")
+
+
+def run_staging(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunContext, visible_until: datetime | None = None,
+                tables: tuple = STAGED) -> DataFrame:
+    """Stage customers (both sources), products and the order window under one batch id, or only some of ``tables``.
 
     A source that cannot be read is logged and its target reports FAILED with
     0 rows; one failed customer source still loads the other (PARTIAL).
     """
     with phase_log(wh, ctx, "STAGING") as log:
-        return _stage(Extracts(spark, source_dir, visible_until), wh, ctx, log)
+        return _stage(Extracts(spark, source_dir, visible_until), wh, ctx, log, tables)
 
 
 def load_customers(ex: Extracts, wh: Warehouse, ctx: RunContext, log: RunLog, names: tuple = ("crm_accounts", "erp_customers")) -> tuple:
@@ -101,7 +109,7 @@ def load_customers(ex: Extracts, wh: Warehouse, ctx: RunContext, log: RunLog, na
     return _load("STG_CUSTOMERS", "SP_LOAD_STAGING_CUSTOMERS", ex, names, write, log, any_source=True)
 
 
-def _stage(ex: Extracts, wh: Warehouse, ctx: RunContext, log: RunLog) -> DataFrame:
+def _stage(ex: Extracts, wh: Warehouse, ctx: RunContext, log: RunLog, tables: tuple = STAGED) -> DataFrame:
     b = ctx.batch_id
 
     def products(sources: dict) -> int:
@@ -112,11 +120,12 @@ def _stage(ex: Extracts, wh: Warehouse, ctx: RunContext, log: RunLog) -> DataFra
         wh.write_batch("stg_orders_quarantine", quarantined, b)
         return wh.write_batch("stg_orders", staged, b)
 
-    return ex.spark.createDataFrame([
-        load_customers(ex, wh, ctx, log),
-        _load("STG_PRODUCTS", "SP_LOAD_STAGING_PRODUCTS", ex, ("product_master",), products, log),
-        _load("STG_ORDERS", "SP_LOAD_STAGING_ORDERS", ex, ("order_headers", "order_lines"), orders, log),
-    ], STAGING_REPORT)
+    loads = {
+        "STG_CUSTOMERS": lambda: load_customers(ex, wh, ctx, log),
+        "STG_PRODUCTS": lambda: _load("STG_PRODUCTS", "SP_LOAD_STAGING_PRODUCTS", ex, ("product_master",), products, log),
+        "STG_ORDERS": lambda: _load("STG_ORDERS", "SP_LOAD_STAGING_ORDERS", ex, ("order_headers", "order_lines"), orders, log),
+    }
+    return ex.spark.createDataFrame([load() for table, load in loads.items() if table in tables], STAGING_REPORT)
 
 
 def _load(table: str, procedure: str, ex: Extracts, names: tuple, write, log: RunLog, any_source: bool = False) -> tuple:
@@ -150,18 +159,18 @@ def _load(table: str, procedure: str, ex: Extracts, names: tuple, write, log: Ru
 
 # ---- cleansing ---------------------------------------------------------------
 
-def run_cleansing(spark: SparkSession, wh: Warehouse, ctx: RunContext, match_status: bool = True) -> DataFrame:
-    """Cleanse the staged batch into the clean layer, stopping at the first failed step.
+def run_cleansing(spark: SparkSession, wh: Warehouse, ctx: RunContext, match_status: bool = True, tables: tuple = CLEANSED) -> DataFrame:
+    """Cleanse the staged batch into the clean layer, or only into some of ``tables``, stopping at the first failed step.
 
     Clean customers and products are upserted on their business key; the
     batch's clean orders replace that batch's partition. A batch that was
     never staged is an error.
     """
     with phase_log(wh, ctx, "CLEANSING") as log:
-        return _cleanse(spark, wh, ctx, log, match_status)
+        return _cleanse(spark, wh, ctx, log, match_status, tables)
 
 
-def _cleanse(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunLog, match_status: bool = True) -> DataFrame:
+def _cleanse(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunLog, match_status: bool = True, tables: tuple = CLEANSED) -> DataFrame:
     b = ctx.batch_id
     if not any(wh.has_batch(t, b) for t in ("stg_customers", "stg_products", "stg_orders")):
         raise ValueError(f"batch {b} has not been staged")
@@ -207,9 +216,9 @@ def _cleanse(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunLog, m
         wh.write_batch("clean_orders_quarantine", quarantined, b)
         return wh.write_batch("clean_orders", clean, b)
 
-    step("CLEAN_CUSTOMERS", customers)
-    step("CLEAN_PRODUCTS", products)
-    step("CLEAN_ORDERS", orders)
+    for table, fill in zip(CLEANSED, (customers, products, orders)):
+        if table in tables:
+            step(table, fill)
     return spark.createDataFrame(report, CLEANSING_REPORT)
 
 
@@ -254,44 +263,53 @@ def _report(spark: SparkSession, wh: Warehouse, ctx: RunContext, log: RunLog) ->
     log.step("SP_BUILD_DIM_CUSTOMER", "MERGE", "DIM_CUSTOMER", m["changed"], start)
     report.append(("DIM_CUSTOMER", m["current"]))
 
-    start = _now()
-    batch_products = clean_products.where(F.col("batch_id") == b)
-    dim_p = W.merge_dim_product(wh.previous("dim_product", b), W.dim_product_source(batch_products), ctx.as_of)
-    m = wh.write_version("dim_product", dim_p, b, extra_metrics=_merge_metrics(dim_p), drop=("_change",))
-    log.step("SP_BUILD_DIM_PRODUCT", "MERGE", "DIM_PRODUCT", m["changed"], start)
-    report.append(("DIM_PRODUCT", m["current"]))
+    report.append(("DIM_PRODUCT", load_dim_product(wh, clean_products.where(F.col("batch_id") == b), ctx, log)))
 
     start = _now()
     loaded = batch_orders.select(F.col("source_order_id").alias("order_id")).distinct()
     latest = latest_order_rows(wh.batches("clean_orders")).join(
         loaded.withColumnRenamed("order_id", "source_order_id"), "source_order_id", "left_semi")
-    # facts and rejects both come from the candidates; materialize them once in the checkpoint folder
-    cand = FX.fact_candidates(latest, wh.current("dim_customer"), wh.current("dim_product"), dim_date).checkpoint()
-    old = wh.facts()
-    # The days whose facts change: where the loaded orders' old facts lie and where their new ones go.
-    days = old.join(loaded, "order_id", "left_semi").select(F.col("load_date").alias("day")).unionByName(
-        cand.where(F.col("reason").isNull()).select(F.col("load_date").alias("day"))).distinct().checkpoint()
-    # one row per touched calendar day: bounded by the calendar
-    day_list = [r[0] for r in days.collect()]
-    top = int(old.agg(F.coalesce(F.max("sales_id"), F.lit(0))).first()[0])
-    new_facts = FX.build_fact_sales(cand, top).checkpoint()
-    kept = wh.facts(day_list).join(loaded, "order_id", "left_anti")
-    wh.rewrite_fact_days(kept.unionByName(new_facts).checkpoint(), days)
-    wh.write_version("fact_rejects", FX.fact_rejects(cand), b)
-    fact_rows = wh.facts().count()
-    log.step("SP_BUILD_FACT_SALES", "INSERT", "FACT_SALES", new_facts.count(), start)
-    report.append(("FACT_SALES", fact_rows))
+    cand = FX.fact_candidates(latest, wh.current("dim_customer"), wh.current("dim_product"), dim_date)
+    days, rows = load_facts(wh, loaded, cand, b)
+    log.step("SP_BUILD_FACT_SALES", "INSERT", "FACT_SALES", rows, start)
+    report.append(("FACT_SALES", wh.fact_count()))
 
     start = _now()
-    # The newest totals are the ones in use, also when an older batch runs again. Only touched days can change.
+    rows, changed = refresh_daily_sales(wh, days, dim_date, b)
+    log.step("SP_BUILD_AGG_DAILY_SALES", "MERGE", "AGG_DAILY_SALES", changed, start)
+    report.append(("AGG_DAILY_SALES", rows))
+    return spark.createDataFrame(report, REPORTING_REPORT)
+
+
+def load_dim_product(wh: Warehouse, clean_products: DataFrame, ctx: RunContext, log: RunLog) -> int:
+    """Merge a batch's products into the dimension; its audit row counts inserts and real updates. Returns the current rows."""
+    start = _now()
+    merged = W.merge_dim_product(wh.previous("dim_product", ctx.batch_id), W.dim_product_source(clean_products), ctx.as_of)
+    m = wh.write_version("dim_product", merged, ctx.batch_id, extra_metrics=_merge_metrics(merged), drop=("_change",))
+    log.step("SP_BUILD_DIM_PRODUCT", "MERGE", "DIM_PRODUCT", m["changed"], start)
+    return m["current"]
+
+
+def load_facts(wh: Warehouse, orders: DataFrame, candidates: DataFrame, run_id: int) -> tuple[list, int]:
+    """Replace the facts of ``orders`` and keep the candidates that cannot load; returns the days touched and the facts written."""
+    candidates = candidates.checkpoint()  # facts and rejects both come from them
+    new_facts = FX.build_fact_sales(candidates, wh.last_fact_key()).checkpoint()
+    days = wh.replace_facts(orders, new_facts, run_id)
+    wh.write_version("fact_rejects", FX.fact_rejects(candidates), run_id)
+    return days, new_facts.count()
+
+
+def refresh_daily_sales(wh: Warehouse, days: list, dim_date: DataFrame, run_id: int) -> tuple[int, int]:
+    """Bring the daily totals of ``days`` in line with the facts; returns how many days there are and how many changed.
+
+    The newest totals are the ones in use, also when an older batch runs again.
+    """
     newest = wh.latest_run("agg_daily_sales")
     before = wh.version("agg_daily_sales", newest)
-    fresh = A.agg_daily_sales(wh.facts(day_list), dim_date).checkpoint()
+    fresh = A.agg_daily_sales(wh.facts(days), dim_date).checkpoint()
     changed = (fresh if before is None else fresh.join(before, fresh.columns, "left_anti")).count()
-    m = wh.write_version("agg_daily_sales", A.merge_daily_sales(before, fresh).checkpoint(), max(b, newest or b))
-    log.step("SP_BUILD_AGG_DAILY_SALES", "MERGE", "AGG_DAILY_SALES", changed, start)
-    report.append(("AGG_DAILY_SALES", m["rows"]))
-    return spark.createDataFrame(report, REPORTING_REPORT)
+    m = wh.write_version("agg_daily_sales", A.merge_daily_sales(before, fresh).checkpoint(), max(run_id, newest or run_id))
+    return m["rows"], changed
 
 
 def _merge_metrics(df: DataFrame) -> dict:
@@ -312,7 +330,7 @@ RUN_STATISTICS = (
 
 
 def run_full_etl(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunContext,
-                 visible_until: datetime | None = None) -> DataFrame:
+                 visible_until: datetime | None = None, all_desks: bool = False) -> DataFrame:
     """Staging, then cleansing, then reporting; later phases are skipped after a failed phase.
 
     Records one run-statistics row and the run's audit and error rows.
@@ -321,7 +339,7 @@ def run_full_etl(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunCo
     log = RunLog(ctx)
     start = _now()
     log.step("SP_MASTER_ETL", f"START_{ctx.run_type}", None, None, start, "RUNNING")
-    stg = {r["table_name"]: r for r in _stage(Extracts(spark, source_dir, visible_until), wh, ctx, log).collect()}
+    stg = {r["table_name"]: r for r in _stage(Extracts(spark, source_dir, visible_until, all_desks), wh, ctx, log).collect()}
     counts = {k: 0 for k in ["stg_customers_loaded", "stg_orders_loaded", "stg_products_loaded", "clean_customers_transformed",
                              "clean_orders_transformed", "clean_products_transformed", "fact_sales_records",
                              "dim_customer_records", "dim_product_records"]}
@@ -361,6 +379,69 @@ def run_full_etl(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunCo
     return wh.batches("run_statistics", batch_id=ctx.batch_id).select(*[c.split()[0] for c in RUN_STATISTICS.split(", ")])
 
 
+# ---- history, replay and restore ---------------------------------------------------
+
+def run_sales_history(ex: Extracts, wh: Warehouse, ctx: RunContext) -> DataFrame:
+    """Write the customer and product versions, each with a key that later runs keep, and the sales fact of the whole history."""
+    b = ctx.batch_id
+    for table, versions, key, surrogate in (
+            ("customer_versions", H.customer_versions(ex.crm_accounts, ex.erp_customers), "customer_id", "customer_sk"),
+            ("product_versions", H.product_versions(ex.product_master), "product_code", "product_sk")):
+        wh.write_version(table, H.with_version_keys(versions, wh.previous(table, b), key, surrogate), b)
+    lines = kept_lines(ex.order_headers, ex.order_lines)
+    wh.write_version("fact_sales_history", H.sales_history(lines, wh.version("customer_versions", b), wh.version("product_versions", b)), b)
+    return wh.version("fact_sales_history", b)
+
+
+def replay_rejects(wh: Warehouse, ctx: RunContext) -> DataFrame:
+    """Try every order again that a run rejected, with the dimensions as they now stand, and load the facts that were missing.
+
+    One row per order whose latest clean row still counts as a sale. Orders that have a fact already keep it, so a second
+    replay changes nothing. What stays rejected is kept in ``open_rejects``.
+    """
+    b = ctx.batch_id
+    rejects = wh.history("fact_rejects").groupBy("order_id").agg(F.min_by("reason", "run_id").alias("first_reason"))
+    orders = latest_order_rows(wh.batches("clean_orders").join(rejects.select(F.col("order_id").alias("source_order_id")), "source_order_id", "left_semi"))
+    # An order whose customer was unknown when it was cleansed finds it by the source's id
+    orders = orders.withColumn("clean_customer_id", F.coalesce("clean_customer_id", F.when(F.col("source_customer_id").isNotNull(), F.lit(0))))
+    dim_date = wh.current("dim_date")
+    tried = FX.fact_candidates(orders, wh.current("dim_customer"), wh.current("dim_product"), dim_date).join(rejects, "order_id").checkpoint()
+    loaded = wh.facts_of(tried.select("order_id")).select("order_id").distinct().withColumn("loaded", F.lit(True)).checkpoint()
+    missing = tried.join(loaded, "order_id", "left_anti").drop("first_reason")
+    new_facts = FX.build_fact_sales(missing, wh.last_fact_key()).checkpoint()
+    if not new_facts.isEmpty():
+        days = wh.replace_facts(new_facts.select("order_id"), new_facts, b)
+        refresh_daily_sales(wh, days, dim_date, b)
+    reason = F.when(F.col("loaded").isNull(), F.col("reason"))
+    result = tried.join(loaded, "order_id", "left").select(
+        "order_id", "customer_id", "product_id", F.col("load_date").alias("order_date"), "first_reason",
+        F.when(reason.isNull(), "LOADED").otherwise("REJECTED").alias("outcome"), reason.alias("reason")).checkpoint()
+    wh.write_version("open_rejects", result.where("outcome = 'REJECTED'").drop("outcome"), b)
+    return result
+
+
+def restore_reporting_tables(wh: Warehouse, taken: datetime) -> DataFrame:
+    """Put the sales fact and both dimensions back to the snapshot of ``taken``, and the daily totals in line with the facts.
+
+    Nothing is replaced before all three copies are found whole and the new daily totals are computed. Every write replaces whole
+    partitions by the same rows however often it runs, so a restore that was interrupted is completed by running it again.
+    """
+    copies = {name: snapshot_of(wh.spark, name, wh.root, taken) for name in SNAPSHOT_TABLES}
+    dim_date = wh.current("dim_date")
+    facts = copies["FACT_SALES"][1]
+    daily = A.agg_daily_sales(facts, dim_date).checkpoint()
+    report = []
+    days = wh.days_with_facts().unionByName(facts.select(F.col("load_date").alias("day"))).distinct().checkpoint()
+    before = wh.fact_count()
+    wh.rewrite_fact_days(facts, days)
+    report.append(("FACT_SALES", copies["FACT_SALES"][0], before, wh.fact_count()))
+    for name, rows in (("DIM_CUSTOMER", copies["DIM_CUSTOMER"]), ("DIM_PRODUCT", copies["DIM_PRODUCT"]), ("AGG_DAILY_SALES", (None, daily))):
+        table = name.lower()
+        before = wh.current(table).count()
+        report.append((name, rows[0], before, wh.write_version(table, rows[1], wh.latest_run(table))["rows"]))
+    return wh.spark.createDataFrame(report, "table_name string, snapshot_name string, rows_before bigint, rows_restored bigint")
+
+
 # ---- quality records and alerts ----------------------------------------------------
 
 ALERT_COLUMNS = ["procedure_name", "error_code", "error_message", "error_context", "record_count", "error_timestamp",

@@ -25,12 +25,15 @@ BATCH_TABLES = {
     "clean_orders_quarantine", "error_log", "audit_log", "data_quality_metrics", "run_statistics",
 }
 VERSIONED_TABLES = {
-    "clean_customers", "clean_products", "dim_date", "dim_customer", "dim_product", "fact_rejects", "agg_daily_sales",
+    "clean_customers", "clean_products", "dim_date", "dim_customer", "dim_product", "fact_rejects", "open_rejects", "agg_daily_sales",
+    "customer_versions", "product_versions", "fact_sales_history",
 }
 # Logs keep each source's rows of a batch apart; ids are distinct over the whole log.
 LOG_KEYS = {"error_log": "error_id", "audit_log": "audit_id", "data_quality_metrics": "quality_id"}
 # The fact table is partitioned by load day instead: a run rewrites only the days its orders touch.
 FACT_TABLE = "fact_sales"
+# On which days each run put an order's fact, and the greatest sales id it gave out. Both are written before the facts change.
+FACT_DAYS, FACT_KEYS = "fact_days", "fact_keys"
 
 
 class Warehouse:
@@ -140,6 +143,10 @@ class Warehouse:
         run = self.latest_run(table, upto=upto)
         return self._empty(table) if run is None else self.version(table, run)
 
+    def history(self, table: str) -> DataFrame | None:
+        """All versions of a table, with the ``run_id`` that wrote each."""
+        return self._read(table)
+
     # ---- the fact table, by load day ---------------------------------------
 
     def facts(self, days: list | None = None) -> DataFrame:
@@ -163,6 +170,49 @@ class Warehouse:
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day")
          .parquet(self.path(FACT_TABLE)))
 
+    def fact_count(self) -> int:
+        """How many facts there are, from the files' row counts: no column is read. Each day has one marker row."""
+        df = self._read(FACT_TABLE)
+        return 0 if df is None else int(df.groupBy("load_day").count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0))).first()[0])
+
+    def days_with_facts(self) -> DataFrame:
+        """``day`` for every partition of the fact table."""
+        df = self._read(FACT_TABLE)
+        return self.spark.createDataFrame([], "day date") if df is None else df.select(F.col("load_day").alias("day")).distinct()
+
+    def last_fact_key(self) -> int:
+        """The greatest sales id that any run gave out."""
+        keys = self._read(FACT_KEYS)
+        return 0 if keys is None else int(keys.agg(F.coalesce(F.max("last_key"), F.lit(0))).first()[0])
+
+    def facts_of(self, orders: DataFrame) -> DataFrame:
+        """The facts of ``orders``, read from the days on which runs put them."""
+        noted = self._read(FACT_DAYS)
+        days = [] if noted is None else [r[0] for r in noted.join(orders, "order_id", "left_semi").select("day").distinct().collect()]
+        return self.facts(days).join(orders, "order_id", "left_semi")
+
+    def replace_facts(self, orders: DataFrame, new_facts: DataFrame, run_id: int) -> list:
+        """Put ``new_facts`` in the place of all facts of ``orders`` (``order_id``); returns the days that this touches.
+
+        The days where old facts may lie come from what earlier runs noted, so only the partitions of touched days are read.
+        ``new_facts`` must not read the fact table lazily.
+        """
+        noted = self._read(FACT_DAYS)
+        new = new_facts.select("order_id", F.col("load_date").alias("day"))
+        days = new.select("day")
+        if noted is not None:
+            days = days.unionByName(noted.join(orders, "order_id", "left_semi").select("day"))
+            new = new.unionByName(noted.where(F.col("run_id") == run_id).select("order_id", "day"))
+        days, new = days.distinct().checkpoint(), new.distinct().checkpoint()
+        new.write.mode("overwrite").parquet(os.path.join(self.path(FACT_DAYS), f"run_id={run_id}"))
+        top = new_facts.agg(F.greatest(F.max("sales_id"), F.lit(self.last_fact_key())).alias("last_key")).checkpoint()
+        top.write.mode("overwrite").parquet(os.path.join(self.path(FACT_KEYS), f"run_id={run_id}"))
+        # one row per touched calendar day: bounded by the calendar
+        day_list = sorted(r[0] for r in days.collect())
+        kept = self.facts(day_list).join(orders, "order_id", "left_anti")
+        self.rewrite_fact_days(kept.unionByName(new_facts).checkpoint(), days)
+        return day_list
+
     def write_version(self, table: str, df: DataFrame, run_id: int, extra_metrics: dict | None = None, drop: tuple = ()) -> dict:
         """Write ``df`` as this run's version, even if it is empty; metrics are measured while writing, before ``drop`` columns go."""
         obs = Observation()

@@ -36,17 +36,28 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, visible_until:
     return df
 
 
+#: Extracts that a source delivers apart, by the table whose rows they add to
+DELIVERED_APART = {"crm_accounts": "crm_signups", "order_headers": "bulk_order_headers", "order_lines": "bulk_order_lines"}
+
+
 class Extracts:
-    """The landed extracts of one source folder, as seen at an optional cut-off time."""
+    """The landed extracts of one source folder, as seen at an optional cut-off time.
+
+    With ``all_desks``, accounts and orders include those of the extracts in ``DELIVERED_APART``.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str, visible_until: datetime | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, visible_until: datetime | None = None, all_desks: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.visible_until = visible_until
+        self.all_desks = all_desks
 
     def table(self, name: str) -> DataFrame:
         cut = self.visible_until if "extracted_at" in schemas.SOURCES[name].fieldNames() else None
-        return read_extract(self.spark, self.source_dir, name, cut)
+        rows = read_extract(self.spark, self.source_dir, name, cut)
+        if self.all_desks and name in DELIVERED_APART:
+            rows = rows.unionByName(read_extract(self.spark, self.source_dir, DELIVERED_APART[name], cut))
+        return rows
 
     @property
     def crm_accounts(self) -> DataFrame:

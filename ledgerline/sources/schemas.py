@@ -70,6 +70,7 @@ QUALITY_CHECKS = schema(
 
 SOURCES = {
     "crm_accounts": CRM_ACCOUNTS,
+    "crm_signups": CRM_ACCOUNTS,
     "erp_customers": ERP_CUSTOMERS,
     "product_master": PRODUCT_MASTER,
     "order_headers": ORDER_HEADERS,

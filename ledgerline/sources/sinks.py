@@ -13,6 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.context import path_exists
+
 
 def write_by_year(spark: SparkSession, df: DataFrame, date_col: str, path: str, year_col: str = "load_year") -> DataFrame:
     """Write ``df`` partitioned by the year of ``date_col``; return rows per written year.
@@ -62,12 +64,28 @@ def load_daily_batches(spark: SparkSession, extracts: DataFrame, path: str, trun
     return spark.read.parquet(path).select(*keyed.columns)
 
 
+#: Tables that a snapshot of the reporting layer holds
+SNAPSHOT_TABLES = ("FACT_SALES", "DIM_CUSTOMER", "DIM_PRODUCT")
+
+
+def snapshot_name(table: str, as_of: datetime) -> str:
+    return f"{table.lower()}_bak_{as_of:%Y%m%d%H%M%S}"
+
+
+def snapshot_of(spark: SparkSession, table: str, root: str, as_of: datetime) -> tuple[str, DataFrame]:
+    """Name and rows of a table's snapshot. One that is missing, or whose writing never ended, is an error."""
+    name = snapshot_name(table, as_of)
+    path = os.path.join(root, "snapshots", name)
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
+        raise FileNotFoundError(f"no complete snapshot {name} under {root}")
+    return name, spark.read.parquet(path)
+
+
 def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, as_of: datetime) -> DataFrame:
     """Copy each table to ``<name>_bak_<yyyyMMddHHmmss>``; an existing snapshot is never overwritten."""
-    stamp = as_of.strftime("%Y%m%d%H%M%S")
     rows = []
     for name, df in tables.items():
-        snap = f"{name.lower()}_bak_{stamp}"
+        snap = snapshot_name(name, as_of)
         obs = Observation()
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(os.path.join(root, "snapshots", snap))
         rows.append((name, snap, int(obs.get["rows"])))

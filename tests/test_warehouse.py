@@ -84,7 +84,7 @@ def test_missing_source_fails_its_phase(spark, sf0001, scratch):
     os.makedirs(src)
     for t in SOURCES:
         if t != "crm_accounts":
-            shutil.copy(os.path.join(sf0001, f"{t}.parquet"), os.path.join(src, f"{t}.parquet"))
+            shutil.copyfile(os.path.join(sf0001, f"{t}.parquet"), os.path.join(src, f"{t}.parquet"))
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     stats = runs.run_full_etl(spark, src, wh, context()).collect()[0]
     assert stats["pipeline_status"] == "PARTIAL" and stats["total_errors"] == 1
@@ -155,7 +155,7 @@ def landed_copy(sf0001, folder, unreadable=()):
     os.makedirs(folder)
     for t in SOURCES:
         path = os.path.join(folder, f"{t}.parquet")
-        shutil.copy(os.path.join(sf0001, f"{t}.parquet"), path)
+        shutil.copyfile(os.path.join(sf0001, f"{t}.parquet"), path)
         if t in unreadable:
             with open(path, "r+b") as f:
                 f.seek(4)
@@ -213,3 +213,74 @@ def test_phases_on_their_own_write_audit_rows_and_share_the_error_log(spark, sf0
         assert runs.record_alerts(wh, ctx, runs.alert_rows("HIGH", alerts, ctx), source) == 2
     ids = [r["error_id"] for r in wh.batches("error_log").collect()]
     assert len(ids) == len(set(ids)) == 4
+
+
+def test_rejected_sales_load_once_their_customer_is_known(spark, sf001, scratch):
+    wh, days = Warehouse(spark, scratch), (datetime(2025, 12, 10), datetime(2026, 1, 1))
+    for as_of in days:
+        assert runs.run_full_etl(spark, sf001, wh, context(as_of), as_of, all_desks=True).first()["pipeline_status"] == "SUCCESS"
+
+    def tables():
+        return sorted(wh.facts().collect()), sorted(wh.current("agg_daily_sales").collect())
+
+    before = {r["order_id"] for r in wh.facts().collect()}
+    first = sorted(runs.replay_rejects(wh, context(days[1])).collect(), key=str)
+    after = tables()
+    orders = [r["order_id"] for r in after[0]]
+    assert len(orders) == len(set(orders)) and before < set(orders)
+    for r in first:
+        assert (r["order_id"] in set(orders)) == (r["outcome"] == "LOADED") == (r["reason"] is None)
+    assert set(orders) - before <= {r["order_id"] for r in first}
+    assert wh.facts().agg(F.sum("total_amount")).first()[0] == wh.current("agg_daily_sales").agg(F.sum("total_revenue")).first()[0]
+    assert wh.current("open_rejects").count() == sum(r["outcome"] == "REJECTED" for r in first)
+    assert sorted(runs.replay_rejects(wh, context(days[1])).collect(), key=str) == first and tables() == after
+
+
+def test_restore_puts_the_snapshot_back(spark, sf0001, scratch):
+    from ledgerline.plans.jobs import _reporting_tables
+    from ledgerline.sources.sinks import snapshot_tables
+
+    wh, days = Warehouse(spark, scratch), (datetime(2025, 12, 1), datetime(2026, 1, 1))
+
+    def tables():
+        return [sorted(t.collect(), key=str) for t in (*_reporting_tables(wh).values(), wh.current("agg_daily_sales"))]
+
+    runs.run_full_etl(spark, sf0001, wh, context(days[0]), days[0]).collect()
+    saved = tables()
+    snapshot_tables(spark, _reporting_tables(wh), wh.root, days[0])
+    runs.run_full_etl(spark, sf0001, wh, context(days[1]), days[1]).collect()
+    loaded = tables()
+    with pytest.raises(FileNotFoundError):
+        runs.restore_reporting_tables(wh, days[1])
+    os.rename(os.path.join(scratch, "snapshots/dim_product_bak_20251201000000/_SUCCESS"), os.path.join(scratch, "ended"))
+    with pytest.raises(FileNotFoundError):
+        runs.restore_reporting_tables(wh, days[0])
+    assert tables() == loaded
+    os.rename(os.path.join(scratch, "ended"), os.path.join(scratch, "snapshots/dim_product_bak_20251201000000/_SUCCESS"))
+    for counts in (loaded, saved):  # the second restore changes nothing
+        report = runs.restore_reporting_tables(wh, days[0]).collect()
+        assert [(r["rows_before"], r["rows_restored"]) for r in report] == [(len(a), len(b)) for a, b in zip(counts, saved)]
+        assert tables() == saved
+    runs.run_full_etl(spark, sf0001, wh, context(days[1]), days[1]).collect()
+    assert [len(t) for t in tables()] == [len(t) for t in loaded]
+
+
+def test_jobs_write_what_they_return(spark, sf0001, scratch, monkeypatch):
+    from ledgerline.plans import jobs
+
+    wh = Warehouse(spark, scratch)
+    monkeypatch.setattr(jobs, "_warehouse", lambda *_: wh)
+    b = context().batch_id
+    flow = BatchFlow(spark, sf0001, context())
+    assert jobs.stage_orders(spark, sf0001).count() == wh.batches("stg_orders", batch_id=b).count() == flow.stg_orders.count() > 0
+    assert wh.has_batch("stg_orders_quarantine", b)
+    assert jobs.build_clean_products(spark, sf0001).count() == wh.current("clean_products").count() == flow.clean_products.count() > 0
+    columns = ["source_order_id", "source_customer_id", "final_amount", "status_description", "is_duplicate"]
+    for _ in range(2):  # the batch's rows are replaced
+        assert sorted(jobs.build_clean_orders(spark, sf0001).select(columns).collect(), key=str) == sorted(flow.clean_orders.select(columns).collect(), key=str)
+        assert wh.batches("clean_orders").count() == flow.clean_orders.count() and wh.has_batch("clean_orders_quarantine", b)
+        assert jobs.build_fact_sales(spark, sf0001).count() == wh.facts().count() == flow.facts.count() > 0
+    assert wh.current("fact_rejects").count() == flow.rejects.count()
+    dim = jobs.merge_dim_product(spark, sf0001)
+    audited = wh.batches("audit_log").where("table_name = 'DIM_PRODUCT'").orderBy("batch_id").collect()
+    assert [r["action"] for r in audited] == ["MERGE"] * 2 and dim.count() > audited[0]["records_affected"] > 0
