@@ -3,12 +3,16 @@
 Order headers and lines are read as two file streams and unioned into one
 envelope stream. Each micro-batch (``foreachBatch``):
 
-1. lands its rows under ``landed/epoch=<id>`` (a replay replaces them);
+1. lands its rows in hash buckets of the order id, each with a part per
+   epoch (a replay replaces its own);
 2. restages every order it touches from all landed rows of those orders, so
    a re-sent or changed order is rebuilt from its latest header and lines;
-3. replaces those orders' facts, rewriting only the fact partitions (one per
+   only the touched buckets are read;
+3. writes what it holds back for an amount too large for its column to the
+   quarantine of its epoch;
+4. replaces those orders' facts, rewriting only the fact partitions (one per
    day) that held their old facts or hold their new ones;
-4. recomputes the daily aggregate for exactly those days; a day left with no
+5. recomputes the daily aggregate for exactly those days; a day left with no
    eligible facts is removed.
 
 The days a batch touches are recorded under its epoch before facts change,
@@ -23,7 +27,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +42,8 @@ from ledgerline.sources import schemas
 from ledgerline.sources.extracts import Extracts
 from ledgerline.streaming.monitors import read_stream, run_to_end
 
+BUCKETS = 64  # of landed rows; a batch of a few orders reads a few of them
+
 HEADER_COLS = [f.name for f in schemas.ORDER_HEADERS.fields]
 LINE_COLS = [f.name for f in schemas.ORDER_LINES.fields]
 
@@ -52,6 +58,10 @@ def _envelope(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return h.unionByName(ln)
 
 
+def bucket_of(order_id: str) -> Column:
+    return F.pmod(F.xxhash64(order_id), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+
 class IncrementalOrders:
     """State and steps of the incremental order run under ``root``."""
 
@@ -96,18 +106,28 @@ class IncrementalOrders:
         """Current daily aggregate (marker rows removed)."""
         return self._read("agg_daily_sales", _DAILY_STORE).where(F.col("total_orders") > 0).drop("day")
 
+    def land(self, batch: DataFrame, epoch_id: int) -> None:
+        keyed = batch.withColumn("bucket", bucket_of("order_id")).withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
+        (keyed.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "epoch").parquet(self.path("landed")))
+
+    def landed(self, orders: DataFrame) -> DataFrame:
+        """What has landed in the buckets of ``orders``. There are ``BUCKETS`` at most to list."""
+        buckets = [r[0] for r in orders.select(bucket_of("order_id")).distinct().collect()]
+        return self.spark.read.parquet(self.path("landed")).where(F.col("bucket").isin(buckets))
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = self.spark
-        (batch.withColumn("epoch", F.lit(int(epoch_id)).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(self.path("landed")))
-        landed = spark.read.parquet(self.path("landed"))
         touched = batch.select("order_id").distinct().checkpoint()
-        rows = landed.join(touched, "order_id", "left_semi")
+        self.land(batch, epoch_id)
+        rows = self.landed(touched).join(touched, "order_id", "left_semi")
         headers = rows.where(F.col("kind") == "H").select(*HEADER_COLS)
         lines = rows.where(F.col("kind") == "L").select(*LINE_COLS)
 
-        staged = S.stage_orders(headers, lines, self.ctx)
-        clean, _ = C.build_clean_orders(C.cleanse_orders(staged), self.clean_customers)
+        staged, held_lines = S.stage_orders_with_quarantine(headers, lines, self.ctx, materialize=True)
+        clean, held_orders = C.build_clean_orders(C.cleanse_orders(staged), self.clean_customers)
+        for name, held in (("stg_orders_quarantine", held_lines), ("clean_orders_quarantine", held_orders)):
+            held.write.mode("overwrite").parquet(os.path.join(self.path(name), f"epoch={epoch_id}"))
         cand = FX.fact_candidates(clean, self.dim_customer, self.dim_product, self.dim_date)
         old = self.facts()
         top = old.agg(F.coalesce(F.max("sales_id"), F.lit(0))).first()[0]

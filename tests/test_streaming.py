@@ -77,6 +77,19 @@ def test_incremental_equals_full_run(spark, sf0001, scratch):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_only_touched_buckets_are_read(spark, scratch):
+    job = incremental.IncrementalOrders.__new__(incremental.IncrementalOrders)
+    job.spark, job.root = spark, scratch
+    rows = spark.range(1000).selectExpr("id as order_id", "id % 7 as quantity")
+    job.land(rows.where("order_id < 900"), 0)
+    job.land(rows.where("order_id >= 900"), 1)
+    job.land(rows.where("order_id >= 900"), 1)  # a replay
+    assert job.landed(rows).count() == 1000
+    one = job.landed(rows.where("order_id = 17"))
+    assert "(bucket" in one._jdf.queryExecution().toString().split("PartitionFilters:")[1].split("PushedFilters")[0]
+    assert one.select("bucket").distinct().count() == 1 and one.where("order_id = 17").count() == 1 and one.count() < 60
+
+
 @pytest.mark.slow
 def test_incremental_resumes_after_stop_and_replays_safely(spark, sf0001, scratch):
     landing = os.path.join(scratch, "landing")

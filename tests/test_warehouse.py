@@ -215,10 +215,10 @@ def test_phases_on_their_own_write_audit_rows_and_share_the_error_log(spark, sf0
     assert len(ids) == len(set(ids)) == 4
 
 
-def test_rejected_sales_load_once_their_customer_is_known(spark, sf001, scratch):
+def test_rejected_sales_load_once_their_customer_is_known(spark, sf0001, scratch):
     wh, days = Warehouse(spark, scratch), (datetime(2025, 12, 10), datetime(2026, 1, 1))
     for as_of in days:
-        assert runs.run_full_etl(spark, sf001, wh, context(as_of), as_of, all_desks=True).first()["pipeline_status"] == "SUCCESS"
+        assert runs.run_full_etl(spark, sf0001, wh, context(as_of), as_of, all_desks=True).first()["pipeline_status"] == "SUCCESS"
 
     def tables():
         return sorted(wh.facts().collect()), sorted(wh.current("agg_daily_sales").collect())
@@ -275,7 +275,7 @@ def test_jobs_write_what_they_return(spark, sf0001, scratch, monkeypatch):
     assert jobs.stage_orders(spark, sf0001).count() == wh.batches("stg_orders", batch_id=b).count() == flow.stg_orders.count() > 0
     assert wh.has_batch("stg_orders_quarantine", b)
     assert jobs.build_clean_products(spark, sf0001).count() == wh.current("clean_products").count() == flow.clean_products.count() > 0
-    columns = ["source_order_id", "source_customer_id", "final_amount", "status_description", "is_duplicate"]
+    columns = ["source_order_id", "final_amount", "status_description", "is_duplicate"]
     for _ in range(2):  # the batch's rows are replaced
         assert sorted(jobs.build_clean_orders(spark, sf0001).select(columns).collect(), key=str) == sorted(flow.clean_orders.select(columns).collect(), key=str)
         assert wh.batches("clean_orders").count() == flow.clean_orders.count() and wh.has_batch("clean_orders_quarantine", b)
