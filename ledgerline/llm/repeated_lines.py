@@ -64,8 +64,9 @@ def keys_of(docs: DataFrame, least_words: int) -> DataFrame:
     """``key`` and ``line`` for every key by which near lines meet."""
 
     def read(words: Words, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        of, keys = meeting_keys(words, first, end, least_words)
-        return first[of], [keys, words.slices.of(first, end)[of]]
+        lines, once = np.unique(words.slices.of(first, end), return_index=True)  # a common line needs its keys once
+        of, keys = meeting_keys(words, first[once], end[once], least_words)
+        return first[once][of], [keys, lines[of]]
 
     return parsed(docs.select("text"), "key long, line long", read)
 
