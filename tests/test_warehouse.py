@@ -283,4 +283,5 @@ def test_jobs_write_what_they_return(spark, sf0001, scratch, monkeypatch):
     assert wh.current("fact_rejects").count() == flow.rejects.count()
     dim = jobs.merge_dim_product(spark, sf0001)
     audited = wh.batches("audit_log").where("table_name = 'DIM_PRODUCT'").orderBy("batch_id").collect()
-    assert [r["action"] for r in audited] == ["MERGE"] * 2 and dim.count() > audited[0]["records_affected"] > 0
+    inserted = dim.where("effective_date = date'2025-06-01'").count()
+    assert [r["action"] for r in audited] == ["MERGE"] * 2 and audited[0]["records_affected"] == inserted > 0
