@@ -2,7 +2,7 @@
 
 Documents of one source are counted by exact length. Whole passes over a source are taken first. What is left of its target
 is a subset-sum problem on these counts: an even share of every length, then bounded-knapsack dynamic programming for the last
-few thousand words. Documents of a length are told apart by a seeded hash, so the same input gives the same mix.
+thousands of words. Documents of a length are told apart by a seeded hash, so the same input gives the same mix.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from ledgerline.context import settle
 from ledgerline.operators.keys import number_rows_in_order
 
 MOST_COPIES = 3
-FINE_WORDS = 4096  # how many words dynamic programming places
+FREE_WORDS = (4096, 16384, 65536)  # how many words dynamic programming places; more only where fewer don't come out even
 
 
 def word_count(text: Column) -> Column:
@@ -45,31 +45,55 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
 
 
 def fit_counts(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each size to take, at most ``counts``, for a sum as near below ``budget`` as can be found."""
+    """How many documents of each size to take, at most ``counts``, for a sum as near below ``budget`` as can be found.
+
+    Every size gives an even share. What rounding leaves goes to whole documents, down to the last words, which dynamic programming
+    places. Where these don't come out even, short documents are given back, up to the whole of a small source.
+    """
     whole = int(sizes @ counts)
     if budget >= whole:
         return counts.copy()
-    taken = np.minimum((counts * (budget / whole)).astype(np.int64), counts)
+    share = counts * (budget / whole)
+    taken = np.minimum(share.astype(np.int64), counts)
     rest = budget - int(sizes @ taken)
-    for i in np.argsort(-((counts * (budget / whole)) % 1), kind="stable"):  # the lengths that rounding cut most
-        n = min(int(counts[i] - taken[i]), max(0, rest - FINE_WORDS) // max(1, int(sizes[i])), 1)
-        taken[i] += n
-        rest -= n * int(sizes[i])
+    ties = np.random.default_rng(len(sizes)).permutation(len(sizes))  # else equal shares would favour short documents
+    cut_most = np.lexsort((ties, -(share % 1)))
+    before = None
+    while rest > FREE_WORDS[0] and rest != before:
+        before = rest
+        for i in cut_most:
+            if rest > FREE_WORDS[0] and taken[i] < counts[i] and sizes[i] <= rest:
+                taken[i] += 1
+                rest -= int(sizes[i])
+    for words in FREE_WORDS:
+        for i in np.argsort(sizes, kind="stable"):
+            if sizes[i]:
+                n = min(int(taken[i]), max(0, words - rest) // int(sizes[i]))
+                taken[i] -= n
+                rest += n * int(sizes[i])
+        rest -= _place(sizes, counts, taken, rest)
+        if not rest:
+            break
+    return taken
+
+
+def _place(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, budget: int) -> int:
+    """Add documents to ``taken`` for the greatest sum up to ``budget``, and return the sum."""
     steps, reached = [], 1  # bit b of reached: b words can be placed
     for i in np.argsort(sizes, kind="stable")[::-1]:
         left, n = int(counts[i] - taken[i]), 1
-        while left and 0 < sizes[i] * n <= rest and not reached >> rest & 1:
+        while left and 0 < sizes[i] * n <= budget and not reached >> budget & 1:
             n = min(n, left)
-            more = reached | (reached << int(sizes[i]) * n) & ((1 << rest + 1) - 1)
+            more = reached | (reached << int(sizes[i]) * n) & ((1 << budget + 1) - 1)
             if more != reached:
                 steps.append((i, n, reached))
             reached, left, n = more, left - n, n * 2
-    at = reached.bit_length() - 1
+    at = placed = reached.bit_length() - 1
     for i, n, before in reversed(steps):
         if not before >> at & 1:
             taken[i] += n
             at -= n * int(sizes[i])
-    return taken
+    return placed
 
 
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", seed: int = 17,
@@ -77,12 +101,12 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
     """The rows of ``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, how often the mix takes the row.
 
     ``copies`` is 0 to 3. Texts that are NULL or empty have size 0. Rows that repeat in id and text are taken or left alike.
-    Columns named like the four results are replaced.
+    Columns named like the four results are replaced; all others come back as they are, whatever their names.
     """
-    added = ["size", "source_size", "target", "copies"]
-    own = docs.drop(*added)
-    sized = own.withColumn("size", word_count(F.col(text))).withColumn("_key", F.xxhash64(F.lit(seed), doc_id, text))
-    light = settle(sized.select(F.col(source).alias("source"), "size", "_key", F.shiftrightunsigned("_key", 52).alias("slice")))
+    own = docs.drop("size", "source_size", "target", "copies")
+    sized = own.select(F.struct("*").alias("doc"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"),
+                       F.xxhash64(F.lit(seed), doc_id, text).alias("_key"))
+    light = settle(sized.select("source", "size", "_key", F.shiftrightunsigned("_key", 52).alias("slice")))
     targets = settle(source_targets(light, weights))
 
     lengths = light.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n"))
@@ -103,8 +127,8 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
         F.col("p.source").alias("_source"), F.col("p.size").alias("_size"), "whole", "slice", "last", "source_size", "target")
     picked = F.struct(F.shiftrightunsigned("_key", 52), F.col("_key")) <= F.struct("slice", "last")
     copies = F.col("whole") + F.coalesce(picked, F.lit(False)).cast("int")
-    return sized.join(plan, F.col(source).eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))).withColumn(
-        "copies", copies).select(*own.columns, *added)
+    return sized.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))).select(
+        "doc.*", "size", "source_size", "target", copies.alias("copies"))
 
 
 def _on_length(df: DataFrame, picks: DataFrame) -> DataFrame:

@@ -60,7 +60,29 @@ def test_fit_counts_finds_the_best_sum():
         budget = rnd.randint(0, int(sizes @ counts) + 3)
         taken = fit_counts(sizes, counts, budget)
         assert (taken >= 0).all() and (taken <= counts).all() and sizes @ taken <= budget
-        if budget < 20:  # few words: dynamic programming places all that an even share leaves
-            start = (counts * (budget / max(1, sizes @ counts))).astype(int) if budget < sizes @ counts else counts
-            best = max(s for c in itertools.product(*[range(a, b + 1) for a, b in zip(start, counts)]) if (s := int(sizes @ np.array(c))) <= budget)
-            assert sizes @ taken == best
+        best = max(x for c in itertools.product(*[range(n + 1) for n in counts]) if (x := int(sizes @ np.array(c))) <= budget)
+        assert sizes @ taken == best
+
+
+def test_small_source_of_mostly_long_documents_comes_out_even():
+    rnd = random.Random(4)
+    sizes = np.array(sorted({*rnd.sample(range(5, 60), 12), *rnd.sample(range(300, 1500), 25)}))
+    counts = np.ones(len(sizes), np.int64)
+    for part in (0.3, 0.5, 0.95):
+        budget = int(part * sizes.sum())
+        assert sizes @ fit_counts(sizes, counts, budget) == budget
+
+
+def test_large_source_keeps_an_even_share_of_lengths():
+    sizes, counts = np.arange(1, 2000), np.full(1999, 500)
+    budget = int(sizes @ counts * 0.37) + 1
+    taken = fit_counts(sizes, counts, budget)
+    assert sizes @ taken == budget
+    assert (np.abs(taken[400:] - 185) <= 2).all()
+
+
+def test_columns_with_any_name_come_back(spark):
+    names = ["slice", "last", "whole", "rank", "_key", "_source", "_size", "doc", "weight"]
+    rows = [(i, "ab"[i % 2], "w " * i, *[f"{n}{i}" for n in names]) for i in range(9)]
+    got = mix_sources(spark.createDataFrame(rows, ["doc_id", "source", "text", *names])).collect()
+    assert sorted(tuple(r)[:len(names) + 3] for r in got) == rows
