@@ -31,6 +31,32 @@ def test_short_title_and_closing_paragraphs_without_article_element():
     assert main_text(f"<body>{menu}<div><div>Name</div><div>{TEXT}</div></div>{menu}</body>").split("\n\n") == ["Name", TEXT]
 
 
+def test_form_around_the_whole_page():
+    menu = "<div class='nav-primary'><a href='/'>Home</a></div>"
+    story = f"<h1>A title</h1><p>{TEXT}</p><p>{TEXT}</p><form><p>Your mail address</p></form>"
+    for inner in (f"<div id='content'>{story}</div>", f"<article>{story}</article>"):
+        html = f"<body><form id='aspnetForm' class='form'>{menu}{inner}<div class='comment-list'><p>{TEXT} No!</p></div></form><div>imprint</div></body>"
+        assert main_text(html).split("\n\n") == ["A title", TEXT, TEXT]
+
+
+def test_one_word_of_a_compound_name_sets_nothing_apart():
+    html = f"""<body><article class="related-work"><h1>A title</h1><p>{TEXT}</p><div id="form-factor"><p>{TEXT} Small.</p></div>
+    <div class="related-posts"><p>{TEXT} More.</p></div><div class="cookie-notice">{TEXT}</div><div id="comments-2">{TEXT}</div></article></body>"""
+    assert main_text(html).split("\n\n") == ["A title", TEXT, f"{TEXT} Small."]
+    assert main_text(f"<article class='related'><h1>A title</h1><p>{TEXT}</p></article>").split("\n\n") == ["A title", TEXT]
+
+
+def test_head_of_a_block_is_kept_and_that_of_the_site_is_not():
+    html = f"""<body><div id="page"><header><h1>The site</h1></header><div class="post"><header><h1>A title</h1></header><p>{TEXT}</p><p>{TEXT}</p></div>
+    <div><a href="/">Home</a></div></div></body>"""
+    assert main_text(html).split("\n\n") == ["A title", TEXT, TEXT]
+
+
+def test_page_of_comments_only_has_no_text():
+    remarks = "".join(f"<div class='comment'><p>{TEXT}</p></div>" for _ in range(9))
+    assert main_text(f"<body><nav><a href='/'>Home</a></nav><div id='comments'>{remarks}</div></body>") == ""
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "<html><script>x</script>", 4: "plain & simple", 5: "<article>" + f"<p>{TEXT}" * 5000, 6: "<b>" * 3000 + "deep", 7: "<p>a < b </ p > &#x41;"}
     df = spark.createDataFrame(list(pages.items()), "page_id long, html string")
