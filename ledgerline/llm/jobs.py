@@ -58,12 +58,15 @@ def unrepeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What is left of every document without passages that occur anywhere else, as counts and a digest."""
+    """What is left of every document without passages that occur anywhere else, with counts and a digest.
+
+    A cut may go through a character; ``text`` shows what is left of it as a replacement character, the digest covers the bytes as they are.
+    """
     cut = remove_repeats(table(spark, source_dir, "documents").select("doc_id", "text"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
     return cut.select(
         "doc_id", (F.octet_length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from ledgerline.llm.rolling import BYTES, CHUNK, Slices, chunks
 
 LENGTH = 400
 GRAM = 16  # bytes under the rolling hash
+SHARES = 1000  # a key with more than this part of all rows is spread over several tasks
 PHRASE = "row long, low long, high long, anchor long, core long, phrase long"
 
 
@@ -145,19 +146,32 @@ def compare(width: int):
     return read
 
 
+def join_spread(rows: DataFrame, known: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
+    """``rows`` joined with ``known``, which has a row for each key with ``n``, how many ``rows`` bear it.
+
+    The rows of a frequent key are dealt by the columns ``by`` to as many parts as it has thousandths of all rows. There can't be more
+    than a thousand such keys, however large the input, so their list is broadcast.
+    """
+    total = known.agg(F.sum("n")).first()[0] or 1
+    parted = known.withColumn("_parts", F.greatest(F.lit(1), F.ceil(F.col("n") * SHARES / total)).cast("int"))
+    frequent = F.broadcast(parted.where("_parts > 1").select(*keys, "_parts"))
+    dealt = rows.join(frequent, keys, "left").withColumn("_part", F.pmod(F.hash(*by), F.coalesce("_parts", F.lit(1)))).drop("_parts")
+    return dealt.join(parted.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts", "n"), [*keys, "_part"]).drop("_part")
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """``docs`` with ``removed``, the byte ranges (start, end) cut out of the text in UTF-8, and ``kept``, the bytes left.
 
     A byte goes if it lies in a string of ``length`` bytes that also starts anywhere else, in the same text or another; all copies
     go, and overlaps count. NULL is an empty text. Rows that repeat in id and text are copies of each other. Columns named like
-    the two results are replaced.
+    the two results are replaced; all others come back as they are, whatever their names.
     """
-    own = docs.drop("removed", "kept")
-    keyed = own.withColumn("_row", F.xxhash64(doc_id, text))
-    texts = keyed.select(F.col("_row").alias("row"), F.col(text).alias("text"))
+    keyed = docs.drop("removed", "kept").select(F.struct("*").alias("doc"), F.xxhash64(doc_id, text).alias("row"))
+    texts = keyed.select("row", F.col("doc").getField(text).alias("text"))
     parsed = parse(texts, length)
     cores = parsed.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("phrase").alias("least"), F.max("phrase").alias("most"))
-    shared = settle(parsed.join(cores.where("n > 1").select("core", (F.col("least") < F.col("most")).alias("varied")), "core"))
+    met = settle(cores.where("n > 1").select("core", "n", (F.col("least") < F.col("most")).alias("varied")))
+    shared = settle(join_spread(parsed, met, ["core"], ["row", "low"]))
 
     dictionary = settle(shared.where("varied").groupBy("core", "phrase").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "low", "high", "anchor")).alias("first")))
@@ -168,14 +182,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     partly = by_portion(portions, ["core"], *map(F.col, ("core", "phrase", "before", "after"))).mapInArrow(
         compare(reach(length)), "core long, phrase long, nearest long, farthest long")
 
-    several = dictionary.where("n > 1").select("core", "phrase")
+    several = dictionary.where("n > 1").select("core", "phrase", "n")
     whole = shared.where("not varied").select("row", "low", "high").unionByName(
-        shared.where("varied").join(several, ["core", "phrase"], "left_semi").select("row", "low", "high"))
+        join_spread(shared.where("varied"), several, ["core", "phrase"], ["row", "low"]).select("row", "low", "high"))
     parts = dictionary.where("n = 1").join(partly, ["core", "phrase"]).select(
         "first.row", (F.col("first.anchor") - F.col("farthest")).alias("low"), (F.col("first.anchor") - F.col("nearest")).alias("high"))
-    windows = whole.unionByName(parts).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("low", "high")).alias("_windows"))
-    done = keyed.join(windows, "_row", "left").withColumn("_out", without(F.col(text), F.col("_windows"), length))
-    return done.select(*own.columns, "_out.removed", "_out.kept")
+    windows = whole.unionByName(parts).groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("windows"))
+    done = keyed.join(windows, "row", "left").withColumn("out", without(F.col("doc").getField(text), F.col("windows"), length))
+    return done.select("doc.*", "out.removed", "out.kept")
 
 
 def without(text: Column, windows: Column, length: int) -> Column:

@@ -45,13 +45,14 @@ def made_up_texts(length):
 def test_removal_equals_the_count_of_all_windows(spark, monkeypatch, length, part_rows):
     monkeypatch.setattr(meetings.in_portions, "__defaults__", (part_rows, False))
     texts = made_up_texts(length)
-    rows = [(i, t, "own column") for i, t in enumerate(texts)]
-    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, row string"), length=length).collect()
+    rows = [(i, t, "own column", "_row", "doc", "windows") for i, t in enumerate(texts)]
+    names = "doc_id long, text string, row string, _row string, doc string, windows string"
+    got = repeats.remove_repeats(spark.createDataFrame(rows, names), length=length).collect()
     want = plain_removal([(t or "").encode() for t in texts], length)
     assert len(got) == len(rows)
     for r in got:
         spans, kept = want[r["doc_id"]]
-        assert [tuple(s) for s in r["removed"]] == spans and bytes(r["kept"]) == kept and r["row"] == "own column"
+        assert [tuple(s) for s in r["removed"]] == spans and bytes(r["kept"]) == kept and tuple(r)[:6] == rows[r["doc_id"]]
 
 
 def test_long_text_in_pieces(spark, monkeypatch):
@@ -65,5 +66,12 @@ def test_long_text_in_pieces(spark, monkeypatch):
     assert covered == Counter({(i, s): 1 for i, t in enumerate(texts) for s in range(len(t) - 59)})
 
 
+def test_rows_of_a_frequent_key_are_spread(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) as core", "id as row")
+    known = rows.groupBy("core").count().withColumnRenamed("count", "n").selectExpr("core", "n", "core * 2 as twice")
+    got = repeats.join_spread(rows, known, ["core"], ["row"])
+    assert sorted(map(tuple, got.collect())) == sorted((c := 7 if i % 3 == 0 else i, i, 2 * c) for i in range(3000))
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
