@@ -25,7 +25,7 @@ from ledgerline.operators import orders as O
 from ledgerline.operators import oplog as L
 from ledgerline.operators import quality as Q
 from ledgerline.operators import staging as S
-from ledgerline.plans import runs
+from ledgerline.plans import gate, runs
 from ledgerline.plans.batch import DEFAULT_AS_OF, BatchFlow, context
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources import schemas
@@ -474,55 +474,29 @@ def profile_staging(spark: SparkSession, source_dir: str, as_of: datetime = DEFA
     return Q.profile_staging(f.stg_customers, f.stg_orders, f.stg_products)
 
 
-def _alerts_from(df: DataFrame, message, notes) -> DataFrame:
-    return df.select(message.alias("error_message"), notes.alias("notes"))
+def _ended_run(spark: SparkSession, source_dir: str, label: str, as_of: datetime) -> tuple[Warehouse, RunContext]:
+    """The warehouse after a full run, ready for its checks."""
+    return _full_run(spark, source_dir, label, as_of, None, 30, 2024, 2026)[:2]
 
 
 def check_completeness(spark: SparkSession, source_dir: str, threshold_percent: float = 95, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Completeness checks on a full run's tables, recorded as data-quality rows; each FAIL raises a HIGH alert."""
-    wh, ctx, stats = _full_run(spark, source_dir, "completeness", as_of, None, 30, 2024, 2026)
-    stats.collect()
-    b = ctx.batch_id
-    tables = {
-        "STG_CUSTOMERS": wh.batches("stg_customers", batch_id=b), "STG_ORDERS": wh.batches("stg_orders", batch_id=b),
-        "STG_PRODUCTS": wh.batches("stg_products", batch_id=b), "CLEAN_CUSTOMERS": wh.current("clean_customers"),
-        "FACT_SALES": wh.facts(),
-    }
-    recorded = runs.record_quality_checks(wh, ctx, Q.check_completeness_all(tables, threshold_percent), "COMPLETENESS_CHECK")
-    failed = recorded.where(F.col("status") == "FAIL")
-    runs.record_alerts(wh, ctx, runs.alert_rows("HIGH", _alerts_from(
-        failed, F.format_string("Batch %d: %s lacks required values", F.lit(b), "table_name"),
-        F.format_string("%s of %s rows are incomplete. Look for columns that the source left empty.", "records_failed", "records_checked")), ctx), "COMPLETENESS_CHECK")
-    return recorded.select("table_name", "check_name", "records_checked", "records_passed", "records_failed", "pass_percentage", "status")
+    return gate.check_completeness(*_ended_run(spark, source_dir, "completeness", as_of), threshold_percent)
 
 
 def reconcile_staging_clean(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Staging against clean counts of a full run; a customer difference above 5% raises a MEDIUM alert."""
-    wh, ctx, stats = _full_run(spark, source_dir, "reconcile-stg", as_of, None, 30, 2024, 2026)
-    stats.collect()
-    b = ctx.batch_id
-    out = Q.reconcile_staging_clean(
-        wh.batches("stg_customers", batch_id=b), wh.current("clean_customers"),
-        wh.batches("stg_orders", batch_id=b), wh.batches("clean_orders"),
-        wh.batches("stg_products", batch_id=b), wh.current("clean_products")).checkpoint()
-    runs.record_alerts(wh, ctx, runs.alert_rows("MEDIUM", _alerts_from(
-        out.where(F.col("alert") == "Y"), F.format_string("Batch %d: customers went missing in cleansing", F.lit(b)),
-        F.format_string("%s staged, %s apart from the clean layer. Look for customers without a name or id.", "staging_count", "difference")), ctx),
-        "RECONCILE_STAGING")
-    return out
+    return gate.reconcile_staging_clean(*_ended_run(spark, source_dir, "reconcile-stg", as_of))
 
 
 def reconcile_clean_reporting(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Clean orders against facts of a full run; a revenue difference above 1% raises a CRITICAL alert."""
-    wh, ctx, stats = _full_run(spark, source_dir, "reconcile-rpt", as_of, None, 30, 2024, 2026)
-    stats.collect()
-    out = Q.reconcile_clean_reporting(wh.batches("clean_orders"), wh.facts()).checkpoint()
-    runs.record_alerts(wh, ctx, runs.alert_rows("CRITICAL", _alerts_from(
-        out.where(F.col("alert") == "Y"), F.format_string("Batch %d: the sales facts miss revenue of clean orders", F.lit(ctx.batch_id)),
-        F.format_string("%s in clean orders, %s in facts. fact_rejects names the orders and why they failed.",
-                        F.col("clean_revenue").cast("string"), F.col("fact_revenue").cast("string"))), ctx),
-        "RECONCILE_REPORTING")
-    return out
+    return gate.reconcile_clean_reporting(*_ended_run(spark, source_dir, "reconcile-rpt", as_of))
+
+
+def run_quality_gate(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """A full run and all its checks: what failed, how many alerts and errors the log holds, and whether the batch is healthy."""
+    return gate.run_quality_gate(*_ended_run(spark, source_dir, "gate", as_of))
 
 
 # ---- operational logs ----------------------------------------------------------------------

@@ -88,6 +88,7 @@ def phase_log(wh: Warehouse, ctx: RunContext, phase: str):
 
 STAGED = ("STG_CUSTOMERS", "STG_PRODUCTS", "STG_ORDERS")
 CLEANSED = ("CLEAN_CUSTOMERS", "CLEAN_PRODUCTS", "CLEAN_ORDERS")
+FAILED_SOURCE = "Loading from"  # how the context of an error begins that names the source at fault
 
 
 def run_staging(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunContext, visible_until: datetime | None = None,
@@ -145,7 +146,7 @@ def _load(table: str, procedure: str, ex: Extracts, names: tuple, write, log: Ru
                 ex.table(name).write.format("noop").mode("overwrite").save()
                 readable[name] = ex.table(name)
             except Exception as exc:
-                log.error(procedure, exc, f"Loading from {name}")
+                log.error(procedure, exc, f"{FAILED_SOURCE} {name}")
         if len(readable) == len(names):
             log.error(procedure, failure, f"Loading {table}")
         elif readable and any_source:
