@@ -87,28 +87,26 @@ def _count_if(cond) -> F.Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
-def check_constraints(headers: DataFrame, lines: DataFrame, crm: DataFrame, erp: DataFrame, products: DataFrame) -> DataFrame:
-    """Broken references between the extracts and over-long strings, one row per rule; repeats count.
+def broken_references(df: DataFrame, col: str, keys: DataFrame, table: str) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is NULL, and those whose ``col`` is missing from the single column of ``keys``.
 
-    Reference keys are reduced to distinct values before the left joins, so
-    each check is one pass over the referring table.
+    Rows are counted per value before the join, so a value that a third of all rows hold joins as one row.
     """
-    def orphan(df: DataFrame, col: str, keys: DataFrame, table: str) -> DataFrame:
-        ref = keys.where(F.col("_k").isNotNull()).distinct().withColumn("_hit", F.lit(True))
-        j = df.select(F.col(col).alias("_k")).join(ref, "_k", "left")
-        return j.agg(_count_if(F.col("_k").isNotNull() & F.col("_hit").isNull()).alias("violations")).select(
-            F.lit("FK_ORPHAN").alias("check_name"), F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "violations"
-        )
-
-    customer_keys = crm.select(F.col("account_id").alias("_k")).unionByName(erp.select(F.col("kunnr").alias("_k")))
+    uses = df.groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    known = keys.toDF("_k").where("_k is not null").distinct().withColumn("_hit", F.lit(True))
+    counted = uses.join(known, "_k", "left").agg(*[
+        F.coalesce(F.sum(F.when(broken, F.col("_n"))), F.lit(0)).alias(name)
+        for name, broken in (("orphans", F.col("_k").isNotNull() & F.col("_hit").isNull()), ("nulls", F.col("_k").isNull()))])
+    return counted.selectExpr("stack(2, 'FK_ORPHAN', orphans, 'FK_NULL', nulls) as (check_name, violations)").select(
+        "check_name", F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "violations")
+
+
+def check_constraints(headers: DataFrame, lines: DataFrame, crm: DataFrame, erp: DataFrame, products: DataFrame) -> DataFrame:
+    """Broken references between the extracts and over-long strings, one row per rule; repeats count."""
     parts = [
-        orphan(lines, "order_id", headers.select(F.col("order_id").alias("_k")), "order_lines"),
-        orphan(headers, "cust_id", customer_keys, "order_headers"),
-        orphan(lines, "sku", products.select(F.col("product_code").alias("_k")), "order_lines"),
-        headers.agg(_count_if(F.col("cust_id").isNull()).alias("violations")).select(
-            F.lit("FK_NULL").alias("check_name"), F.lit("order_headers").alias("table_name"), F.lit("cust_id").alias("column_name"), "violations"),
-        lines.agg(_count_if(F.col("sku").isNull()).alias("violations")).select(
-            F.lit("FK_NULL").alias("check_name"), F.lit("order_lines").alias("table_name"), F.lit("sku").alias("column_name"), "violations"),
+        broken_references(lines, "order_id", headers.select("order_id"), "order_lines").where("check_name = 'FK_ORPHAN'"),  # never NULL
+        broken_references(headers, "cust_id", crm.select("account_id").union(erp.select("kunnr")), "order_headers"),
+        broken_references(lines, "sku", products.select("product_code"), "order_lines"),
     ]
     # Source columns and the declared length of the staging column each one feeds.
     too_long = {
@@ -139,7 +137,7 @@ def check_warehouse_constraints(tables: dict[str, DataFrame], staged: dict[str,
     """Violations of the warehouse's declared keys: duplicate or NULL primary keys, orphan fact references, over-long staged text.
 
     Duplicate keys are counted from a per-key aggregation (combined before its
-    shuffle), orphans from a left join to the distinct referenced keys.
+    shuffle), orphans from a left join of the values in use to the referenced keys.
     """
     parts = []
     for table, key in PRIMARY_KEYS.items():
@@ -152,10 +150,7 @@ def check_warehouse_constraints(tables: dict[str, DataFrame], staged: dict[str,
             "check_name", F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "violations"))
     facts = tables["fact_sales"]
     for col, (ref_table, ref_key) in FACT_REFERENCES.items():
-        ref = tables[ref_table].select(F.col(ref_key).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn("_hit", F.lit(True))
-        j = facts.select(col).join(ref, col, "left")
-        parts.append(j.agg(_count_if(F.col(col).isNotNull() & F.col("_hit").isNull()).alias("violations")).select(
-            F.lit("FK_ORPHAN").alias("check_name"), F.lit("fact_sales").alias("table_name"), F.lit(col).alias("column_name"), "violations"))
+        parts.append(broken_references(facts, col, tables[ref_table].select(ref_key), "fact_sales").where("check_name = 'FK_ORPHAN'"))
     for table, limits in max_lengths.items():
         df = staged[table]
         agg = df.agg(*[_count_if(F.length(c) > n).alias(c) for c, n in limits.items()])

@@ -95,7 +95,13 @@ def stage_customers(crm: DataFrame | None, erp: DataFrame | None, ctx: RunContex
 
 
 def staged_order_lines(headers: DataFrame, lines: DataFrame, ctx: RunContext) -> DataFrame:
-    """Order lines of the window's current, non-draft, non-deleted orders, with amounts before the overflow check."""
+    """Order lines of the window's current, non-draft, non-deleted orders, with amounts before the overflow check.
+
+    Lines count only from their header's extract on, so none older than the first header that puts an order into the
+    window is needed. That time is found first and reaches the scan of the lines.
+    """
+    in_window = headers.where(F.col("order_date") >= F.lit(ctx.window_start))
+    lines = lines.where(F.col("extracted_at") >= in_window.agg(F.min("extracted_at")).scalar())
     cur = current_headers(headers)
     kept = cur.where(
         (F.col("order_date") >= F.lit(ctx.window_start))

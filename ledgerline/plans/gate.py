@@ -17,7 +17,7 @@ from ledgerline.plans import runs
 from ledgerline.plans.warehouse import Warehouse
 
 
-def _raise_alerts(wh: Warehouse, ctx: RunContext, severity: str, failed: DataFrame, message: Column, notes: Column, source: str) -> None:
+def raise_alerts(wh: Warehouse, ctx: RunContext, severity: str, failed: DataFrame, message: Column, notes: Column, source: str) -> None:
     runs.record_alerts(wh, ctx, runs.alert_rows(severity, failed.select(message.alias("error_message"), notes.alias("notes")), ctx), source)
 
 
@@ -30,7 +30,7 @@ def check_completeness(wh: Warehouse, ctx: RunContext, threshold_percent: float
         "FACT_SALES": wh.facts(),
     }
     recorded = runs.record_quality_checks(wh, ctx, Q.check_completeness_all(tables, threshold_percent), "COMPLETENESS_CHECK")
-    _raise_alerts(wh, ctx, "HIGH", recorded.where("status = 'FAIL'"),
+    raise_alerts(wh, ctx, "HIGH", recorded.where("status = 'FAIL'"),
                   F.format_string("Batch %d: %s lacks required values", F.lit(b), "table_name"),
                   F.format_string("%s of %s rows are incomplete. Look for columns that the source left empty.", "records_failed", "records_checked"),
                   "COMPLETENESS_CHECK")
@@ -44,7 +44,7 @@ def reconcile_staging_clean(wh: Warehouse, ctx: RunContext) -> DataFrame:
         wh.batches("stg_customers", batch_id=b), wh.current("clean_customers"),
         wh.batches("stg_orders", batch_id=b), wh.batches("clean_orders"),
         wh.batches("stg_products", batch_id=b), wh.current("clean_products")).checkpoint()
-    _raise_alerts(wh, ctx, "MEDIUM", out.where("alert = 'Y'"), F.format_string("Batch %d: customers went missing in cleansing", F.lit(b)),
+    raise_alerts(wh, ctx, "MEDIUM", out.where("alert = 'Y'"), F.format_string("Batch %d: customers went missing in cleansing", F.lit(b)),
                   F.format_string("%s staged, %s apart from the clean layer. Look for customers without a name or id.", "staging_count", "difference"),
                   "RECONCILE_STAGING")
     return out
@@ -53,7 +53,7 @@ def reconcile_staging_clean(wh: Warehouse, ctx: RunContext) -> DataFrame:
 def reconcile_clean_reporting(wh: Warehouse, ctx: RunContext) -> DataFrame:
     """Clean orders against facts; a revenue difference above 1% raises a CRITICAL alert."""
     out = Q.reconcile_clean_reporting(wh.batches("clean_orders"), wh.facts()).checkpoint()
-    _raise_alerts(wh, ctx, "CRITICAL", out.where("alert = 'Y'"),
+    raise_alerts(wh, ctx, "CRITICAL", out.where("alert = 'Y'"),
                   F.format_string("Batch %d: the sales facts miss revenue of clean orders", F.lit(ctx.batch_id)),
                   F.format_string("%s in clean orders, %s in facts. fact_rejects names the orders and why they failed.",
                                   F.col("clean_revenue").cast("string"), F.col("fact_revenue").cast("string")), "RECONCILE_REPORTING")

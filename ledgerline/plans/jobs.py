@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.context import RunContext, configure, settle, work_root
+from ledgerline.context import RunContext, configure, work_root
 from ledgerline.functions import rules as R
 from ledgerline.operators import aggregates as A
 from ledgerline.operators import buying as B
@@ -30,7 +30,7 @@ from ledgerline.plans.batch import DEFAULT_AS_OF, BatchFlow, context
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources import schemas
 from ledgerline.sources.conform import conform_to_schema
-from ledgerline.sources.extracts import Extracts, current_headers, current_lines, current_rows, latest_per_key
+from ledgerline.sources.extracts import Extracts, current_headers, current_lines, current_rows
 from ledgerline.sources.sinks import load_daily_batches, purge_tables, snapshot_tables, write_by_year
 
 
@@ -123,7 +123,8 @@ def compute_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profit per distinct (quantity, price, cost) triple of order lines priced at the product's current cost."""
     ex = _ex(spark, source_dir)
     cost = current_rows(ex.product_master, ["product_code"]).select(F.col("product_code").alias("sku"), F.col("standard_cost").alias("unit_cost"))
-    triples = ex.order_lines.select("sku", "quantity", "unit_price").join(cost, "sku", "left").select("quantity", "unit_price", "unit_cost").distinct()
+    sold = ex.order_lines.select("sku", "quantity", "unit_price").distinct()  # a SKU sold very often joins once per quantity and price
+    triples = sold.join(cost, "sku", "left").select("quantity", "unit_price", "unit_cost").distinct()
     return triples.select("quantity", "unit_price", "unit_cost",
                           R.profit_amount(F.col("quantity"), F.col("unit_price"), F.col("unit_cost")).alias("profit_amount"))
 
@@ -532,10 +533,10 @@ def health_check(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT
     ex = _ex(spark, source_dir)
     out = L.health_check(ex.etl_audit, ex.etl_errors, ex.quality_checks, as_of).checkpoint()
     ctx = context(as_of)
-    runs.record_alerts(_warehouse(spark, "health"), ctx, runs.alert_rows("MEDIUM", _alerts_from(
-        out.where(F.col("stale_alert") == "Y"), F.lit("The nightly load is overdue"),
+    gate.raise_alerts(
+        _warehouse(spark, "health"), ctx, "MEDIUM", out.where(F.col("stale_alert") == "Y"), F.lit("The nightly load is overdue"),
         F.format_string("Newest batch: %s, %s hours old. Check the scheduler, then start the load.",
-                        F.coalesce(F.col("last_batch_id").cast("string"), F.lit("none")), F.col("hours_since_last_run").cast("string"))), ctx), "HEALTH_CHECK")
+                        F.coalesce(F.col("last_batch_id").cast("string"), F.lit("none")), F.col("hours_since_last_run").cast("string")), "HEALTH_CHECK")
     return out
 
 

@@ -24,7 +24,6 @@ from ledgerline.operators import staging as S
 from ledgerline.operators.oplog import ERROR_LOG_LENGTHS
 from ledgerline.operators.orders import kept_lines
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.sources import schemas
 from ledgerline.sources.extracts import Extracts, latest_per_key
 from ledgerline.sources.sinks import SNAPSHOT_TABLES, snapshot_of
 

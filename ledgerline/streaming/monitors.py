@@ -12,11 +12,12 @@ per-batch partials with a batch query.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.context import configure, path_exists
+from ledgerline.context import DEFAULT_USER, configure, path_exists
+from ledgerline.plans.warehouse import Warehouse
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -111,9 +112,16 @@ def daily_order_counts(spark: SparkSession, state_path: str) -> DataFrame:
 
 # ---- error bursts ---------------------------------------------------------------------------
 
-def count_errors_by_hour(spark: SparkSession, errors_dir: str, schema: T.StructType, state_path: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> None:
-    """Stream the error log into per-(step, clock hour) partials: error count and the codes seen."""
+BURST_SOURCE = "ERROR_BURSTS"
+
+
+def watch_error_bursts(spark: SparkSession, errors_dir: str, schema: T.StructType, state_path: str, log: Warehouse, checkpoint: str,
+                       threshold: int = 5, files_per_batch: int | None = None) -> None:
+    """Stream errors into per-(step, clock hour) partials, and log an alert as soon as an hour holds ``threshold`` errors of a step.
+
+    Each burst raises one alert, in the micro-batch that completes it, however late its errors arrive. Alerts go to the error
+    log of ``log`` with the micro-batch's id as their batch, so one that is processed again after a stop replaces its own.
+    """
     configure(spark)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -121,13 +129,27 @@ def count_errors_by_hour(spark: SparkSession, errors_dir: str, schema: T.StructT
         part = batch.where(F.col("error_timestamp").isNotNull()).groupBy("procedure_name", hour.alias("window_start")).agg(
             F.count(F.lit(1)).alias("errors"), F.collect_set("error_code").alias("codes"))
         write_epoch(part, epoch_id, state_path)
+        reached = bursts_reached(_read_or_empty(batch.sparkSession, state_path, ERROR_COUNTS), epoch_id, threshold)
+        log.write_log("error_log", burst_alerts(reached), epoch_id, BURST_SOURCE)
 
     run_to_end(read_stream(spark, errors_dir, schema, files_per_batch), handle, checkpoint)
 
 
+ERROR_COUNTS = "procedure_name string, window_start timestamp_ntz, errors bigint, codes array<string>, epoch bigint"
+
+
+def bursts_reached(counts: DataFrame, epoch_id: int, threshold: int) -> DataFrame:
+    """Steps and hours that hold ``threshold`` errors with this micro-batch, but didn't before; older hours aren't read."""
+    first_hour = counts.where(F.col("epoch") == epoch_id).agg(F.min("window_start")).scalar()
+    so_far = counts.where((F.col("window_start") >= first_hour) & (F.col("epoch") <= epoch_id))
+    before = F.sum(F.when(F.col("epoch") < epoch_id, F.col("errors")).otherwise(0))
+    return so_far.groupBy("procedure_name", "window_start").agg(F.sum("errors").alias("errors"), before.alias("before")).where(
+        (F.col("errors") >= threshold) & (F.col("before") < threshold)).drop("before")
+
+
 def error_bursts(spark: SparkSession, state_path: str, threshold: int = 5) -> DataFrame:
     """Steps and clock hours with at least ``threshold`` errors, with their distinct error codes."""
-    st = _read_or_empty(spark, state_path, "procedure_name string, window_start timestamp_ntz, errors bigint, codes array<string>, epoch bigint")
+    st = _read_or_empty(spark, state_path, ERROR_COUNTS)
     agg = st.groupBy("procedure_name", "window_start").agg(
         F.sum("errors").cast("long").alias("errors"), F.array_distinct(F.flatten(F.collect_list("codes"))).alias("_codes"))
     return agg.where(F.col("errors") >= threshold).select(
@@ -135,14 +157,12 @@ def error_bursts(spark: SparkSession, state_path: str, threshold: int = 5) -> Da
 
 
 def burst_alerts(bursts: DataFrame) -> DataFrame:
-    """Error-log alert rows for error bursts."""
+    """Error-log alert rows for error bursts, which are few: at most one for each step and hour."""
     return bursts.select(
+        F.row_number().over(Window.orderBy("window_start", "procedure_name")).cast("long").alias("error_id"),
         F.lit("ALERT_MEDIUM").alias("procedure_name"), F.lit("ALERT").alias("error_code"),
         F.concat_ws("", F.lit("Error burst: "), F.col("procedure_name"), F.lit(" logged "), F.col("errors").cast("string"),
                     F.lit(" errors in the hour from "), F.col("window_start").cast("string")).alias("error_message"),
-        F.col("window_start").alias("error_timestamp"), F.lit("ACTIVE").alias("status"))
-
-
-def append_alerts(alerts: DataFrame, path: str, run_id: int) -> None:
-    """Replace this run's alert rows in the alert log at ``path``."""
-    write_epoch(alerts, run_id, path)
+        F.col("procedure_name").alias("error_context"), F.col("errors").cast("long").alias("record_count"),
+        F.col("window_start").alias("error_timestamp"), F.lit("ACTIVE").alias("status"), F.lit(None).cast("string").alias("notes"),
+        F.lit(DEFAULT_USER).alias("created_by"))

@@ -6,7 +6,9 @@ from datetime import datetime
 
 import pytest
 
+from ledgerline.operators.staging import staged_order_lines
 from ledgerline.plans import jobs
+from ledgerline.plans.batch import context
 from ledgerline.sources.extracts import Extracts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF", "MapInArrow")
@@ -44,6 +46,13 @@ def test_visibility_cut_is_pushed_down(spark, sf0001):
     assert "PushedFilters: [IsNotNull(extracted_at), LessThanOrEqual(extracted_at," in text
 
 
+def test_window_bounds_the_lines_that_staging_reads(spark, sf0001):
+    ex = Extracts(spark, sf0001)
+    lines = staged_order_lines(ex.order_headers, ex.order_lines, context(datetime(2026, 1, 1)))
+    scan = next(s for s in plan_text(lines).split("\n\n") if "order_lines.parquet" in s)
+    assert "PushedFilters" in scan and "GreaterThanOrEqual(extracted_at,ScalarSubquery" in scan.replace(" ", "")
+
+
 def test_calendar_is_broadcast(spark, sf0001):
     text = plan_text(jobs.lookup_date_keys(spark, sf0001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text

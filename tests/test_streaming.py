@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import aggregates as A
 from ledgerline.plans.batch import BatchFlow, context
+from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources import schemas
 from ledgerline.sources.extracts import read_extract
 from ledgerline.streaming import incremental, monitors
@@ -57,12 +58,29 @@ def test_daily_order_counts_match_batch(spark, sf0001, scratch):
 def test_error_bursts_match_batch(spark, sf0001, scratch):
     path = land(spark, sf0001, scratch, "etl_errors")
     state = os.path.join(scratch, "state")
-    monitors.count_errors_by_hour(spark, path, schemas.ETL_ERRORS, state, os.path.join(scratch, "ck"), files_per_batch=1)
+    log = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    monitors.watch_error_bursts(spark, path, schemas.ETL_ERRORS, state, log, os.path.join(scratch, "ck"), threshold=2, files_per_batch=1)
     got = sorted(monitors.error_bursts(spark, state, threshold=2).collect())
     e = read_extract(spark, sf0001, "etl_errors")
     want = e.groupBy("procedure_name", F.date_trunc("hour", "error_timestamp").alias("window_start")).agg(
         F.count(F.lit(1)).alias("errors"), F.count_distinct("error_code").alias("distinct_codes")).where("errors >= 2")
     assert got == sorted(want.select("procedure_name", F.col("window_start").cast("timestamp_ntz"), "errors", "distinct_codes").collect())
+    alerts = log.batches("error_log").select("error_context", "error_timestamp").collect()
+    assert sorted(map(tuple, alerts)) == [(r["procedure_name"], r["window_start"]) for r in got]
+
+
+def test_a_burst_raises_one_alert_when_it_is_complete(spark, scratch):
+    path, log = os.path.join(scratch, "errors"), Warehouse(spark, os.path.join(scratch, "warehouse"))
+
+    def arrive(*minutes):  # errors made up for the test, then a run of the stream from where it stopped
+        rows = [(i, "LOAD", "TIMEOUT", None, None, None, datetime(2025, 3, 1, 7, m), "PENDING", None, None) for i, m in enumerate(minutes)]
+        spark.createDataFrame(rows, schemas.ETL_ERRORS).coalesce(1).write.mode("append").parquet(path)
+        monitors.watch_error_bursts(spark, path, schemas.ETL_ERRORS, os.path.join(scratch, "state"), log, os.path.join(scratch, "ck"), threshold=3)
+        return [(r["error_id"], r["record_count"], r["batch_id"]) for r in log.batches("error_log").collect()]
+
+    assert arrive(1, 2) == []
+    assert arrive(59, 0) == [(1, 4, 1)]
+    assert arrive(30) == [(1, 4, 1)]
 
 
 @pytest.mark.slow
