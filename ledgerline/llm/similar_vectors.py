@@ -3,13 +3,15 @@
 Unit vectors at cosine c lie at squared distance 2 - 2c. After a rotation that spreads each vector evenly over its
 coordinates, the coordinates are split into blocks, and the squared distance is shared out among them in proportion to their
 size. By the pigeonhole principle a similar pair stays within the share of one block at least. So each block is joined on
-ranges: cells as wide as the block's reach, on its first coordinate, each compared with itself and the cell below. What is
-close in some block is checked with the whole vectors in double precision, and counted in the first such block only.
+ranges: cells as wide as the block's reach, on its first coordinate, each compared with itself and the cell below. Within a cell,
+the ranges of the other coordinates follow one after another, until few pairs are left to compare. What is close in some block is
+checked with the whole vectors in double precision, and counted in the first such block only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from ledgerline.operators.components import connected_components
 BLOCK = 8  # coordinates in a block
 PART_ROWS = 32768
 ROWS_AT_ONCE = 128
+FEW_PAIRS = 1 << 18  # cheaper to compare than to divide further
 SLACK = 1e-5  # far above rounding errors, far below any share
 
 
@@ -76,6 +79,30 @@ def cells_of(vector: Column, min_cosine: float) -> Column:
     return cells(vector)
 
 
+def tiles(points: np.ndarray, reach: float, one: np.ndarray, other: np.ndarray | None = None, axis: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+    """Pairs of sets of rows, from ``one`` and ``other``, that hold each pair of rows within ``reach`` on all coordinates from ``axis`` on.
+
+    No pair of rows comes twice. Without ``other``, rows of ``one`` are paired among themselves, and so are those of a set that comes
+    with None.
+    """
+    if axis >= points.shape[1] or len(one) * len(one if other is None else other) <= FEW_PAIRS:
+        yield one, other
+        return
+    one = one[np.argsort(points[one, axis])]
+    second = one if other is None else other[np.argsort(points[other, axis])]
+    at, there = points[one, axis].astype(np.float64), points[second, axis].astype(np.float64)
+    start = 0
+    while start < len(one):
+        stop = int(np.searchsorted(at, at[start] + reach, "right"))
+        low, high = np.searchsorted(there, at[start] - reach), np.searchsorted(there, at[stop - 1] + reach, "right")
+        if other is None:
+            yield from tiles(points, reach, one[start:stop], None, axis + 1)
+            low = stop
+        if low < high:
+            yield from tiles(points, reach, one[start:stop], second[low:high], axis + 1)
+        start = stop
+
+
 def similar_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", min_cosine: float = 0.95) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``.
 
@@ -113,19 +140,27 @@ def _links(distinct: DataFrame, min_cosine: float) -> DataFrame:
 def _compare(min_cosine: float) -> Callable[[pa.Table], pa.Table]:
     def compare(rows: pa.Table) -> pa.Table:
         block, portion = rows["block"][0].as_py(), rows["portion"][0].as_py()
-        rows = rows.sort_by("below")  # a cell's own rows come first
         vectors, below, part = matrix(rows["v"]), rows["below"].to_numpy(), rows["part"].to_numpy()
         blocks = Blocks(vectors.shape[1], min_cosine)
         turned, lengths = blocks.rotated(vectors), unit(vectors)
         own = turned[:, blocks.borders[block]:blocks.borders[block + 1]].astype(np.float32)
         square, one = (own**2).sum(1, keepdims=True), np.ones((len(own), 1), np.float32)
-        here, there = np.hstack([own, square, one]), np.hstack([-2 * own, one, square]).T  # their product: squared distances
+        here, there = np.hstack([own, square, one]), np.hstack([-2 * own, one, square])  # their products: squared distances
+        most, home = blocks.shares[block] + SLACK, np.flatnonzero(~below)
         left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for start in range(0, int((~below).sum()), ROWS_AT_ONCE):
-            stop = min(start + ROWS_AT_ONCE, int((~below).sum()))
-            i, j = np.divmod(np.flatnonzero(here[start:stop] @ there[:, start:] <= blocks.shares[block] + SLACK), len(own) - start)
-            i, j = i + start, j + start
-            met = (i < j) & ((part[i] != part[j]) | (portion["i"] == portion["j"]))
+
+        def near_pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            reach = float(np.sqrt(most))
+            for some, others in chain(tiles(own, reach, home), tiles(own, reach, home, np.flatnonzero(below))):
+                facing = there[some if others is None else others].T
+                for start in range(0, len(some), ROWS_AT_ONCE):
+                    i, j = np.divmod(np.flatnonzero(here[some[start:start + ROWS_AT_ONCE]] @ facing <= most), facing.shape[1])
+                    if others is None:
+                        i, j = i[i + start < j], j[i + start < j]
+                    yield some[i + start], (some if others is None else others)[j]
+
+        for i, j in near_pairs():
+            met = (part[i] != part[j]) | (portion["i"] == portion["j"])
             i, j = i[met], j[met]
             for some in range(0, len(i), 1 << 16):
                 a, b = i[some:some + (1 << 16)], j[some:some + (1 << 16)]

@@ -37,9 +37,10 @@ def plain_groups(rows, least):
     return {i: (len(links.get(i, ())), label[i], label[i] == i) for i, _, _ in rows}
 
 
-@pytest.mark.parametrize("part_rows", [32768, 40])
-def test_groups_equal_all_pairs(spark, monkeypatch, part_rows):
+@pytest.mark.parametrize("part_rows, few_pairs", [(32768, 1 << 18), (32768, 8), (40, 8)])
+def test_groups_equal_all_pairs(spark, monkeypatch, part_rows, few_pairs):
     monkeypatch.setattr(similar_vectors, "PART_ROWS", part_rows)
+    monkeypatch.setattr(similar_vectors, "FEW_PAIRS", few_pairs)
     rows = made_up_vectors()
     random.Random(1).shuffle(rows)
     got = similar_vectors.similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
@@ -47,6 +48,21 @@ def test_groups_equal_all_pairs(spark, monkeypatch, part_rows):
     assert len(got) == len(rows)
 
 
+def test_tiles_hold_each_close_pair_once_and_few_others(monkeypatch):
+    monkeypatch.setattr(similar_vectors, "FEW_PAIRS", 1 << 10)
+    points, reach = np.random.default_rng(5).standard_normal((3000, 8)).astype(np.float32), 0.9
+    home, below = np.arange(2000), np.arange(2000, 3000)
+    for one, other in ((home, None), (home, below)):
+        met = np.zeros((3000, 3000), np.int8)
+        for a, b in similar_vectors.tiles(points, reach, one, other):
+            met[np.ix_(a, a if b is None else b)] += 1
+        facing = one if other is None else other
+        apart = np.abs(points[one][:, None, 1:] - points[facing][None, :, 1:]).max(2)
+        held = met[np.ix_(one, facing)] + (met[np.ix_(one, facing)].T * ~np.eye(len(one), dtype=bool) if other is None else 0)
+        assert (held[apart <= reach] >= 1).all()
+        assert met.max() == 1 and met.sum() < len(one) * len(facing) / 4
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_vectors.similar_vectors(empty).collect() == []
