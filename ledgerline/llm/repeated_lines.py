@@ -94,10 +94,14 @@ def least_phrases(words: Words, first: np.ndarray, end: np.ndarray, least_words:
         following = np.minimum.accumulate(following[::-1])[::-1]
         live, place = open_, following[first[open_]]
         missing = (end - first)[open_] // least_words + 1
+        greatest = np.zeros(len(first), np.uint64)  # hash of the phrases taken so far
         while len(live):
             fits = place + size <= end[live]
-            live, place, missing = live[fits], place[fits] + size, missing[fits] - 1
-            limit[live[missing == 0]] = most
+            live, place, missing = live[fits], place[fits], missing[fits] - 1
+            greatest[live] = np.maximum(greatest[live], hashes[place])
+            place = place + size
+            done = live[missing == 0]
+            limit[done] = greatest[done]
             live, place, missing = live[missing > 0], place[missing > 0], missing[missing > 0]
             place = following[place]
         open_ = open_[limit[open_] == 0]
@@ -252,9 +256,9 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "do
     order = F.struct(F.col(f"doc.{doc_id}").isNull().alias("absent"), F.col(f"doc.{doc_id}").alias("id"))
     texts = keyed.select("row", order.alias("id"), F.col(f"doc.{text}").alias("text"))
     places = settle(lines_of(texts).select("line", "check", F.struct("id", "row", "number").alias("place")))
-    lines = settle(places.groupBy("line", "check").agg(F.min("place").alias("first"), F.max("place").alias("latest")))
+    lines = settle(places.groupBy("line", "check").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("places")))
     near = near_lines(lines, texts, least_words).withColumn("near", F.lit(True))
-    fate = lines.join(near, ["line", "check"], "left").where("near or first <> latest").select("line", "check", "first", "near")
+    fate = lines.join(near, ["line", "check"], "left").where("near or places > 1").select("line", "check", "first", "near")
     numbers = settle(places.join(fate, ["line", "check"]).where(F.col("near") | (F.col("place") != F.col("first"))).groupBy("place.row").agg(
         F.collect_set("place.number").alias("numbers")))
     cut = F.when(F.col("numbers").isNull(), F.col(f"doc.{text}")).otherwise(without_lines(F.col(f"doc.{text}"), F.col("numbers")))
