@@ -215,6 +215,7 @@ def flag_duplicates(batch: DataFrame, prior_orders: DataFrame | None, clean_cust
 
 
 AMOUNT_LIMIT = 10 ** 10  # decimal(12,2) holds amounts below this
+DISCOUNT_FACTOR = 11  # no discount in decimal(5,2) multiplies an amount by as much
 
 
 def order_versions(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -224,35 +225,29 @@ def order_versions(headers: DataFrame, lines: DataFrame) -> DataFrame:
     row kept is the greatest by (product id, quantity, price), NULLs lowest,
     among lines whose amounts fit decimal(12,2) under the version's discount.
     Instead of pairing every version with every later line, versions and lines
-    are sorted together per order and a running maximum over later lines is
-    read at each version. Only lines that could overflow under some version's
-    discount (huge quantity times price) are checked version by version.
+    are shuffled once and sorted together per order, and a running maximum over
+    later lines, which repeated rows don't change, is read at each version. Only
+    lines that could overflow under some discount (huge quantity times price)
+    are checked version by version.
     """
+    version = F.struct("order_number", "cust_id", "order_date", "discount_pct")
     versions = headers.where(F.col("order_status").isNotNull() & ~F.col("order_status").isin("DRAFT", "DELETED")).select(
-        "order_id", "order_number", "cust_id", "order_date", "discount_pct", F.col("extracted_at").alias("ts")).distinct()
-    gross = F.col("quantity") * F.col("unit_price")
-    tax_ok = F.col("quantity").isNull() | F.col("unit_price").isNull() | (F.abs(R.tax_amount(F.col("quantity"), F.col("unit_price"))) < AMOUNT_LIMIT)
-    ls = lines.distinct().where(tax_ok)
-    factor = versions.groupBy("order_id").agg(F.max(F.abs(F.lit(1) - F.coalesce("discount_pct", F.lit(0)) / 100)).alias("_f"))
-    ls = ls.join(factor, "order_id", "left_semi").join(factor, "order_id")
-    safe = F.col("quantity").isNull() | F.col("unit_price").isNull() | (F.abs(gross) * F.col("_f") < AMOUNT_LIMIT - 1)
+        "order_id", F.col("extracted_at").alias("ts"), version.alias("_version"))
+    either_null = F.col("quantity").isNull() | F.col("unit_price").isNull()
+    ls = lines.where(either_null | (F.abs(R.tax_amount(F.col("quantity"), F.col("unit_price"))) < AMOUNT_LIMIT))
+    safe = either_null | (F.abs(F.col("quantity") * F.col("unit_price")) * DISCOUNT_FACTOR < AMOUNT_LIMIT - 1)
     key = F.struct(F.col("sku").alias("product_id"), F.col("quantity").alias("order_quantity"), "unit_price")
 
-    events = ls.where(safe).select("order_id", F.col("extracted_at").alias("ts"), F.lit(0).alias("_kind"), key.alias("_line")).unionByName(
-        versions.select("order_id", "ts", F.lit(1).alias("_kind"), F.lit(None).cast(ls.select(key.alias("k")).schema["k"].dataType).alias("_line")))
+    events = ls.where(safe).select("order_id", F.col("extracted_at").alias("ts"), key.alias("_line")).unionByName(versions, allowMissingColumns=True)
     # Latest first; at equal times lines come before the version, so a version sees lines extracted at its own time.
-    w = Window.partitionBy("order_id").orderBy(F.col("ts").desc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    best_safe = events.withColumn("_best", F.max("_line").over(w)).where(F.col("_kind") == 1).select("order_id", "ts", "_best")
+    w = Window.partitionBy("order_id").orderBy(F.col("ts").desc(), F.col("_version").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = events.withColumn("_best", F.max("_line").over(w)).where(F.col("_version").isNotNull()).select("order_id", "ts", "_version.*", "_best")
 
     risky = ls.where(~safe).select("order_id", F.col("extracted_at").alias("_lts"), "sku", "quantity", "unit_price")
-    per_version = versions.join(risky, "order_id").where(F.col("_lts") >= F.col("ts"))
     fits = F.abs(R.line_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))) < AMOUNT_LIMIT
-    best_risky = per_version.where(fits).groupBy("order_id", "ts").agg(F.max(key).alias("_risky"))
-
-    v = versions.join(best_safe, ["order_id", "ts"], "left").join(best_risky, ["order_id", "ts"], "left")
-    chosen = F.when(F.col("_risky").isNull(), F.col("_best")).when(F.col("_best").isNull(), F.col("_risky")).otherwise(
-        F.greatest("_best", "_risky"))
-    v = v.withColumn("_row", chosen).where(F.col("_row").isNotNull())
+    best_risky = F.max(F.when((F.col("_lts") >= F.col("ts")) & fits, key))
+    v = seen.join(risky, "order_id", "left").groupBy("order_id", "ts", "order_number", "cust_id", "order_date", "discount_pct").agg(
+        F.greatest(F.max("_best"), best_risky).alias("_row")).where(F.col("_row").isNotNull())
     q, p = F.col("_row.order_quantity"), F.col("_row.unit_price")
     total = F.coalesce(R.line_amount(q, p, F.col("discount_pct")), F.lit(0))
     tax = F.coalesce(R.tax_amount(q, p), F.lit(0))

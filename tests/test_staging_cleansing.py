@@ -217,3 +217,14 @@ def test_order_versions_with_huge_amounts(spark):
     got = {r["extracted_at"]: r["final_amount"] for r in C.order_versions(h, ln).collect()}
     want = _brute_versions(h.collect(), ln.collect())
     assert got == {k[1]: v for k, v in want.items()}
+
+
+def test_order_versions_shuffle_lines_once(spark):
+    """Versions and their lines meet in one shuffle; only lines with huge amounts travel once more."""
+    t = datetime(2025, 1, 1)
+    h = headers(spark, [(1, "O1", "C", t, "NEW", "cash", D("0.00"), t)])
+    ln = lines(spark, [(1, "SKU-1", D(1), D("1.00"), t)] * 2)
+    versions = C.order_versions(h, ln)
+    assert [r["final_amount"] for r in versions.collect()] == [D("1.08")]
+    plan = versions._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 3  # headers, lines, and lines with huge amounts
