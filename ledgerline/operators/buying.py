@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.context import settle
 from ledgerline.functions import rules as R
-from ledgerline.operators.keys import key_or_spread
 from ledgerline.operators.orders import kept_lines, product_categories
 from ledgerline.sources.extracts import current_rows
 
@@ -112,22 +111,42 @@ def customer_types(crm: DataFrame, erp: DataFrame) -> DataFrame:
     return c.unionByName(e).groupBy("customer_id").agg(F.min_by("customer_type", "_source").alias("customer_type"))
 
 
+def _one_per(keys: list[str], *order: str) -> F.Column:
+    """1 in one row of each combination of ``keys``, 0 in its others, so that a sum counts the combinations."""
+    return F.when(F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1, 1).otherwise(0)
+
+
 def sales_cube(headers: DataFrame, lines: DataFrame, products: DataFrame, crm: DataFrame, erp: DataFrame) -> DataFrame:
     """Orders, customers, units and revenue by fiscal quarter, customer type and category, with all subtotals.
 
-    NULL in one of the three columns means all of its values. Lines are summed per order and category before the
-    subtotals multiply them; orders and customers are counted anew in each subtotal.
+    NULL in one of the three columns means all of its values. Orders and customers are counted anew in each subtotal: an
+    order has one quarter and one customer, a customer one type, so one marked row of each order or customer within a
+    subtotal's quarters and categories is enough to count it. The marks are summed per cell before the subtotals are
+    formed, so these multiply a few hundred cells instead of all orders.
     """
-    fiscal = F.date_add(F.to_date("order_date"), FISCAL_LEAD_DAYS)
     sold = kept_lines(headers, lines).select(
         "order_id", "sku", "quantity", "line_revenue", _customer().alias("_id"),
-        F.format_string("FY%dQ%d", F.year(fiscal), F.quarter(fiscal)).alias("fiscal_quarter"))
-    sold = sold.join(product_categories(products), "sku", "left").groupBy(
-        "order_id", "_id", "fiscal_quarter", F.coalesce("category", F.lit("UNMATCHED")).alias("category")).agg(
-        F.sum("quantity").alias("_units"), F.sum("line_revenue").alias("_revenue"))
-    types = customer_types(crm, erp).withColumnRenamed("customer_id", "_key")
-    typed = sold.withColumn("_key", key_or_spread(F.col("_id"), F.col("order_id"))).join(types, "_key", "left").withColumn(
-        "customer_type", F.coalesce("customer_type", F.lit("UNKNOWN")))
-    return typed.cube("fiscal_quarter", "customer_type", "category").agg(
-        F.count_distinct("order_id").alias("orders"), F.count_distinct("_id").alias("customers"),
+        F.trunc(F.date_add(F.to_date("order_date"), FISCAL_LEAD_DAYS), "quarter").alias("_quarter"), _one_per(["order_id"], "sku").alias("_order"))
+    per_order = sold.join(product_categories(products), "sku", "left").groupBy(
+        "order_id", "_id", "_quarter", F.coalesce("category", F.lit("UNMATCHED")).alias("category")).agg(
+        F.sum("quantity").alias("_units"), F.sum("line_revenue").alias("_revenue"), F.max("_order").alias("_order"))
+    # At most one row per quarter and category for a customer, however many orders; those without an id share theirs
+    per_customer = per_order.groupBy("_id", "_quarter", "category").agg(
+        F.sum("_units").alias("_units"), F.sum("_revenue").alias("_revenue"),
+        F.sum("_order").alias("_orders"), F.count(F.lit(1)).alias("_orders_by_category"))
+    known = F.col("_id").isNotNull().cast("int")
+    marked = per_customer.join(customer_types(crm, erp).withColumnRenamed("customer_id", "_id"), "_id", "left").select(
+        F.format_string("FY%dQ%d", F.year("_quarter"), F.quarter("_quarter")).alias("fiscal_quarter"),
+        F.coalesce("customer_type", F.lit("UNKNOWN")).alias("customer_type"), "category", "_units", "_revenue", "_orders", "_orders_by_category",
+        (known * _one_per(["_id"], "_quarter", "category")).alias("_customers"),
+        (known * _one_per(["_id", "_quarter"], "category")).alias("_customers_by_quarter"),
+        (known * _one_per(["_id", "category"], "_quarter")).alias("_customers_by_category"),
+        known.alias("_customers_by_both"))
+    measures = [c for c in marked.columns if c.startswith("_")]
+    cells = marked.groupBy("fiscal_quarter", "customer_type", "category").agg(*[F.sum(c).alias(c) for c in measures])
+    all_quarters, all_categories = F.grouping("fiscal_quarter") == 1, F.grouping("category") == 1
+    return cells.cube("fiscal_quarter", "customer_type", "category").agg(
+        F.when(all_categories, F.sum("_orders")).otherwise(F.sum("_orders_by_category")).alias("orders"),
+        F.when(all_quarters & all_categories, F.sum("_customers")).when(all_categories, F.sum("_customers_by_quarter"))
+        .when(all_quarters, F.sum("_customers_by_category")).otherwise(F.sum("_customers_by_both")).alias("customers"),
         F.sum("_units").cast("decimal(20,0)").alias("units"), F.sum("_revenue").cast("decimal(24,2)").alias("revenue"))

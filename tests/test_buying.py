@@ -68,3 +68,12 @@ def test_expected_orders_beat_the_mean_and_ignore_what_came_later(ex):
     again = B.predict_customer_orders(known, cutoff).toPandas()
     columns = ["customer_id", "orders_before", "expected_orders"]
     assert again[columns].sort_values("customer_id").values.tolist() == rows[columns].sort_values("customer_id").values.tolist()
+
+
+def test_cube_expands_cells_instead_of_orders(ex):
+    """Subtotals are formed once, from sums by quarter, type and category; no order is copied for them."""
+    cube = B.sales_cube(ex.order_headers, ex.order_lines, ex.product_master, ex.crm_accounts, ex.erp_customers)
+    plan = cube._jdf.queryExecution().optimizedPlan().toString()
+    expansions = [line for line in plan.splitlines() if "Expand [" in line]
+    assert len(expansions) == 1
+    assert "order_id" not in expansions[0]
