@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.context import RunContext, checkpoint_dir
+from ledgerline.context import RunContext, settle
 from ledgerline.functions import rules as R
 from ledgerline.operators.keys import number_rows
 from ledgerline.sources import schemas
@@ -98,11 +98,13 @@ def staged_order_lines(headers: DataFrame, lines: DataFrame, ctx: RunContext) ->
     """Order lines of the window's current, non-draft, non-deleted orders, with amounts before the overflow check.
 
     Lines count only from their header's extract on, so none older than the first header that puts an order into the
-    window is needed. That time is found first and reaches the scan of the lines.
+    window is needed. Nor is any older header, as a current one in the window is no older itself. That time is found
+    first and reaches the scans of both.
     """
     in_window = headers.where(F.col("order_date") >= F.lit(ctx.window_start))
-    lines = lines.where(F.col("extracted_at") >= in_window.agg(F.min("extracted_at")).scalar())
-    cur = current_headers(headers)
+    needed = F.col("extracted_at") >= in_window.agg(F.min("extracted_at")).scalar()
+    lines = lines.where(needed)
+    cur = current_headers(headers.where(needed))
     kept = cur.where(
         (F.col("order_date") >= F.lit(ctx.window_start))
         & F.col("order_status").isNotNull()
@@ -129,13 +131,12 @@ def _fits(c, dtype: str):
 def stage_orders_with_quarantine(headers: DataFrame, lines: DataFrame, ctx: RunContext, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Staged order lines and the lines quarantined because an amount overflows decimal(12,2).
 
-    With ``materialize`` the joined lines are checkpointed once, so writing both
+    With ``materialize`` the joined lines are written once, so writing both
     outputs does not join the extracts twice.
     """
     raw = staged_order_lines(headers, lines, ctx)
     if materialize:
-        checkpoint_dir(raw.sparkSession)
-        raw = raw.checkpoint()
+        raw = settle(raw, "staged-lines")
     ok = _fits(F.col("_total"), "decimal(12,2)") & _fits(F.col("_tax"), "decimal(12,2)")
     good = raw.where(ok)
     bad = raw.where(~ok).distinct().select(

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.context import RunContext, checkpoint_dir, configure, path_exists
+from ledgerline.context import RunContext, checkpoint_dir, configure, path_exists, settle
 from ledgerline.operators import aggregates as A
 from ledgerline.operators import cleansing as C
 from ledgerline.operators import dimensions as W
@@ -125,13 +125,14 @@ class IncrementalOrders:
         lines = rows.where(F.col("kind") == "L").select(*LINE_COLS)
 
         staged, held_lines = S.stage_orders_with_quarantine(headers, lines, self.ctx, materialize=True)
-        clean, held_orders = C.build_clean_orders(C.cleanse_orders(staged), self.clean_customers)
+        cleansed = settle(C.cleanse_orders(staged), "cleansed-orders")  # the facts and what is held back both come from them
+        clean, held_orders = C.build_clean_orders(cleansed, self.clean_customers)
         for name, held in (("stg_orders_quarantine", held_lines), ("clean_orders_quarantine", held_orders)):
             held.write.mode("overwrite").parquet(os.path.join(self.path(name), f"epoch={epoch_id}"))
         cand = FX.fact_candidates(clean, self.dim_customer, self.dim_product, self.dim_date)
         old = self.facts()
         top = old.agg(F.coalesce(F.max("sales_id"), F.lit(0))).first()[0]
-        new_facts = FX.build_fact_sales(cand, top).checkpoint()
+        new_facts = settle(FX.build_fact_sales(cand, top), "new-facts")
         touched_numbers = headers.select(F.col("order_number").alias("order_id")).distinct()
         days_now = old.join(touched_numbers, "order_id", "left_semi").select(F.col("load_date").alias("day")).unionByName(
             new_facts.select(F.col("load_date").alias("day"))).distinct()
@@ -147,8 +148,10 @@ class IncrementalOrders:
         kept = old.where(in_days).join(touched_numbers, "order_id", "left_anti")
         markers = days.select(F.col("day").alias("load_date"))
         part = kept.unionByName(new_facts, allowMissingColumns=True).unionByName(markers, allowMissingColumns=True)
-        part = part.withColumn("day", F.col("load_date")).checkpoint()
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path("fact_sales")))
+        part = settle(part.withColumn("day", F.col("load_date")), "touched-facts")
+        # A day's facts come together first: else every task would write a file for every day
+        (part.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(self.path("fact_sales")))
 
         fresh = self.facts().where(in_days)
         agg = A.agg_daily_sales(fresh, self.dim_date)

@@ -136,3 +136,13 @@ def test_incremental_resumes_after_stop_and_replays_safely(spark, sf0001, scratc
     replay = landed.where(F.col("epoch") == first_epoch).drop("epoch").checkpoint()
     job.process(replay, first_epoch)
     assert sorted(job.daily().collect()) == want
+
+
+def test_a_day_of_facts_lies_in_one_file(spark, sf0001, scratch):
+    """However many tasks hold a micro-batch, they don't each write a file for every day."""
+    tables = {name: read_extract(spark, sf0001, name) for name in ("crm_accounts", "erp_customers", "product_master", "order_headers", "order_lines")}
+    job = incremental.IncrementalOrders(spark, scratch, context(days_back=100000), (tables["crm_accounts"], tables["erp_customers"]), tables["product_master"])
+    job.process(incremental._envelope(tables["order_headers"], tables["order_lines"]), 0)
+    files = spark.read.parquet(job.path("fact_sales")).select("day", F.input_file_name().alias("file")).distinct()
+    assert job.facts().count() > 0
+    assert files.groupBy("day").count().where("count > 1").isEmpty()
