@@ -18,8 +18,8 @@ def loaded_tables(wh: Warehouse, ctx: RunContext) -> dict[str, int]:
     return counts | {"FACT_SALES": wh.fact_count()}
 
 
-def run_attempts(spark: SparkSession, source_dirs: list[str], wh: Warehouse, ctx: RunContext, all_desks: bool = False) -> DataFrame:
-    """Run one batch once for each state of its sources, and report what every attempt left behind.
+def run_attempts(spark: SparkSession, source_dirs: list[str | tuple[str, ...]], wh: Warehouse, ctx: RunContext, all_desks: bool = False) -> DataFrame:
+    """Run one batch once for each state of its sources (a folder, or several), and report what every attempt left behind.
 
     An attempt goes on without a customer source that can't be read and logs it. The next one replaces the batch's rows, audit rows
     and errors, so the warehouse ends as if only the last attempt had run.

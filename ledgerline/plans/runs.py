@@ -329,7 +329,7 @@ RUN_STATISTICS = (
 )
 
 
-def run_full_etl(spark: SparkSession, source_dir: str, wh: Warehouse, ctx: RunContext,
+def run_full_etl(spark: SparkSession, source_dir: str | tuple[str, ...], wh: Warehouse, ctx: RunContext,
                  visible_until: datetime | None = None, all_desks: bool = False) -> DataFrame:
     """Staging, then cleansing, then reporting; later phases are skipped after a failed phase.
 

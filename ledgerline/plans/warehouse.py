@@ -163,11 +163,12 @@ class Warehouse:
 
         Each day also gets one marker row (all columns NULL but the load date), so
         a day whose facts all went away is rewritten empty instead of keeping
-        its old files. ``rows`` must not read the fact table lazily.
+        its old files. A day's rows are brought together first, so that it gets few
+        files however many tasks hold them. ``rows`` must not read the fact table lazily.
         """
         markers = days.select(F.col("day").alias("load_date"))
         part = rows.unionByName(markers, allowMissingColumns=True).withColumn("load_day", F.col("load_date"))
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day")
+        (part.hint("rebalance", "load_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day")
          .parquet(self.path(FACT_TABLE)))
 
     def fact_count(self) -> int:

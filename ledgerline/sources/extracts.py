@@ -43,10 +43,10 @@ DELIVERED_APART = {"crm_accounts": "crm_signups", "order_headers": "bulk_order_h
 class Extracts:
     """The landed extracts of one source folder, as seen at an optional cut-off time.
 
-    With ``all_desks``, accounts and orders include those of the extracts in ``DELIVERED_APART``.
+    Of several folders, an extract is taken from the first in which it has landed. With ``all_desks``, accounts and orders include those of the extracts in ``DELIVERED_APART``.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, visible_until: datetime | None = None, all_desks: bool = False):
+    def __init__(self, spark: SparkSession, source_dir: str | tuple[str, ...], visible_until: datetime | None = None, all_desks: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.visible_until = visible_until
@@ -54,11 +54,16 @@ class Extracts:
 
     def table(self, name: str) -> DataFrame:
         cut = self.visible_until if "extracted_at" in schemas.SOURCES[name].fieldNames() else None
-        rows = read_extract(self.spark, self.source_dir, name, cut)
+        rows = self._read(name, cut)
         if self.all_desks and name in DELIVERED_APART:
-            rows = rows.unionByName(read_extract(self.spark, self.source_dir, DELIVERED_APART[name], cut))
+            rows = rows.unionByName(self._read(DELIVERED_APART[name], cut))
         return rows
 
+    def _read(self, name: str, cut: datetime | None) -> DataFrame:
+        folders = (self.source_dir,) if isinstance(self.source_dir, str) else self.source_dir
+        landed = (d for d in folders if path_exists(self.spark, os.path.join(d, f"{name}.parquet")))
+        return read_extract(self.spark, next(landed, folders[-1]), name, cut)
+
     @property
     def crm_accounts(self) -> DataFrame:
         return self.table("crm_accounts")

@@ -13,6 +13,7 @@ from ledgerline.operators import facts as FX
 from ledgerline.plans import runs
 from ledgerline.plans.batch import BatchFlow, context
 from ledgerline.plans.warehouse import Warehouse
+from ledgerline.sources.extracts import Extracts
 
 SOURCES = ["crm_accounts", "erp_customers", "product_master", "order_headers", "order_lines"]
 
@@ -285,3 +286,20 @@ def test_jobs_write_what_they_return(spark, sf0001, scratch, monkeypatch):
     audited = wh.batches("audit_log").where("table_name = 'DIM_PRODUCT'").orderBy("batch_id").collect()
     inserted = dim.where("effective_date = date'2025-06-01'").count()
     assert [r["action"] for r in audited] == ["MERGE"] * 2 and audited[0]["records_affected"] == inserted > 0
+
+
+def test_a_rewritten_day_lies_in_one_file(spark, scratch):
+    """Facts of a day that many tasks hold are brought together before they are written."""
+    wh = Warehouse(spark, scratch)
+    facts = spark.range(40).selectExpr("id as sales_id", "cast(id as string) as order_id", "date_add(date'2025-01-01', cast(id % 4 as int)) as load_date")
+    wh.rewrite_fact_days(facts.repartition(8), facts.selectExpr("load_date as day").distinct())
+    stored = spark.read.parquet(wh.path("fact_sales"))
+    assert wh.fact_count() == 40
+    assert len(stored.inputFiles()) == 4
+
+
+def test_an_extract_is_read_from_the_first_folder_it_landed_in(spark, scratch, sf0001):
+    spark.read.parquet(f"{sf0001}/erp_customers.parquet").limit(1).write.parquet(f"{scratch}/erp_customers.parquet")
+    ex = Extracts(spark, (scratch, sf0001))
+    assert ex.erp_customers.count() == 1
+    assert ex.crm_accounts.count() == Extracts(spark, sf0001).crm_accounts.count()
