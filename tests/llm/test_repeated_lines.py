@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from ledgerline.llm.repeated_lines import distance, remove_repeated_lines, within
+from ledgerline.context import settle
+from ledgerline.llm.repeated_lines import distance, keys_of, remove_repeated_lines, shared_keys, within
 
 
 def plain_distance(a, b):
@@ -89,3 +90,30 @@ def test_edits_grow_with_the_line(spark, length):
     got = remove_repeated_lines(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["text"] for r in got} == plain_removal(docs, 10)
     assert sum(r["removed"] for r in got) >= 6
+
+
+def test_lines_with_a_phrase_in_different_places_do_not_meet(spark):
+    phrase = [f"p{i}" for i in range(12)]
+    own = [[f"{name}{i}" for i in range(48)] for name in "abc"]
+    texts = [own[0] + phrase, phrase + own[1], own[2][:24] + phrase + own[2][24:]]
+    near = [*own[0][:7], "new", *own[0][7:], *phrase]
+
+    def met(lines):
+        docs = spark.createDataFrame([(" ".join(words),) for words in lines], "text string")
+        return shared_keys(keys_of(docs, 10), 10).select("line").distinct().count()
+
+    assert met(texts) == 0
+    assert met([*texts, near]) == 2
+
+
+def test_settled_rows_leave_no_shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = manager.getAllFiles()
+        return sum(files.apply(i).getName().startswith("shuffle_") for i in range(files.size()))
+
+    before = shuffles()
+    settled = settle(spark.range(1000).repartition(3, "id"))
+    assert shuffles() <= before
+    assert settled.count() == 1000
